@@ -139,7 +139,8 @@ def crawl_fetch_documents(
 ) -> DataFrame:
     """Make each logged API request once more through ``transport``, which by default replays its first answer."""
     log, key = read_input(spark, data_dir, "api_responses"), ["steamid", "endpoint"]
-    transport = transport or recorded_transport(top_per_group(log, key, replies.NEWEST, 1), key)
+    first_answers = top_per_group(log, key, replies.NEWEST, 1).where(F.col("http_status").isNotNull())
+    transport = transport or recorded_transport(first_answers, key)
     fetched = fetch_documents(requests.with_api_url(log.select(*key).distinct(), Site()), transport, max_parallel)
     return fetched.select(*key, "http_status", "body", F.col("error").isNotNull().alias("failed"), "error")
 

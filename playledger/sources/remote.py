@@ -64,7 +64,7 @@ def recorded_transport(recordings: DataFrame, key: Sequence[str]) -> Transport:
     answers = recordings.select(*key, F.col("http_status").alias("_status"), F.col("body").alias("_body"))
 
     def replay(request: dict[str, Any]) -> tuple[int, str | None]:
-        if request["_status"] is None:
+        if request["_status"] is None and request["_body"] is None:
             raise ConnectionError("no answer was recorded")
         return request["_status"], request["_body"]
 
