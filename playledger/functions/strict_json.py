@@ -86,4 +86,5 @@ def conform(value: Column, datatype: DataType) -> Column:
 
 def quote_numbers(text: Column, keys: Iterable[str]) -> Column:
     """Quote the bare numbers under ``keys``, so that ``12.50`` is read as written and not as ``12.5``."""
-    return F.regexp_replace(text, rf'("(?=\w++"\s*+:\s*+[-0-9])(?:{"|".join(keys)})"\s*:\s*)({_NUMBER})', '$1"$2"')
+    quoted = F.regexp_replace(text, rf'("(?:{"|".join(keys)})"\s*:\s*)({_NUMBER})', '$1"$2"')
+    return F.when(text.rlike(r":\s*+[-0-9]"), quoted).otherwise(text)

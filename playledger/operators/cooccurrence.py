@@ -8,9 +8,10 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playledger.functions.columns import with_computed
 from playledger.operators.ragged import gather, owners, unpack
 from playledger.workspace import task_count
 
@@ -40,26 +41,31 @@ def _count_tile(tile: pa.Table) -> pa.Table:
     return pa.table({"item": low[once], "other_item": high[once], "shared": counts[cells][once]})
 
 
-def shared_counts(entries: DataFrame, block_items: int = BLOCK_ITEMS, band_entries: int = BAND_ENTRIES) -> DataFrame:
-    """From rows of ``(set_id, item)``, repeats allowed, one row per ``item <= other_item`` that share a set.
+def shared_counts(sets: DataFrame, block_items: int = BLOCK_ITEMS, band_entries: int = BAND_ENTRIES) -> DataFrame:
+    """From rows of ``set_id`` and distinct ``items``, one row per ``item <= other_item`` that share a set.
 
     ``shared`` counts the sets that hold both, so for an item with itself it is the number of sets that hold it.
     """
-    rows, items = entries.agg(F.count("*"), F.approx_count_distinct("item")).first()
+    entries, items = sets.select(F.explode("items")).agg(F.count("*"), F.approx_count_distinct("col")).first()
     blocks = max(1, math.ceil(items / block_items))
-    bands = max(1, math.ceil(rows / blocks / band_entries))
+    bands = max(1, math.ceil(entries / blocks / band_entries))
+
+    def block_of(item: Column) -> Column:
+        return F.pmod(F.xxhash64(item), F.lit(blocks))
+
+    def piece(block: Column) -> Column:
+        return F.struct(block, F.filter("items", lambda item: block_of(item) == block))
 
-    block = F.pmod(F.xxhash64("item"), F.lit(blocks)).alias("block")
-    pieces = entries.groupBy("set_id", block).agg(F.collect_set("item").alias("items"))
     tiles = (
-        pieces.join(pieces.toDF("set_id", "other_block", "other_items"), "set_id")
+        with_computed(sets, pieces=F.transform(F.array_distinct(F.transform("items", block_of)), piece))
+        .select(F.pmod(F.xxhash64("set_id"), F.lit(bands)).alias("band"), "pieces")
+        .select("*", F.inline("pieces").alias("block", "items"))
+        .select("band", "block", "items", F.inline("pieces").alias("other_block", "other_items"))
         .where(F.col("block") <= F.col("other_block"))
-        .withColumn("band", F.pmod(F.xxhash64("set_id"), F.lit(bands)))
-        .drop("set_id")
     )
     tile = ["block", "other_block", "band"]
     partial = (
-        tiles.repartition(max(task_count(entries.sparkSession), blocks * bands), *tile)
+        tiles.repartition(max(task_count(sets.sparkSession), blocks * bands), *tile)
         .groupBy(*tile)
         .applyInArrow(_count_tile, "item BIGINT, other_item BIGINT, shared BIGINT")
     )

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators.crawl.replies import NEWEST, current_profiles, unwrap_summary
+from playledger.operators.games.friendships import distinct_edges, friend_edges
 from playledger.operators.ordering import with_earlier
 from playledger.operators.rejects import accepted
-from playledger.operators.skew import salted_join
+from playledger.operators.skew import HotKeys
 from playledger.workspace import materialize
 
 _TRACKED = ("personaname", "loccountrycode")
@@ -26,9 +27,8 @@ def user_records(replies: DataFrame) -> DataFrame:
 
 def friend_records(friend_lists: DataFrame, replies: DataFrame) -> DataFrame:
     """One row per account with the list of its distinct ``friends``, each with its profile address and name."""
-    listed = friend_lists.select("steamid", F.explode("friends.steamid").alias("friend_id")).dropna().distinct()
     profiles = current_profiles(replies, "profileurl", "personaname").toDF("friend_id", "url", "name")
-    described = salted_join(materialize(listed), profiles, "friend_id", "left")
+    described = HotKeys(friend_edges(friend_lists), "friend_id").join(distinct_edges(friend_lists), profiles, "left")
     lists = described.groupBy("steamid").agg(F.collect_list(F.struct("friend_id", "url", "name")).alias("friends"))
     accounts = friend_lists.select("steamid").distinct()
     return accounts.join(lists, "steamid", "left").withColumn("friends", F.coalesce(F.sort_array("friends"), F.array()))

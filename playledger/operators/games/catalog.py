@@ -45,14 +45,13 @@ def describe(games: DataFrame, entries: DataFrame) -> DataFrame:
     return join_dimension(games, entries, "appid").withColumnRenamed("appid", "steam_appid")
 
 
-def find_gaps(plays: DataFrame, entries: DataFrame) -> DataFrame:
+def find_gaps(audiences: DataFrame, entries: DataFrame) -> DataFrame:
     """The owned games that do not have exactly one entry, with the kind of ``problem`` and their ``owners``."""
-    owners = plays.groupBy("appid").agg(F.count_distinct("steamid").alias("owners"))
     variants = F.count_distinct(F.struct(*DISPLAY_FIELDS)).alias("variants")
     listed = entries.groupBy("appid").agg(F.count("*").alias("entries"), variants)
     problem = F.when(F.col("variants") == 1, "repeated").when(F.col("variants") > 1, "conflicting").otherwise("missing")
     return (
-        owners.join(listed, "appid", "left")
+        audiences.join(listed, "appid", "left")
         .select("appid", problem.alias("problem"), F.zeroifnull("entries").alias("entries"), "owners")
         .where(F.col("entries") != 1)
     )

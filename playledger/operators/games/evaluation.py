@@ -79,9 +79,10 @@ def compare_settings(holdout: Holdout, candidates: Sequence[FactorSettings]) ->
 
 
 def acquisitions(owned: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The accounts whose ``fresh`` library has ``new`` games beyond those they ``owned``."""
+    """The accounts that ``owned`` some games and whose ``fresh`` library has ``new`` ones."""
     new = F.array_except(F.array_compact("games.appid"), "owned")
-    return fresh.join(owned, "steamid").select("steamid", "owned", new.alias("new")).where(F.size("new") > 0)
+    compared = fresh.join(owned.where(F.size("owned") > 0), "steamid")
+    return compared.select("steamid", "owned", new.alias("new")).where(F.size("new") > 0)
 
 
 def hit_rates(acquired: DataFrame, lists: Mapping[str, DataFrame], cutoffs: Sequence[int] = CUTOFFS) -> DataFrame:

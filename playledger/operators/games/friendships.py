@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators.ordering import number_rows
-from playledger.operators.skew import salted_join
+from playledger.operators.skew import HotKeys, salted_join
 from playledger.workspace import materialize
 
+# About how many friends a list holds.
+_LIST_SIZE = 8
+
 
 def friend_edges(friend_lists: DataFrame, to_self: bool = False) -> DataFrame:
     """One edge per list element with an id, repeats included. ``to_self`` adds one from each owner to itself."""
@@ -16,14 +19,18 @@ def friend_edges(friend_lists: DataFrame, to_self: bool = False) -> DataFrame:
     return friend_lists.select("steamid", F.explode(ids).alias("friend_id")).dropna()
 
 
-def weighted_edges(friend_lists: DataFrame) -> DataFrame:
-    """Distinct edges, each with the number of times that it is listed as its ``weight``."""
-    return friend_edges(friend_lists).groupBy("steamid", "friend_id").agg(F.count("*").alias("weight"))
+def distinct_edges(friend_lists: DataFrame) -> DataFrame:
+    """Each edge once. Lists are merged whole, except for an account that has too many of them for one task."""
+    ordinary, hot = HotKeys(friend_lists, "steamid", _LIST_SIZE).separate(friend_lists)
+    lists = ordinary.select("steamid", F.col("friends.steamid").alias("ids")).repartition("steamid")
+    merged = lists.groupBy("steamid").agg(F.flatten(F.collect_list("ids")).alias("ids"))
+    edges = merged.select("steamid", F.explode(F.array_distinct("ids")).alias("friend_id")).dropna()
+    return edges if hot is None else edges.union(friend_edges(hot).distinct())
 
 
 def distinct_friends(friend_lists: DataFrame) -> DataFrame:
-    """Distinct edges between different accounts."""
-    return friend_edges(friend_lists).where(F.col("steamid") != F.col("friend_id")).distinct()
+    """The distinct edges between different accounts, stored for repeated use."""
+    return materialize(distinct_edges(friend_lists).where(F.col("steamid") != F.col("friend_id")))
 
 
 def best_connected(friend_lists: DataFrame) -> str | None:
@@ -38,10 +45,12 @@ def list_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
 
     Only accounts with a list on both sides are compared: a private or unvisited account has lost no friends.
     """
-    listed = stored.where(F.col("friends").isNotNull()).select("steamid").distinct()
-    compared = materialize(fresh.join(listed, "steamid"))
-    visits = compared.select("steamid", F.col("fetched_at").alias("seen_at"))
-    old = salted_join(materialize(distinct_friends(stored)), visits, "steamid")
+    fresh = materialize(fresh)
+    listed = stored.where(F.col("friends").isNotNull())
+    revisited = materialize(salted_join(listed, fresh.select("steamid"), "steamid", "semi", _LIST_SIZE))
+    compared = fresh.join(revisited.select("steamid").distinct(), "steamid")
+    visits = fresh.select("steamid", F.col("fetched_at").alias("seen_at"))
+    old = salted_join(distinct_friends(revisited), visits, "steamid")
     new = compared.select("steamid", F.explode(F.array_distinct("friends.steamid")).alias("friend_id"), "fetched_at")
     change = F.when(F.col("seen_at").isNull(), "added").when(F.col("fetched_at").isNull(), "removed")
     return (
@@ -57,7 +66,7 @@ def crawl_frontier(edges: DataFrame, libraries: DataFrame) -> DataFrame:
     ``stranded`` counts those of the ``referrers`` that have no crawled friend at all, and so get no list today.
     """
     crawled = libraries.select(F.col("steamid").alias("friend_id"), F.lit(True).alias("crawled")).distinct()
-    marked = materialize(salted_join(materialize(edges), crawled, "friend_id", "left"))
+    marked = materialize(salted_join(edges, crawled, "friend_id", "left"))
     served = marked.where("crawled").select("steamid", F.lit(True).alias("served")).distinct()
     wanted = (
         salted_join(marked.where(F.col("crawled").isNull()), served, "steamid", "left")

@@ -1,6 +1,7 @@
 """Who owns which game and how long they have played it.
 
 Plays are rows of ``(steamid, appid, minutes)``. Packed libraries have one row per account, with a list of ``games``.
+Lists are shuffled whole, which costs a fraction of shuffling their elements.
 """
 
 from collections.abc import Callable
@@ -8,53 +9,94 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.workspace import task_count
+from playledger.functions.columns import let, with_computed
+from playledger.operators.ranking import top_per_group
+from playledger.operators.skew import HotKeys
 
 PACKED_GAMES = "ARRAY<STRUCT<appid: BIGINT, minutes: BIGINT>>"
 
+# About how many games a library holds.
+LIBRARY_SIZE = 25
+
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _QUANTILE_ACCURACY = 1000
 
 
+def _elements(minutes: str) -> Column:
+    """The ``games`` of a library with just the two fields that make a play, so that no other is read."""
+    return F.arrays_zip(F.col("games.appid").alias("appid"), F.col(f"games.{minutes}").alias("minutes"))
+
+
 def flatten_plays(libraries: DataFrame, minutes: str = "playtime_forever") -> DataFrame:
-    """One play per list element that names a game, repeats included. Only the two fields it needs are read."""
-    elements = F.arrays_zip(F.col("games.appid"), F.col(f"games.{minutes}"))
-    return libraries.select("steamid", F.inline(elements).alias("appid", "minutes")).where(F.col("appid").isNotNull())
+    """One play per list element that names a game, repeats included."""
+    return libraries.select("steamid", F.inline(_elements(minutes))).where(F.col("appid").isNotNull())
 
 
-def minutes_per_game(plays: DataFrame, combine: Callable[[str], Column] = F.max) -> DataFrame:
-    """One play per account and game. By default repeats count once, with their largest minutes."""
-    return plays.groupBy("steamid", "appid").agg(combine("minutes").alias("minutes"))
+def _identified(games: Column) -> Column:
+    return F.filter(games, lambda game: game["appid"].isNotNull())
 
 
-def played(plays: DataFrame) -> DataFrame:
-    """The plays with positive minutes."""
-    return plays.where(F.col("minutes") > 0)
+def listed_games() -> Column:
+    """The packed form of one library's ``games``, repeats included."""
+    return _identified(_elements("playtime_forever"))
+
+
+def once_each(games: Column) -> Column:
+    """Packed ``games`` with a single element per game: the one with the most minutes."""
+
+    def first_of_each(ordered: Column) -> Column:
+        return F.filter(ordered, lambda game, at: ~game["appid"].eqNullSafe(F.get(ordered, at - 1)["appid"]))
+
+    has_repeats = F.size(F.array_distinct(games["appid"])) < F.size(games)
+    return F.when(has_repeats, let(F.sort_array(games, asc=False), first_of_each)).otherwise(games)
+
 
+def only_played(games: Column) -> Column:
+    """Those of the packed ``games`` that have positive minutes."""
+    return F.filter(games, lambda game: game["minutes"] > 0)
 
-def played_minutes(libraries: DataFrame) -> DataFrame:
-    """One play for each account and each game that it has really played."""
-    return minutes_per_game(played(flatten_plays(libraries)))
 
+def _one_row_each(libraries: DataFrame, minutes: str, combine: Callable[[str], Column]) -> DataFrame:
+    """Join each account's lists. Those of an account with very many are first combined game by game, by all tasks."""
+    ordinary, hot = HotKeys(libraries, "steamid", LIBRARY_SIZE).separate(libraries.dropna(subset="steamid"))
+    lists = ordinary.select("steamid", _elements(minutes).alias("games"))
+    if hot is not None:
+        combined = flatten_plays(hot, minutes).groupBy("steamid", "appid").agg(combine("minutes").alias("minutes"))
+        lists = lists.union(combined.select("steamid", F.array(F.struct("appid", "minutes"))))
+    merged = lists.repartition("steamid").groupBy("steamid").agg(F.collect_list("games").alias("games"))
+    return with_computed(merged, games=_identified(F.flatten("games")))
 
-def by_account(distinct_plays: DataFrame) -> DataFrame:
-    """Bring each account's plays to one task, so that further work per account needs no shuffle.
 
-    The plays must be distinct: then an account has at most one row for each game there is.
-    """
-    return distinct_plays.repartition(task_count(distinct_plays.sparkSession), "steamid")
+def pool(libraries: DataFrame) -> DataFrame:
+    """Packed libraries in which all stored minutes count: a game's elements add up to those of all its repeats."""
+    return _one_row_each(libraries, "playtime_forever", F.sum)
 
 
-def pack(libraries: DataFrame, combine: Callable[[str], Column] = F.max) -> DataFrame:
-    """One row per account, with at most one element for each game there is, however many rows the account had."""
-    plays = minutes_per_game(flatten_plays(libraries), combine)
-    return plays.groupBy("steamid").agg(F.collect_list(F.struct("appid", "minutes")).alias("games"))
+def pack(libraries: DataFrame, minutes: str = "playtime_forever") -> DataFrame:
+    """Packed libraries with each game once, at its largest minutes."""
+    return with_computed(_one_row_each(libraries, minutes, F.max), games=once_each(F.col("games")))
 
 
-def owned_sets(libraries: DataFrame) -> DataFrame:
-    """Each account's distinct ``owned`` games, played or not."""
-    appids = libraries.select("steamid", F.explode("games.appid").alias("appid")).dropna()
-    return appids.groupBy("steamid").agg(F.collect_set("appid").alias("owned"))
+def plays_of(packed: DataFrame) -> DataFrame:
+    """The plays in packed libraries."""
+    return packed.select("*", F.inline("games")).drop("games")
+
+
+def played(plays: DataFrame) -> DataFrame:
+    """The plays with positive minutes."""
+    return plays.where(F.col("minutes") > 0)
+
+
+def owned_sets(packed: DataFrame) -> DataFrame:
+    """Each account's ``owned`` games, played or not."""
+    return packed.select("steamid", F.col("games.appid").alias("owned"))
+
+
+def favourite_games(libraries: DataFrame) -> DataFrame:
+    """The ``appid`` in which each account has the most minutes, if it has played at all; ties by smaller id."""
+    choices = F.transform(only_played(listed_games()), lambda game: F.struct(-game["minutes"], game["appid"].alias("id")))
+    best_of_row = with_computed(libraries, best=F.array_min(choices)).select("steamid", "best").dropna()
+    return top_per_group(best_of_row, ["steamid"], ["best"], 1).select("steamid", F.col("best.id").alias("appid"))
 
 
 def item_playtime(plays: DataFrame) -> DataFrame:
@@ -62,16 +104,20 @@ def item_playtime(plays: DataFrame) -> DataFrame:
     return plays.groupBy("appid").agg(F.sum("minutes").alias("play_time"))
 
 
-def game_totals(plays: DataFrame) -> DataFrame:
-    """The total ``play_time`` of each game, with its distinct ``owners`` and ``players``."""
-    per_owner = plays.groupBy("appid", "steamid").agg(F.sum("minutes").alias("total"), F.max("minutes").alias("most"))
-    return per_owner.groupBy(F.col("appid").alias("game_id")).agg(
-        F.sum("total").alias("play_time"), F.count("*").alias("owners"), F.count_if(F.col("most") > 0).alias("players")
-    )
+def audiences(packed: DataFrame) -> DataFrame:
+    """The number of each game's ``owners`` and ``players``."""
+    counts = [F.count("*").alias("owners"), F.count_if(F.col("minutes") > 0).alias("players")]
+    return plays_of(packed).groupBy("appid").agg(*counts)
+
+
+def game_totals(libraries: DataFrame) -> DataFrame:
+    """The total ``play_time`` of each game, repeats included, with its distinct ``owners`` and ``players``."""
+    totals = item_playtime(flatten_plays(libraries)).join(audiences(pack(libraries)), "appid")
+    return totals.withColumnRenamed("appid", "game_id")
 
 
-def playtime_quantiles(distinct_plays: DataFrame) -> DataFrame:
+def playtime_quantiles(packed: DataFrame) -> DataFrame:
     """Each game's players and typical and heavy minutes, from mergeable sketches that are off by 0.1% in rank."""
     estimates = F.percentile_approx("minutes", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     columns = [estimates[index].alias(name) for index, name in enumerate(_QUANTILES)]
-    return distinct_plays.groupBy("appid").agg(F.count("*").alias("players"), *columns)
+    return played(plays_of(packed)).groupBy("appid").agg(F.count("*").alias("players"), *columns)

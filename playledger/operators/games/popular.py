@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators.games.catalog import genre_names
-from playledger.operators.games.libraries import flatten_plays, item_playtime, minutes_per_game, played
+from playledger.operators.games.libraries import flatten_plays, item_playtime, pack, played, plays_of
 from playledger.operators.ordering import number_rows
 from playledger.operators.ranking import LIST_LENGTH, top_per_group
 from playledger.operators.skew import join_dimension
@@ -31,12 +31,11 @@ def global_order(totals: DataFrame) -> DataFrame:
     return number_rows(totals, [F.desc("play_time"), "appid"], "position", start=1)[0]
 
 
-def popular_by_country(distinct_plays: DataFrame, profiles: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+def popular_by_country(packed: DataFrame, profiles: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """The most played games of each country. Accounts whose profile names none count under ``unknown``."""
     country = F.coalesce(F.nullif("loccountrycode", F.lit("")), F.lit("unknown"))
     totals = (
-        distinct_plays.join(profiles, "steamid", "left")
-        .withColumn("country", country)
+        played(plays_of(packed.join(profiles, "steamid", "left").select(country.alias("country"), "games")))
         .groupBy("country", "appid")
         .agg(F.sum("minutes").alias("play_time"), F.count("*").alias("players"))
     )
@@ -47,7 +46,7 @@ def popular_by_country(distinct_plays: DataFrame, profiles: DataFrame, k: int =
 def trending_by_genre(active: DataFrame, entries: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """The games of each genre with the most minutes in the last two weeks. A game counts fully in all its genres."""
     totals = (
-        minutes_per_game(played(flatten_plays(active, "playtime_2weeks")))
+        played(plays_of(pack(active, "playtime_2weeks")))
         .groupBy("appid")
         .agg(F.sum("minutes").alias("recent_minutes"), F.count("*").alias("players"))
     )

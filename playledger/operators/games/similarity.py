@@ -5,18 +5,19 @@ from pyspark.sql import functions as F
 
 from playledger.operators.cooccurrence import shared_counts
 from playledger.operators.games.catalog import genre_names
-from playledger.operators.games.libraries import by_account, played
+from playledger.operators.games.libraries import only_played, owned_sets, played, plays_of
 from playledger.operators.nearest import TermCosine, best_matches
 from playledger.operators.ranking import LIST_LENGTH, comparable, top_per_group
-from playledger.operators.skew import join_dimension
+from playledger.operators.skew import join_dimension, join_weighed, weigh
+from playledger.operators.tallies import all_totals, offers, top_totals
 from playledger.workspace import materialize, measure, task_count
 
 MIN_SHARED_PLAYERS = 2
 
 
-def similar_by_players(plays: DataFrame, k: int = LIST_LENGTH, min_shared: int = MIN_SHARED_PLAYERS) -> DataFrame:
+def similar_by_players(packed: DataFrame, k: int = LIST_LENGTH, min_shared: int = MIN_SHARED_PLAYERS) -> DataFrame:
     """Each game's top partners by the cosine of their sets of players."""
-    counts = shared_counts(played(plays).select(F.col("steamid").alias("set_id"), F.col("appid").alias("item")))
+    counts = shared_counts(packed.select("steamid", only_played(F.col("games"))["appid"]).toDF("set_id", "items"))
     counts = materialize(counts.where(F.col("shared") >= min_shared))
     players = counts.where(F.col("item") == F.col("other_item")).select("item", F.col("shared").alias("players"))
     similarity = F.col("shared") / F.sqrt(F.col("players").cast("double") * F.col("other_players"))
@@ -34,23 +35,13 @@ def similar_by_players(plays: DataFrame, k: int = LIST_LENGTH, min_shared: int =
     return ranked.select("appid", "rank", "other_appid", "shared", "similarity")
 
 
-def item_based(distinct_plays: DataFrame, similar: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+def item_based(packed: DataFrame, similar: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Each user's top unowned games, by the summed similarity of the played games that have them as partners."""
-    vote = F.struct(F.col("other_appid").alias("appid"), F.col("similarity").alias("weight"))
-    partners = similar.groupBy("appid").agg(F.collect_list(vote).alias("partners"))
-
-    # Every owned game also casts a ballot without weight, which strikes the game itself from the user's list.
-    veto = F.array(F.struct("appid", F.lit(None).cast("double").alias("weight")))
-    ballots = F.concat(veto, F.coalesce(F.when(F.col("minutes") > 0, F.col("partners")), F.array()))
-    tally = (
-        join_dimension(by_account(distinct_plays), partners, "appid", "left")
-        .select("steamid", F.inline(ballots))
-        .groupBy("steamid", "appid")
-        .agg(F.sum("weight").alias("score"), F.count("weight").alias("votes"), F.count("*").alias("ballots"))
-        .where(F.col("votes") == F.col("ballots"))
-    )
-    ranked = top_per_group(tally, ["steamid"], [comparable("score").desc(), "appid"], k)
-    return ranked.select("steamid", "rank", "appid", "score", "votes")
+    partners = similar.groupBy("appid").agg(F.collect_list(F.struct("other_appid", "similarity")).alias("partners"))
+    ballots = offers(join_dimension(played(plays_of(packed)), partners, "appid"), "steamid", F.col("partners"))
+    owned = F.col("games").cast("ARRAY<STRUCT<other_appid: BIGINT, similarity: DOUBLE>>")
+    ranked = top_totals(ballots.union(offers(packed, "steamid", owned, veto=True)), k)
+    return ranked.toDF("steamid", "rank", "appid", "score", "votes")
 
 
 def description_vectors(entries: DataFrame) -> DataFrame:
@@ -86,22 +77,13 @@ def game_keywords(entries: DataFrame) -> DataFrame:
     return entries.select("appid", keywords.alias("keywords"))
 
 
-def content_based(distinct_plays: DataFrame, entries: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+def content_based(packed: DataFrame, entries: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Each user's top unowned games, by the cosine of their keywords and those of the games that the user plays."""
-    keywords = materialize(game_keywords(entries))
-    plays = by_account(distinct_plays)
-    profiles = (
-        join_dimension(played(plays), keywords, "appid")
-        .select("steamid", F.explode("keywords").alias("term"))
-        .groupBy("steamid", "term")
-        .agg(F.count("*").alias("weight"))
-        .groupBy("steamid")
-        .agg(F.sort_array(F.collect_list(F.struct("term", "weight"))).alias("vector"))
-    )
-    owned = plays.groupBy("steamid").agg(F.collect_list("appid").alias("exclude"))
-    vector = F.transform("keywords", lambda term: F.struct(term.alias("term"), F.lit(1).alias("weight")))
-    items = keywords.select(F.col("appid").alias("item"), vector.alias("vector"))
-    return best_matches(profiles.join(owned, "steamid"), items, TermCosine, k).withColumnRenamed("item", "appid")
+    vector = F.transform("keywords", lambda term: F.struct(term.alias("term"), F.lit(1.0).alias("weight")))
+    games, size = weigh(game_keywords(entries).select("appid", vector.alias("vector")))
+    liked = offers(join_weighed(played(plays_of(packed)), games, size, "appid"), "steamid", F.col("vector"))
+    users = all_totals(liked).join(owned_sets(packed), "steamid").toDF("steamid", "vector", "exclude")
+    return best_matches(users, games.toDF("item", "vector"), TermCosine, k).withColumnRenamed("item", "appid")
 
 
 def blend(content: DataFrame, model: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
@@ -110,7 +92,8 @@ def blend(content: DataFrame, model: DataFrame, k: int = LIST_LENGTH) -> DataFra
     from_model = model.select("steamid", "appid", "rank", F.col("rank").alias("model_rank"))
     ranks = [F.max(name).alias(name) for name in ("content_rank", "model_rank")]
     merged = (
-        by_account(from_content.unionByName(from_model, allowMissingColumns=True))
+        from_content.unionByName(from_model, allowMissingColumns=True)
+        .repartition("steamid")
         .groupBy("steamid", "appid")
         .agg(F.sum(1 / F.col("rank")).alias("score"), *ranks)
     )

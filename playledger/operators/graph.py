@@ -11,15 +11,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.operators.skew import HotKeys, join_dimension, salted_join
+from playledger.operators.skew import HotKeys, join_dimension, join_weighed, weigh
 from playledger.workspace import materialize, measure, task_count
 
 LINKS_PER_TASK = 1_000_000
 
-# So few links are followed faster by one task than by a cluster-wide job for each further hop.
+# The first hops reach nearly everyone. If they leave only this many links, mostly long chains, one task follows those
+# faster than a cluster-wide job for each further hop would.
 TAIL_LINKS = 50_000
-
-_HOPS_BETWEEN_PRUNING = 2
+_HOPS_BEFORE_TAIL = 3
 
 
 def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,7 +83,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
 
 def _choose_labels(offers: DataFrame, by_majority: bool) -> DataFrame:
-    votes = offers.groupBy(F.col("dst").alias("node"), "label").agg(F.count("*").alias("support"))
+    votes = offers.groupBy(F.col("dst").alias("node"), "label").agg(F.count_distinct("src").alias("support"))
     preference = F.struct((-F.col("support") if by_majority else F.lit(0)).alias("order"), "label", "support")
     return votes.groupBy("node").agg(F.min(preference).alias("best")).select("node", "best.label", "best.support")
 
@@ -92,11 +92,11 @@ def _finish_tail(links: DataFrame, frontier: DataFrame, first_hop: int, by_major
     """Follow the last few links, whose number the caller has checked, to their end in one task."""
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        targets, labels, reached = defaultdict(list), {}, set()
+        targets, labels, reached = defaultdict(set), {}, set()
         for batch in batches:
             types = [batch["dst"].type, batch["label"].type, pa.int64(), pa.int32()]
             for link in batch.to_pylist():
-                targets[link["src"]].append(link["dst"])
+                targets[link["src"]].add(link["dst"])
                 if link["label"] is not None:
                     labels[link["src"]] = link["label"]
         for hop in itertools.count(first_hop):
@@ -113,62 +113,70 @@ def _finish_tail(links: DataFrame, frontier: DataFrame, first_hop: int, by_major
 
 
 def spread_labels(links: DataFrame, seeds: DataFrame, by_majority: bool, tail_links: int = TAIL_LINKS) -> DataFrame:
-    """Pass the labels of ``seeds`` (``node``, ``label``) along distinct links, breadth first, as far as they go.
+    """Pass the labels of ``seeds`` (``node``, ``label``) along the links, breadth first, as far as they go.
 
     A node takes the smallest label offered by the nodes one hop nearer; with ``by_majority``, the smallest of those
-    offered most often. Returns every reached ``node`` with its ``label``, that label's ``support`` and its ``hops``.
+    offered by the most nodes. Returns every reached ``node`` with its ``label``, that label's ``support`` and its
+    ``hops``. Links into reached nodes are dropped at every hop, so each hop has less to do than the one before.
     """
-    links = materialize(links.select("src", "dst"))
-    hubs, favourites = HotKeys(links, "src"), HotKeys(links, "dst")
     start = seeds.select("node", "label", F.lit(0).cast("bigint").alias("support"), F.lit(0).alias("hops"))
-    frontier = materialize(start)
-    levels, still_linked = [frontier], [frontier]
-
-    for hop in itertools.count(1):
-        offers = hubs.join(links, frontier.select(F.col("node").alias("src"), "label"))
-        arrivals = _choose_labels(offers, by_majority).join(reduce(DataFrame.union, still_linked), "node", "anti")
-        frontier, seen = measure(arrivals.withColumn("hops", F.lit(hop)))
-        if not seen["rows"]:
+    frontier, size = weigh(start)
+    levels = [frontier]
+    while size:
+        links, seen = measure(join_weighed(links, frontier.select(F.col("node").alias("dst")), size, "dst", "anti"))
+        if len(levels) > _HOPS_BEFORE_TAIL and seen["rows"] <= tail_links:
+            levels.append(_finish_tail(links, frontier, len(levels), by_majority))
             break
+        offers = join_weighed(links, frontier.select(F.col("node").alias("src"), "label"), size, "src")
+        frontier, size = weigh(_choose_labels(offers, by_majority).withColumn("hops", F.lit(len(levels))))
         levels.append(frontier)
-        still_linked.append(frontier)
-        if hop % _HOPS_BETWEEN_PRUNING == 0:
-            reached = reduce(DataFrame.union, still_linked).select(F.col("node").alias("dst"))
-            links, seen = measure(favourites.join(links, reached, "anti"))
-            still_linked = [frontier.limit(0)]
-            if seen["rows"] <= tail_links:
-                levels.append(_finish_tail(links, frontier, hop + 1, by_majority))
-                break
     return reduce(DataFrame.union, levels)
 
 
+def _numbered_nodes(nodes: DataFrame, links: DataFrame) -> tuple[DataFrame, int]:
+    """Each distinct node with its degrees and an integer ``id``, which is far cheaper to join on; and their number."""
+    ends = links.selectExpr("stack(2, src, 1, 0, dst, 0, 1) AS (node, sent, got)")
+    degrees = (
+        ends.union(nodes.select("node", F.lit(0), F.lit(0)))
+        .groupBy("node")
+        .agg(F.sum("sent").alias("out_degree"), F.sum("got").alias("in_degree"))
+    )
+    # The sort gives a task that is run again the same ids.
+    numbered, seen = measure(degrees.sortWithinPartitions("node").withColumn("id", F.monotonically_increasing_id()))
+    return numbered, seen["rows"]
+
+
 def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """The ``score`` and ``in_degree`` of each ``node``, given distinct nodes and distinct links between them.
+    """The ``score`` and ``in_degree`` of each ``node`` in ``nodes`` or at an end of the distinct ``links``.
 
     A score is a base that all nodes share plus what the node received. Scores sum to 1, so whatever was not received
     by anyone lay with nodes that have no links, and goes into the next base without a pass of its own.
     """
-    nodes, seen = measure(nodes)
-    count = max(seen["rows"], 1)
-    links = materialize(links.select("src", "dst"))
-    hubs = HotKeys(links, "src")
-    degrees = links.groupBy("src").agg(F.count("*").alias("degree"))
-
-    # Cached in join order, so that an iteration moves only scores and never the links.
-    routes = hubs.split(hubs.join(links, degrees)).repartition(task_count(links.sparkSession), *hubs.join_columns)
-    routes = routes.sortWithinPartitions(*hubs.join_columns).persist()
+    nodes, count = _numbered_nodes(nodes, links)
+    numbered = HotKeys(links, "dst").join(links, nodes.selectExpr("node AS dst", "id AS target"))
+    numbered = HotKeys(links, "src").join(numbered.drop("dst"), nodes.selectExpr("node AS src", "id", "out_degree"))
+    numbered = materialize(numbered.drop("src"))
+
+    # Cached in join order, so that an iteration moves only scores and never the links. A hub has several rows.
+    hubs = HotKeys(numbered, "id")
+    routes = (
+        hubs.split(numbered)
+        .repartition(task_count(links.sparkSession), *hubs.join_columns)
+        .groupBy(*hubs.join_columns, "out_degree")
+        .agg(F.collect_list("target").alias("targets"))
+        .sortWithinPartitions(*hubs.join_columns)
+        .persist()
+    )
     try:
-        base, received = 1 / count, nodes.select("node", F.lit(0.0).alias("received")).limit(0)
+        base, received = 1 / max(count, 1), nodes.select("id", F.lit(0.0).alias("received"))
         for _ in range(iterations):
-            senders = routes.join(hubs.replicate(received.toDF("src", "received")), hubs.join_columns, "left")
-            share = (base + damping * F.zeroifnull("received")) / F.col("degree")
-            sums = senders.groupBy(F.col("dst").alias("node")).agg(F.sum(share).alias("received"))
-            received, seen = measure(sums, passed_on=F.sum("received"))
-            base = (1 - damping * (seen["passed_on"] or 0.0)) / count
+            senders = routes.join(hubs.replicate(received).hint("merge"), hubs.join_columns, "left")
+            share = (base + damping * F.zeroifnull("received")) / F.col("out_degree")
+            shares = senders.select(F.explode("targets").alias("id"), share.alias("share"))
+            received, seen = measure(shares.groupBy("id").agg(F.sum("share").alias("received")), sum=F.sum("received"))
+            base = (1 - damping * (seen["sum"] or 0.0)) / max(count, 1)
     finally:
         routes.unpersist()
 
-    in_degrees = links.groupBy(F.col("dst").alias("node")).count()
     score = base + damping * F.zeroifnull("received")
-    scored = nodes.join(received, "node", "left").join(in_degrees, "node", "left")
-    return scored.select("node", score.alias("score"), F.zeroifnull("count").alias("in_degree"))
+    return nodes.join(received, "id", "left").select("node", score.alias("score"), "in_degree")

@@ -4,6 +4,8 @@ import json
 from collections.abc import Container, Sequence
 from decimal import ROUND_HALF_UP, Decimal
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,8 @@ REQUEST_FIELDS = tuple(field for field in SCORER_FIELDS if field != "member_id")
 # The features that can be named as the reason for a score. Of equal effects, the first is named.
 REASONS = tuple("annual_inc bc_open_to_buy bc_util funded_amnt int_rate loan_amnt total_il_high_credit_limit".split())
 
+_THOUSANDTH = Decimal("0.001")
+
 
 def score_with_model(cleaned: DataFrame, model: TreeModel) -> DataFrame:
     """Add each application's ``score`` and ``status``."""
@@ -56,19 +60,19 @@ def score_with_service(cleaned: DataFrame, service: Service, fields: Sequence[st
 
 def in_process_service(model: TreeModel, terms: Container[int] | None = None) -> Service:
     """A service that answers from ``model`` inside the calling task. Given ``terms``, it refuses all others."""
-
-    def answer(request: str) -> str:
-        loan = json.loads(request)
-        if terms is not None and loan["term"] not in terms:
-            return f"no model for a term of {loan['term']} months"
-        features = {
-            **{field: loan[field] for field in COPIED_FIELDS},
-            "int_rate": loan["int_rate"] / 100,
-            "funded_amnt": loan["fund_rate"] / 100 * loan["loan_amnt"],
-            **dict(zip(TERM_FEATURES, (loan["term"] == 36, loan["term"] != 36))),
-        }
-        score = Decimal(repr(model.predict(features))).quantize(Decimal("0.001"), ROUND_HALF_UP)
-        return json.dumps({"data": str(score), "status": "success"})
+    trees = model.as_arrays([*COPIED_FIELDS, "int_rate", "funded_amnt", *TERM_FEATURES])
+
+    def reply(output: float, term: int) -> str:
+        if terms is not None and term not in terms:
+            return f"no model for a term of {term} months"
+        score = Decimal(repr(output)).quantize(_THOUSANDTH, ROUND_HALF_UP)
+        return f'{{"data": "{score}", "status": "success"}}'
+
+    def answer(requests: Sequence[str]) -> list[str]:
+        loans = pd.DataFrame(json.loads(f"[{','.join(requests)}]"), columns=REQUEST_FIELDS)
+        derived = [loans.int_rate / 100, loans.fund_rate / 100 * loans.loan_amnt, loans.term == 36, loans.term != 36]
+        outputs = trees.predict(np.array([*(loans[field] for field in COPIED_FIELDS), *derived], np.float64))
+        return list(map(reply, outputs.tolist(), loans.term.tolist()))
 
     return lambda: answer
 

@@ -45,6 +45,28 @@ class Node(NamedTuple):
         return self.yes_id if value < self.threshold else self.no_id
 
 
+class TreeArrays(NamedTuple):
+    """Trees as arrays with one place per node. A leaf has the input -1; children are in the order no, yes, missing."""
+
+    roots: Sequence[int]
+    inputs: np.ndarray
+    thresholds: np.ndarray
+    children: np.ndarray
+    leaf_values: np.ndarray
+
+    def predict(self, features: np.ndarray) -> np.ndarray:
+        """The output for each column of a matrix with one row per input, where NaN is a missing value."""
+        totals = np.zeros(features.shape[1])
+        for root in self.roots:
+            at = np.full(len(totals), root)
+            while len(moving := np.flatnonzero(self.inputs[at] >= 0)):
+                here = at[moving]
+                values = features[self.inputs[here], moving]
+                at[moving] = self.children[here, np.where(np.isnan(values), 2, values < self.thresholds[here])]
+            totals += self.leaf_values[at]
+        return totals
+
+
 def _sql_sum(terms: Sequence[str]) -> str:
     """A balanced sum, which stays shallow however many terms there are."""
     half = len(terms) // 2
@@ -74,15 +96,18 @@ class TreeModel:
         """The features that any tree splits on."""
         return {node.feature for node in self.nodes.values() if not node.is_leaf}
 
-    def predict(self, features: Mapping[str, float]) -> float:
-        """The output for a single row."""
-        total = 0.0
-        for root in self.roots:
-            node = self.nodes[root]
-            while not node.is_leaf:
-                node = self.nodes[node.child(features.get(node.feature, self.defaults.get(node.feature)))]
-            total += node.leaf_value
-        return total
+    def as_arrays(self, given: Sequence[str]) -> TreeArrays:
+        """The trees for rows that set the ``given`` features, in that order, and leave all others at their default."""
+        places = {node_id: place for place, node_id in enumerate(self.nodes)}
+        inputs, nodes = {name: index for index, name in enumerate(given)}, self.nodes.values()
+        reach = {node_id: places[self._skip_defaults(node_id, inputs)] for node_id in self.nodes}
+        return TreeArrays(
+            [reach[root] for root in self.roots],
+            np.array([-1 if node.is_leaf else inputs.get(node.feature, -1) for node in nodes]),
+            np.array([node.threshold for node in nodes]),
+            np.array([[reach[node.no_id], reach[node.yes_id], reach[node.missing_id]] for node in nodes]),
+            np.array([node.leaf_value for node in nodes]),
+        )
 
     def with_outputs(self, rows: DataFrame, **outputs: Features) -> DataFrame:
         """Add one column per keyword: the unrounded output with that keyword's features set."""
@@ -130,31 +155,11 @@ class TreeModel:
         return F.expr(_sql_sum([_ZERO_BY_LAMBDA, *map(tree, self.roots)]))
 
     def _walk(self, spark: SparkSession, columns: Mapping[str, str]) -> Column:
-        places = {node_id: place for place, node_id in enumerate(self.nodes)}
-        reach = {node_id: places[self._skip_defaults(node_id, columns)] for node_id in self.nodes}
-        inputs, nodes = {name: index for index, name in enumerate(columns)}, self.nodes.values()
-        shared = spark.sparkContext.broadcast(
-            (
-                [reach[root] for root in self.roots],
-                np.array([-1 if node.is_leaf else inputs.get(node.feature, -1) for node in nodes]),
-                np.array([node.threshold for node in nodes]),
-                np.array([[reach[node.no_id], reach[node.yes_id], reach[node.missing_id]] for node in nodes]),
-                np.array([node.leaf_value for node in nodes]),
-            )
-        )
+        shared = spark.sparkContext.broadcast(tuple(self.as_arrays(list(columns))))
 
         @F.arrow_udf("double")
         def walk_trees(*features: pa.Array) -> pa.Array:
-            roots, input_of, thresholds, children, leaf_values = shared.value
             matrix = np.stack([feature.to_numpy(zero_copy_only=False) for feature in features])
-            totals = np.zeros(matrix.shape[1])
-            for root in roots:
-                at = np.full(len(totals), root)
-                while len(moving := np.flatnonzero(input_of[at] >= 0)):
-                    here = at[moving]
-                    values = matrix[input_of[here], moving]
-                    at[moving] = children[here, np.where(np.isnan(values), 2, values < thresholds[here])]
-                totals += leaf_values[at]
-            return pa.array(totals)
+            return pa.array(TreeArrays(*shared.value).predict(matrix))
 
         return walk_trees(*columns.values())

@@ -4,20 +4,20 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.operators.ragged import from_matrix, unpack
-from playledger.operators.skew import HotKeys, salted_join
+from playledger.operators.skew import HotKeys
 from playledger.workspace import materialize, measure
 
 # The chance of missing a pair right at the threshold; it falls quickly for more similar pairs.
-MISS_RATE = 0.002
+MISS_RATE = 0.01
 
 _SEED = 20240101
 
-# Each row of a crowded bucket meets all the others, so buckets are split long before ordinary keys are.
-_BUCKET_FAN_OUT = 200
+# The sets in a bucket are compared with so many of the others in one place; a crowded bucket is shared among tasks.
+_PIECE_SETS = 200
 
 
 def band_shape(sets: int, threshold: float) -> tuple[int, int]:
@@ -54,21 +54,33 @@ def _as_other(df: DataFrame) -> DataFrame:
     return df.toDF(*[f"other_{name}" for name in df.columns])
 
 
-def _similar_contents(contents: DataFrame, count: int, threshold: float) -> DataFrame:
-    """Compare the distinct sets that share a bucket and whose sizes are close enough to reach the threshold."""
+def _candidates(contents: DataFrame, count: int, threshold: float) -> DataFrame:
+    """The pairs that share a bucket and whose sizes are close enough to reach the threshold."""
     bucket = F.explode(_buckets("items", *band_shape(count, threshold))).alias("bucket")
-    placed = materialize(contents.select("content", F.size("items").alias("size"), bucket))
-    candidates = (
-        salted_join(placed, placed.toDF("other_content", "other_size", "bucket"), "bucket", fan_out=_BUCKET_FAN_OUT)
+    placed = contents.select("content", F.size("items").alias("size"), bucket)
+    # Nearly all buckets hold a single set and end here.
+    crowd = F.count("*").over(Window.partitionBy("bucket"))
+    placed = materialize(placed.withColumn("crowd", crowd).where(F.col("crowd") > 1))
+
+    pieces = F.ceil(F.col("crowd") / _PIECE_SETS)
+    ones = placed.select("bucket", F.pmod(F.xxhash64("content"), pieces).alias("piece"), "content", "size")
+    others = placed.select("bucket", F.explode(F.sequence(F.lit(0), pieces - 1)), "content", "size")
+    return (
+        ones.join(others.toDF("bucket", "piece", "other_content", "other_size"), ["bucket", "piece"])
         .where(F.col("content") < F.col("other_content"))
         .where(F.least("size", "other_size") / F.greatest("size", "other_size") >= threshold)
         .select("content", "other_content")
         .distinct()
     )
+
+
+def _similar_contents(contents: DataFrame, count: int, threshold: float) -> DataFrame:
+    """Measure the candidate pairs of distinct sets exactly, and keep those that reach the threshold."""
     shared = F.size(F.array_intersect("items", "other_items"))
     jaccard = shared / (F.size("items") + F.size("other_items") - shared)
     return (
-        candidates.join(contents, "content")
+        _candidates(contents, count, threshold)
+        .join(contents, "content")
         .join(_as_other(contents), "other_content")
         .select("content", "other_content", shared.alias("shared"), jaccard.alias("jaccard"))
         .where(F.col("jaccard") >= threshold)
@@ -83,12 +95,12 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     """
     content = F.unhex(F.md5(F.col("items").cast("string")))
     sets, seen = measure(sets.select("set_id", "items", content.alias("content")))
-    contents = sets.select("content", "items").distinct()
+    contents = materialize(sets.select("content", "items").distinct())
     equal = contents.select("content", "content", F.size("items"), F.lit(1.0))
     similar = _similar_contents(contents, seen["rows"], threshold).union(equal)
 
     members = sets.select("set_id", "content")
-    copies = HotKeys(members, "content", _BUCKET_FAN_OUT)
+    copies = HotKeys(members, "content", _PIECE_SETS)
     halves = copies.join(members, similar).select(
         F.col("set_id").alias("first_id"),
         (F.col("content") == F.col("other_content")).alias("equal"),

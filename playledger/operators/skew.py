@@ -6,68 +6,73 @@ an aggregate, so hot keys are found and salted explicitly.
 
 import math
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from playledger.workspace import measure, size_setting, task_count
 
+# No key is split into pieces of fewer rows than this.
 MIN_PIECE_SETTING = "spark.playledger.skew.minRows"
-DEFAULT_MIN_PIECE = 50_000
+DEFAULT_MIN_PIECE = 200_000
 
 _SALT = "_salt"
-_PIECES_PER_TASK = 4
+_PIECES_PER_TASK = 2
+_BUCKETS_PER_PIECE = 32
 _BYTES_PER_FIELD = 16
 
 
 class HotKeys:
     """The keys with too many rows for one task, and the number of pieces that each is cut into.
 
-    Only the heaviest keys are looked at, four for each task. That bounds what is collected and broadcast, and any
-    other key holds less than a quarter of a task's fair share. ``fan_out`` says how many rows each row will turn into.
+    Rows are counted by hash buckets of their key, whose number depends on the cluster and not on the data. A bucket
+    with more than half a task's fair share is hot. The few ordinary keys in it are split along with the heavy one,
+    which changes no result. ``fan_out`` says about how many rows each row stands for.
     """
 
     def __init__(self, rows: DataFrame, key: str, fan_out: int = 1):
         spark = rows.sparkSession
         slots = _PIECES_PER_TASK * task_count(spark)
-        smallest = max(1, int(spark.conf.get(MIN_PIECE_SETTING, str(DEFAULT_MIN_PIECE))) // fan_out)
-        counts = rows.groupBy(F.col(key).alias("_hot")).count().where(F.col("count") > smallest)
-        heaviest = counts.orderBy(F.desc("count"), "_hot").limit(slots).toArrow()
-        sizes = heaviest["count"].to_pylist()
-        piece = max(smallest, sum(sizes) / slots)
-        pieces = pa.table({"_hot": heaviest["_hot"], "_pieces": [math.ceil(size / piece) for size in sizes]})
+        bucket = F.pmod(F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType)), F.lit(slots * _BUCKETS_PER_PIECE))
+        loads = dict(rows.groupBy(bucket).count().collect())
+        smallest = int(spark.conf.get(MIN_PIECE_SETTING, str(DEFAULT_MIN_PIECE)))
+        piece = max(1, smallest / fan_out, sum(loads.values()) / slots)
+        hot = {f"{number}L": math.ceil(load / piece) for number, load in loads.items() if load > piece}
 
-        self._pieces = F.broadcast(spark.createDataFrame(pieces)) if sizes else None
-        self._is_hot = F.col(key).eqNullSafe(F.col("_hot"))
-        self.join_columns = [key, _SALT] if sizes else [key]
+        self.join_columns = [key, _SALT] if hot else [key]
+        if hot:
+            pieces_of = F.expr(f"map({', '.join(f'{number}, {pieces}' for number, pieces in hot.items())})")
+            self._pieces = F.coalesce(F.try_element_at(pieces_of, bucket), F.lit(1))
 
     def __bool__(self) -> bool:
-        return self._pieces is not None
+        return _SALT in self.join_columns
 
     def split(self, rows: DataFrame) -> DataFrame:
-        """Give each row a piece of its key. The piece follows from the row, so a retried task picks the same."""
+        """Give each row a piece of its key.
+
+        The piece follows from the row and its partition: a retried task picks the same, and copies of a row spread.
+        """
         if not self:
             return rows
-        piece = F.when(F.col("_pieces").isNull(), 0).otherwise(F.pmod(F.xxhash64(*rows.columns), "_pieces"))
-        return rows.join(self._pieces, self._is_hot, "left").select(*rows.columns, piece.alias(_SALT))
+        piece = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), self._pieces)
+        return rows.withColumn(_SALT, F.when(self._pieces > 1, piece).otherwise(0).cast("int"))
 
     def replicate(self, other: DataFrame) -> DataFrame:
         """Repeat the other side of a join once for each piece of its key."""
-        if not self:
-            return other
-        every_piece = F.explode(F.sequence(F.lit(0), F.coalesce("_pieces", F.lit(1)) - 1))
-        return other.join(self._pieces, self._is_hot, "left").select(*other.columns, every_piece.alias(_SALT))
+        return other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._pieces - 1))) if self else other
 
     def join(self, rows: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner, left, semi or anti join of ``rows`` with ``other`` on the key."""
-        return self.split(rows).join(self.replicate(other), self.join_columns, how).drop(_SALT)
+        """An inner, left, semi or anti join of ``rows`` with ``other`` on the key.
+
+        It is always a shuffle: Spark sizes exploded lists by their compressed files and would broadcast far too much.
+        """
+        return self.split(rows).join(self.replicate(other).hint("merge"), self.join_columns, how).drop(_SALT)
 
     def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The rows of ordinary keys, and those of hot keys if there are any."""
         if not self:
             return rows, None
-        return rows.join(self._pieces, self._is_hot, "anti"), rows.join(self._pieces, self._is_hot, "semi")
+        return rows.where(self._pieces == 1), rows.where(self._pieces > 1)
 
 
 def salted_join(rows: DataFrame, other: DataFrame, key: str, how: str = "inner", fan_out: int = 1) -> DataFrame:
@@ -90,9 +95,13 @@ def may_broadcast(df: DataFrame, size: int) -> bool:
     return size <= size_setting(df.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
 
 
+def join_weighed(rows: DataFrame, other: DataFrame, size: int, key: str, how: str = "inner") -> DataFrame:
+    """Join a table of at most ``size`` bytes: by broadcast if that allows it, else by a salted shuffle."""
+    if may_broadcast(other, size):
+        return rows.join(F.broadcast(other), key, how)
+    return salted_join(rows, other, key, how)
+
+
 def join_dimension(rows: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join a table that is usually small: by broadcast if its measured size allows, else by a salted shuffle."""
-    dimension, size = weigh(dimension)
-    if may_broadcast(dimension, size):
-        return rows.join(F.broadcast(dimension), key, how)
-    return salted_join(rows, dimension, key, how)
+    """Join a table that is usually small, after measuring whether it is."""
+    return join_weighed(rows, *weigh(dimension), key, how)

@@ -9,10 +9,9 @@ from playledger.operators.games import evaluation, factors, libraries, segments,
 from playledger.operators.games.catalog import catalog_entries
 from playledger.operators.games.factors import FactorModel, FactorSettings, fit_factors
 from playledger.operators.ranking import LIST_LENGTH
-from playledger.plans.recommend import recommend_content_based
 from playledger.sources.inputs import read_input, read_inputs
 from playledger.sources.jsonl import write_jsonl
-from playledger.workspace import materialize, output_folder
+from playledger.workspace import concurrently, materialize, output_folder
 
 
 def training_triples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,16 +87,18 @@ def similar_games_by_factors(spark: SparkSession, data_dir: str, k: int = LIST_L
 
 def recommend_hybrid(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """Blend each user's collaborative and content-based lists, so that those known to only one are served too."""
-    index, owned = read_inputs(spark, data_dir, "user_index", "owned_games")
-    model = fit_factors(training_triples(spark, data_dir))
-    barred = libraries.owned_sets(owned).withColumnRenamed("owned", "exclude")
+    index, owned, lines = read_inputs(spark, data_dir, "user_index", "owned_games", "game_details")
+    steps = [lambda: fit_factors(training_triples(spark, data_dir)), lambda: materialize(libraries.pack(owned))]
+    model, packed = concurrently(spark, steps)
+    barred = libraries.owned_sets(packed).withColumnRenamed("owned", "exclude")
     by_model = model.recommend(model.accounts(index).drop("user_idx").join(barred, "steamid", "left"), k)
-    by_content = recommend_content_based(spark, data_dir, k)
+    by_content = similarity.content_based(packed, catalog_entries(lines, "genres", "developers", dedupe=True), k)
     return similarity.blend(by_content, by_model.withColumnRenamed("game_id", "appid"), k)
 
 
 def player_segments(spark: SparkSession, data_dir: str, count: int = segments.SEGMENTS) -> DataFrame:
     """Group players into segments by how their minutes spread over genres."""
     owned, lines = read_inputs(spark, data_dir, "owned_games", "game_details")
-    profiles = segments.genre_profiles(libraries.played_minutes(owned), catalog_entries(lines, "genres", dedupe=True))
+    plays = libraries.played(libraries.plays_of(libraries.pack(owned)))
+    profiles = segments.genre_profiles(plays, catalog_entries(lines, "genres", dedupe=True))
     return segments.segment_players(profiles, count)

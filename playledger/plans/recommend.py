@@ -10,32 +10,37 @@ from playledger.operators.crawl.replies import current_profiles, fresh_libraries
 from playledger.operators.games import evaluation, from_friends, libraries, popular, similarity
 from playledger.operators.games.catalog import catalog_entries, describe
 from playledger.operators.games.factors import active_users
-from playledger.operators.games.friendships import best_connected, weighted_edges
+from playledger.operators.games.friendships import best_connected, distinct_friends, friend_edges
 from playledger.operators.ranking import LIST_LENGTH
 from playledger.operators.similar_sets import similar_sets
+from playledger.operators.skew import salted_join
 from playledger.sources.inputs import read_input, read_inputs
 from playledger.sources.views import query_views
 from playledger.workspace import materialize
 
 
+def packed_libraries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per account with a stored library, with each of its games once."""
+    return libraries.pack(read_input(spark, data_dir, "owned_games"))
+
+
 def game_playtime_totals(
     spark: SparkSession, data_dir: str, sql: str = "SELECT * FROM game_totals", args: Mapping[str, Any] | None = None
 ) -> DataFrame:
     """Total each game's minutes, owners and players. ``sql`` may use ``game_totals``, ``owned_games`` and ``args``."""
     owned = read_input(spark, data_dir, "owned_games")
-    totals = libraries.game_totals(libraries.flatten_plays(owned))
-    return query_views(spark, sql, args, owned_games=owned, game_totals=totals)
+    return query_views(spark, sql, args, owned_games=owned, game_totals=libraries.game_totals(owned))
 
 
 def approx_playtime_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of the minutes that each game's players have spent in it."""
-    return libraries.playtime_quantiles(libraries.played_minutes(read_input(spark, data_dir, "owned_games")))
+    return libraries.playtime_quantiles(packed_libraries(spark, data_dir))
 
 
 def recommend_popular_by_country(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """List the most played games of each country."""
     owned, replies = read_inputs(spark, data_dir, "owned_games", "api_responses")
-    return popular.popular_by_country(libraries.played_minutes(owned), current_profiles(replies, "loccountrycode"), k)
+    return popular.popular_by_country(libraries.pack(owned), current_profiles(replies, "loccountrycode"), k)
 
 
 def recommend_trending_by_genre(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
@@ -56,7 +61,7 @@ def recommend_from_friends(
 def recommend_from_friends_all(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """Give every user the games that their friends play most."""
     friend_lists, owned, lines = read_inputs(spark, data_dir, "friend_lists", "owned_games", "game_details")
-    ranked = from_friends.friend_favourites(weighted_edges(friend_lists), libraries.pack(owned, F.sum), k)
+    ranked = from_friends.friend_favourites(friend_edges(friend_lists), libraries.pool(owned), k)
     described = describe(ranked, catalog_entries(lines, "name"))
     return described.select("steamid", "rank", "steam_appid", F.col("name").alias("game_name"), "play_time")
 
@@ -64,21 +69,22 @@ def recommend_from_friends_all(spark: SparkSession, data_dir: str, k: int = LIST
 def recommend_unowned_from_friends(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """Give every user the games that their friends play most and that they do not own yet."""
     friend_lists, owned = read_inputs(spark, data_dir, "friend_lists", "owned_games")
-    return from_friends.unowned_from_friends(friend_lists, libraries.pack(owned), k)
+    return from_friends.unowned_from_friends(distinct_friends(friend_lists), libraries.pack(owned), k)
 
 
 def _ownership(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The packed libraries, and from them each account's owned games and the global order of the played games."""
-    packed = materialize(libraries.pack(read_input(spark, data_dir, "owned_games")))
-    totals = libraries.item_playtime(libraries.played(packed.select(F.inline("games"))))
-    return packed, packed.select("steamid", F.col("games.appid").alias("owned")), popular.global_order(totals)
+    packed = materialize(packed_libraries(spark, data_dir))
+    totals = libraries.item_playtime(libraries.played(libraries.plays_of(packed)))
+    return packed, libraries.owned_sets(packed), popular.global_order(totals)
 
 
 def recommend_with_fallback(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """Give every indexed user a full list: games from their friends first, then popular ones that they lack."""
     index, friend_lists = read_inputs(spark, data_dir, "user_index", "friend_lists")
     packed, owned, order = _ownership(spark, data_dir)
-    picks = materialize(from_friends.unowned_from_friends(friend_lists, packed, k).select("steamid", "rank", "appid"))
+    picks = from_friends.unowned_from_friends(distinct_friends(friend_lists), packed, k)
+    picks = materialize(picks.select("steamid", "rank", "appid"))
     accounts = index.select(F.col("user_id").alias("steamid")).distinct()
     return popular.with_fallback(accounts, picks, owned, order, k).withColumnRenamed("steamid", "user_id")
 
@@ -89,8 +95,9 @@ def recommend_evaluate_new_games(spark: SparkSession, data_dir: str) -> DataFram
     packed, owned, order = _ownership(spark, data_dir)
     acquired = materialize(evaluation.acquisitions(owned, fresh_libraries(replies)))
     unlisted = acquired.select("steamid", F.lit(0).alias("taken"), F.col("owned").alias("barred"))
+    edges = distinct_friends(materialize(salted_join(friend_lists, acquired.select("steamid"), "steamid", "semi")))
     lists = {
-        "friends": from_friends.unowned_from_friends(friend_lists.join(acquired, "steamid", "semi"), packed),
+        "friends": from_friends.unowned_from_friends(edges, packed),
         "popular": popular.fill_from_order(unlisted, order),
     }
     return evaluation.hit_rates(acquired, lists)
@@ -98,7 +105,7 @@ def recommend_evaluate_new_games(spark: SparkSession, data_dir: str) -> DataFram
 
 def similar_games_by_players(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """Find for each game the games whose players overlap most with its own."""
-    return similarity.similar_by_players(libraries.flatten_plays(read_input(spark, data_dir, "owned_games")), k)
+    return similarity.similar_by_players(materialize(packed_libraries(spark, data_dir)), k)
 
 
 def similar_games_by_description(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
@@ -109,21 +116,21 @@ def similar_games_by_description(spark: SparkSession, data_dir: str, k: int = LI
 
 def recommend_item_based(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """Give every user the unowned games that share the most players with the games they play."""
-    plays = libraries.flatten_plays(read_input(spark, data_dir, "owned_games"))
-    return similarity.item_based(libraries.minutes_per_game(plays), similarity.similar_by_players(plays), k)
+    packed = materialize(packed_libraries(spark, data_dir))
+    return similarity.item_based(packed, similarity.similar_by_players(packed), k)
 
 
 def recommend_content_based(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """Give every user the unowned games whose genres and developers best match those of the games they play."""
     owned, lines = read_inputs(spark, data_dir, "owned_games", "game_details")
     entries = catalog_entries(lines, "genres", "developers", dedupe=True)
-    return similarity.content_based(libraries.minutes_per_game(libraries.flatten_plays(owned)), entries, k)
+    return similarity.content_based(materialize(libraries.pack(owned)), entries, k)
 
 
 def approx_similar_players(
     spark: SparkSession, data_dir: str, threshold: float = 0.7, min_games: int = 10
 ) -> DataFrame:
     """Find pairs of accounts with nearly the same library: close neighbours, or one person's second account."""
-    owned = libraries.owned_sets(read_input(spark, data_dir, "owned_games")).where(F.size("owned") >= min_games)
+    owned = libraries.owned_sets(packed_libraries(spark, data_dir)).where(F.size("owned") >= min_games)
     pairs = similar_sets(owned.select("steamid", F.sort_array("owned")).toDF("set_id", "items"), threshold)
     return pairs.toDF("steamid", "other_steamid", "shared", "jaccard")

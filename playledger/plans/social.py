@@ -8,8 +8,7 @@ from playledger.operators.crawl.replies import newest_usable, unwrap_friends
 from playledger.operators.games import friendships
 from playledger.operators.games.friendships import distinct_friends, friend_edges
 from playledger.operators.games.from_friends import game_audience
-from playledger.operators.games.libraries import flatten_plays, played
-from playledger.operators.ranking import top_per_group
+from playledger.operators.games.libraries import favourite_games, pack
 from playledger.sources.inputs import read_input, read_inputs
 
 
@@ -23,7 +22,7 @@ def friend_crawl_depth(spark: SparkSession, data_dir: str, start: DataFrame | No
     """Count the hops along friend lists to each account from ``start`` (``steamid``), by default the crawled ones."""
     start = read_input(spark, data_dir, "api_responses") if start is None else start
     seeds = start.select("steamid").distinct().select("steamid", "steamid").toDF("node", "label")
-    links = distinct_friends(read_input(spark, data_dir, "friend_lists")).toDF("src", "dst")
+    links = friend_edges(read_input(spark, data_dir, "friend_lists")).toDF("src", "dst")
     reached = graph.spread_labels(links, seeds, by_majority=False)
     return reached.select("node", "hops", "label").toDF("steamid", "depth", "origin")
 
@@ -31,17 +30,16 @@ def friend_crawl_depth(spark: SparkSession, data_dir: str, start: DataFrame | No
 def friend_taste_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guess a favourite game for accounts without playtime by passing favourites on along friendships."""
     friend_lists, owned = read_inputs(spark, data_dir, "friend_lists", "owned_games")
-    favourites = top_per_group(played(flatten_plays(owned)), ["steamid"], [F.desc("minutes"), "appid"], 1)
     both_ways = F.stack(F.lit(2), "steamid", "friend_id", "friend_id", "steamid").alias("src", "dst")
-    links = friend_edges(friend_lists).select(both_ways).where("src != dst").distinct()
-    reached = graph.spread_labels(links, favourites.select("steamid", "appid").toDF("node", "label"), by_majority=True)
+    links, seeds = friend_edges(friend_lists).select(both_ways), favourite_games(owned).toDF("node", "label")
+    reached = graph.spread_labels(links, seeds, by_majority=True)
     return reached.select("node", "label", "hops", "support").toDF("steamid", "appid", "hops", "support")
 
 
 def friend_influence_rank(spark: SparkSession, data_dir: str, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Score each account's influence by PageRank, to weigh friends' playtime or to order the crawl."""
     friend_lists = read_input(spark, data_dir, "friend_lists")
-    accounts = friend_edges(friend_lists, to_self=True).select(F.col("friend_id").alias("node")).distinct()
+    accounts = friend_lists.select(F.col("steamid").alias("node"))
     ranked = graph.page_rank(accounts, distinct_friends(friend_lists).toDF("src", "dst"), iterations, damping)
     return ranked.toDF("steamid", "influence", "followers")
 
@@ -61,4 +59,4 @@ def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_game_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each game's players and estimate how many accounts have a friend who plays it."""
     friend_lists, owned = read_inputs(spark, data_dir, "friend_lists", "owned_games")
-    return game_audience(distinct_friends(friend_lists), played(flatten_plays(owned)))
+    return game_audience(friend_edges(friend_lists), pack(owned))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from playledger.operators.crawl import profiles, quality, user_index
 from playledger.operators.crawl.replies import NEWEST, fresh_libraries
 from playledger.operators.games import catalog
-from playledger.operators.games.libraries import PACKED_GAMES, flatten_plays, pack
+from playledger.operators.games.libraries import PACKED_GAMES, audiences, listed_games, once_each, pack
 from playledger.operators.rejects import accepted, rejected
 from playledger.schemas import INPUTS
 from playledger.sources.inputs import read_input, read_inputs
@@ -88,10 +88,10 @@ def merge_libraries(stored: DataFrame, replies: DataFrame, folder: str) -> DataF
     if table.is_new():
         table.upsert(pack(stored).withColumn("version", F.lit(None)), "stored")
 
-    fresh = fresh_libraries(replies).select("steamid", F.struct(*NEWEST).alias("version"), "games")
+    fresh = fresh_libraries(replies).select("steamid", F.struct(*NEWEST).alias("version"), listed_games().alias("games"))
     held = table.read().select("steamid", F.col("version").alias("held")).dropna()
-    newer = materialize(fresh.join(held, "steamid", "left").where("held IS NULL OR version > held"))
-    table.upsert(newer.drop("games").join(pack(newer), "steamid", "left"), uuid.uuid4().hex)
+    newer = fresh.join(held, "steamid", "left").where("held IS NULL OR version > held")
+    table.upsert(newer.withColumn("games", once_each(F.col("games"))), uuid.uuid4().hex)
 
     source = F.when(F.col("version").isNull(), "stored").otherwise("fresh")
     return table.read().select("steamid", F.inline("games").alias("appid", "playtime_forever"), source.alias("source"))
@@ -125,4 +125,4 @@ def stored_inputs_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the owned games that would vanish from or repeat in lists because the catalog lacks or repeats them."""
     owned, lines = read_inputs(spark, data_dir, "owned_games", "game_details")
-    return catalog.find_gaps(flatten_plays(owned), catalog.catalog_entries(lines, *catalog.DISPLAY_FIELDS))
+    return catalog.find_gaps(audiences(pack(owned)), catalog.catalog_entries(lines, *catalog.DISPLAY_FIELDS))

@@ -1,5 +1,7 @@
 """Folder listings and small files on any file system that Spark can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 _MARKER = "_SUCCESS"
@@ -22,12 +24,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
+    system, location = _locate(spark, path)
+    return system.isFile(location)
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything below a folder."""
     system, location = _locate(spark, path)
     return system.getContentSummary(location).getLength()
 
 
+def row_groups(spark: SparkSession, path: str) -> int:
+    """The number of row groups in a Parquet file, which is the most tasks that can share reading it."""
+    (system, location), parquet = _locate(spark, path), spark._jvm.org.apache.parquet.hadoop
+    with closing(parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(location, system.getConf()))) as file:
+        return file.getRowGroups().size()
+
+
 def numbered_folders(spark: SparkSession, parent: str) -> list[tuple[int, str]]:
     """The number and path of each folder in ``parent`` that is named ``NUMBER`` or ``NUMBER-LABEL``, in order."""
     system, location = _locate(spark, parent)
@@ -60,18 +75,12 @@ def last_complete_folder(spark: SparkSession, parent: str) -> str | None:
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a small text file."""
     system, location = _locate(spark, path)
-    stream = system.create(location, True)
-    try:
+    with closing(system.create(location, True)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     system, location = _locate(spark, path)
-    stream = system.open(location)
-    try:
+    with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()

@@ -5,7 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from playledger.schemas import INPUTS, struct_of
-from playledger.sources.files import total_bytes
+from playledger.sources import files
 from playledger.workspace import size_setting
 
 # Tables whose rows take far longer to parse than to shuffle.
@@ -13,26 +13,19 @@ _RAW_TEXT = {"member_pages", "profile_pages", "api_responses", "loan_application
 _MIN_BYTES_TO_SPREAD = 2**20
 
 
-def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(struct_of(INPUTS[name])).parquet(f"{data_dir}/{name}.parquet")
-
-
-def _on_all_cores(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Deal out raw text that lies in too few files to occupy the cores. A large table is never reshuffled."""
-    spark = rows.sparkSession
-    if name not in _RAW_TEXT:
-        return rows
+def _on_all_cores(scan: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Deal out raw text that lies in one file with too few row groups to occupy the cores. Nothing else is shuffled."""
+    spark, path = scan.sparkSession, f"{data_dir}/{name}.parquet"
+    if name not in _RAW_TEXT or not files.is_file(spark, path) or files.total_bytes(spark, path) < _MIN_BYTES_TO_SPREAD:
+        return scan
     cores = spark.sparkContext.defaultParallelism
-    if len((_scan(spark, data_dir, name) if rows.isStreaming else rows).inputFiles()) * 2 > cores:
-        return rows
-    fills_cores = cores * size_setting(spark, "spark.sql.files.maxPartitionBytes") / 2
-    size = total_bytes(spark, f"{data_dir}/{name}.parquet")
-    return rows.repartition(cores) if _MIN_BYTES_TO_SPREAD <= size < fills_cores else rows
+    return scan.repartition(cores, "_metadata.row_index") if files.row_groups(spark, path) * 2 < cores else scan
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, with its declared schema."""
-    return _on_all_cores(_scan(spark, data_dir, name), data_dir, name)
+    scan = spark.read.schema(struct_of(INPUTS[name])).parquet(f"{data_dir}/{name}.parquet")
+    return _on_all_cores(scan, data_dir, name)
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -1,12 +1,13 @@
 """A Parquet table with one current row per key, for jobs that upsert.
 
-An upsert writes only its own rows, into a new folder, and readers take each key's row from the newest folder that has
-it. When the folders become many, they are merged into the first folder of a new generation. Nothing is changed in
-place, so a stop at any moment leaves the table as it was before or after a whole write.
+An upsert writes only its own rows, as a new part, and readers take each key's row from the newest part that has it.
+When the parts become many, the small recent ones are merged, so the work of a write follows its own size and not the
+table's. Nothing is changed in place: a stop at any moment leaves the table as it was before or after a whole write.
 """
 
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,25 +20,57 @@ from playledger.sources import files
 MAX_PARTS = 16
 
 
+class _Part(NamedTuple):
+    """A folder named ``NUMBER-FIRST-WRITE_ID``, which stands for all parts from ``first`` to its own number."""
+
+    first: int
+    write_id: str
+    path: str
+
+
 class KeyedTable:
-    """The table in ``folder``, whose ``key`` columns are never null. One job at a time may write to it."""
+    """The table in ``folder``, whose ``key`` columns are never null.
+
+    One job at a time may write to it. Others see the table as it was when they opened it.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, schema: StructType | str, key: Sequence[str], max_parts: int = MAX_PARTS
     ):
         self.spark, self.folder, self.key, self._max_parts = spark, folder, list(key), max_parts
-        self.schema = struct_of(schema) if isinstance(schema, str) else schema
+        self.schema = (struct_of(schema) if isinstance(schema, str) else schema).toNullable()
+        self._parts: list[_Part] = []
+        for number, path in reversed(files.numbered_folders(spark, folder)):
+            if (not self._parts or number < self._parts[0].first) and files.is_complete(spark, path):
+                _, first, write_id = path.rpartition("/")[2].split("-", 2)
+                self._parts.insert(0, _Part(int(first), write_id, path))
 
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
-        return not self._parts()
+        return not self._parts
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows. A batch that is being redone names its write as ``before`` to see what it first saw."""
-        parts = [path for write_id, path in self._parts() if write_id != before]
+        return self._current([part for part in self._parts if part.write_id != before])
+
+    def upsert(self, rows: DataFrame, write_id: str) -> None:
+        """Insert or replace ``rows``, which have distinct keys. Repeating the last write does nothing."""
+        if self._parts and self._parts[-1].write_id == write_id:
+            return
+        if len(self._parts) >= max(self._max_parts, 2):
+            self._merge_recent()
+        self._parts.append(self._write(rows, write_id))
+
+    def retired_folders(self) -> list[str]:
+        """The merged and unfinished parts, which may be removed once no reader that opened earlier is left."""
+        live = [part.path for part in self._parts]
+        written = [path for _, path in files.numbered_folders(self.spark, self.folder)]
+        return [path for path in written[: written.index(live[-1])] if path not in live] if live else []
+
+    def _current(self, parts: Sequence[_Part]) -> DataFrame:
         if not parts:
             return self._typed(self.spark.range(0).select(*[F.lit(None).alias(name) for name in self.schema.names]))
-        base, *changes = [self.spark.read.schema(self.schema).parquet(path) for path in parts]
+        base, *changes = [self.spark.read.schema(self.schema).parquet(part.path) for part in parts]
         if not changes:
             return base
         numbered = [change.withColumn("_part", F.lit(number)) for number, change in enumerate(changes)]
@@ -45,32 +78,20 @@ class KeyedTable:
         newest = last_per_group(every_change, self.key, ["_part"]) if len(changes) > 1 else every_change
         return base.join(every_change, self.key, "anti").unionByName(newest.drop("_part")).select(*self.schema.names)
 
-    def upsert(self, rows: DataFrame, write_id: str) -> None:
-        """Insert or replace ``rows``, which have distinct keys. Repeating the last write does nothing."""
-        parts = self._parts()
-        if parts and parts[-1][0] == write_id:
-            return
-        if not parts or len(parts) >= self._max_parts:
-            generation = files.next_folder(self.spark, self.folder)
-            if parts:
-                self._write(self.read().hint("rebalance"), generation, "merged")
-        else:
-            generation = parts[0][1].rpartition("/")[0]
-        self._write(rows, generation, write_id)
+    def _merge_recent(self) -> None:
+        """Merge from the oldest part that is no larger than all later ones together, or else the last two."""
+        sizes = [files.total_bytes(self.spark, part.path) for part in self._parts]
+        start = next((at for at in range(len(sizes) - 2) if sizes[at] <= sum(sizes[at + 1 :])), len(sizes) - 2)
+        merged = self._current(self._parts[start:]).hint("rebalance")
+        self._parts[start:] = [self._write(merged, "merged", self._parts[start].first)]
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*[F.col(column.name).cast(column.dataType) for column in self.schema])
 
-    def _write(self, rows: DataFrame, generation: str, write_id: str) -> None:
-        part = f"{files.next_folder(self.spark, generation)}-{write_id}"
-        self._typed(rows).write.parquet(part)
-        files.mark_complete(self.spark, part)
-
-    def _parts(self) -> list[tuple[str, str]]:
-        """The write id and path of each finished part of the newest generation that has one, oldest first."""
-        for _, generation in reversed(files.numbered_folders(self.spark, self.folder)):
-            written = files.numbered_folders(self.spark, generation)
-            paths = [path for _, path in written if files.is_complete(self.spark, path)]
-            if paths:
-                return [(path.rpartition("/")[2].partition("-")[2], path) for path in paths]
-        return []
+    def _write(self, rows: DataFrame, write_id: str, first: int | None = None) -> _Part:
+        stem = files.next_folder(self.spark, self.folder)
+        first = first or int(stem.rpartition("/")[2])
+        part = _Part(first, write_id, f"{stem}-{first}-{write_id}")
+        self._typed(rows).write.parquet(part.path)
+        files.mark_complete(self.spark, part.path)
+        return part

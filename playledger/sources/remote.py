@@ -1,7 +1,7 @@
 """Calls to remote services from inside tasks: fetching documents, and asking a service about each row.
 
-A service is given as a ``connect`` function. Each task calls it once and sends all its requests, one at a time,
-through the function that it returns. So the number of tasks is the number of requests in flight.
+A service is given as a ``connect`` function. Each task calls it once and sends all its requests through the client
+that it returns. The clients here send one request at a time, so the number of tasks is the number in flight.
 """
 
 import urllib.error
@@ -21,7 +21,10 @@ from playledger.schemas import struct_of
 TIMEOUT_SECONDS = 30
 
 Fetch = Callable[[dict[str, Any]], tuple[int, str | None]]
-Service = Callable[[], Callable[[str], str | None]]
+
+# A client answers a batch of requests in order, giving the exception in place of the reply to a call that failed.
+Client = Callable[[Sequence[str]], Sequence[str | Exception | None]]
+Service = Callable[[], Client]
 
 
 @dataclass(frozen=True)
@@ -81,15 +84,25 @@ def http_service(url: str, timeout: float = TIMEOUT_SECONDS) -> Service:
             raise ConnectionError(f"HTTP status {status}")
         return body
 
-    return lambda: post
+    return lambda: one_by_one(post)
 
 
-def _attempt(call: Callable[[Any], Any], request: Any, nothing: Any) -> tuple[Any, str | None]:
-    """The answer to one request and no error, or ``nothing`` and what went wrong."""
-    try:
-        return call(request), None
-    except Exception as failure:
-        return nothing, f"{type(failure).__name__}: {failure}"
+def one_by_one(call: Callable[[Any], Any]) -> Callable[[Sequence[Any]], list[Any]]:
+    """A client made of a function that answers a single request or raises."""
+
+    def attempt(request: Any) -> Any:
+        try:
+            return call(request)
+        except Exception as failure:
+            return failure
+
+    return lambda requests: [attempt(request) for request in requests]
+
+
+def _failures(outcomes: Sequence[Any]) -> pa.Array:
+    """What went wrong with each call; null for those that were answered."""
+    described = [f"{type(one).__name__}: {one}" if isinstance(one, Exception) else None for one in outcomes]
+    return pa.array(described, pa.string())
 
 
 def _extended(schema: StructType, ddl: str) -> StructType:
@@ -104,13 +117,13 @@ def fetch_documents(requests: DataFrame, transport: Transport, max_parallel: int
     kept, connect = requests.columns, transport.connect
 
     def fetch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fetch = connect()
+        fetch = one_by_one(connect())
         for batch in batches:
-            outcomes = [_attempt(fetch, request, (None, None)) for request in batch.to_pylist()]
-            statuses = pa.array([status for (status, _), _ in outcomes], pa.int32())
-            bodies = pa.array([body for (_, body), _ in outcomes], pa.string())
-            errors = pa.array([error for _, error in outcomes], pa.string())
-            columns = [*batch.select(kept).columns, statuses, bodies, errors]
+            outcomes = fetch(batch.to_pylist())
+            answers = [(None, None) if isinstance(outcome, Exception) else outcome for outcome in outcomes]
+            statuses = pa.array([status for status, _ in answers], pa.int32())
+            bodies = pa.array([body for _, body in answers], pa.string())
+            columns = [*batch.select(kept).columns, statuses, bodies, _failures(outcomes)]
             yield from pa.table(columns, names=[*kept, "http_status", "body", "error"]).to_batches()
 
     prepared = transport.prepare(requests) if transport.prepare else requests
@@ -122,12 +135,12 @@ def call_service(rows: DataFrame, service: Service) -> DataFrame:
     """Send each row's ``request`` text, unless it is null, and add the ``reply`` or the ``failure`` of the call."""
 
     def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        call = service()
+        client = service()
         for batch in batches:
             requests = batch["request"].to_pylist()
-            outcomes = [(None, None) if text is None else _attempt(call, text, None) for text in requests]
-            replies = pa.array([reply for reply, _ in outcomes], pa.string())
-            failures = pa.array([failure for _, failure in outcomes], pa.string())
-            yield batch.append_column("reply", replies).append_column("failure", failures)
+            answers = iter(client([text for text in requests if text is not None]))
+            outcomes = [None if text is None else next(answers) for text in requests]
+            replies = pa.array([None if isinstance(one, Exception) else one for one in outcomes], pa.string())
+            yield batch.append_column("reply", replies).append_column("failure", _failures(outcomes))
 
     return rows.mapInArrow(call_all, _extended(rows.schema, "reply STRING, failure STRING"))

@@ -1,9 +1,11 @@
 """Running a stream micro-batch by micro-batch into sinks that can take the same batch twice."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -42,6 +44,19 @@ class StreamingJob:
             query.stop()
 
 
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``, however far apart its deliveries are.
+
+    Spark sends all rows of a key to the task that remembers it. So each task first thins out the copies that it
+    holds, and a message that is repeated without end floods nobody.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.take(pc.index_in(batch[key].unique(), batch[key])) for batch in batches)
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+
+
 def resumable(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
     """A writer that records its progress in ``checkpoint``."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -64,7 +79,7 @@ def each_batch(
 
 def keep_current(aggregate: DataFrame, key: list[str], folder: str, interval: str | None) -> StreamingJob:
     """Upsert the changed rows of a streaming ``aggregate`` into a keyed table in ``folder``."""
-    table = KeyedTable(aggregate.sparkSession, f"{folder}/table", aggregate.schema.toNullable(), key)
+    table = KeyedTable(aggregate.sparkSession, f"{folder}/table", aggregate.schema, key)
     return StreamingJob((each_batch(aggregate, table.upsert, f"{folder}/progress", interval),), table.read)
 
 

@@ -22,6 +22,7 @@ from playledger.streaming.batches import (
     Destination,
     StreamingJob,
     append_checked,
+    first_deliveries,
     keep_current,
     resumable,
 )
@@ -29,13 +30,11 @@ from playledger.streaming.batches import (
 MEMBER_BUCKETS = 8
 LATE_AFTER_SECONDS = 600
 
-_RESEND_LANES = 64
-
 
 def _once(checked: DataFrame, *columns: str) -> DataFrame:
     """Each message once, with the given columns and its ``error``. Only a rejected one keeps its payload."""
     evidence = F.when(F.col("error").isNotNull(), F.col("msg_value")).alias("msg_value")
-    return checked.select("message_id", evidence, *columns, "error").dropDuplicates(["message_id"])
+    return first_deliveries(checked.select("message_id", evidence, *columns, "error"), "message_id")
 
 
 def _scored(messages: DataFrame, template: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -118,17 +117,8 @@ def stream_member_scores(
 
 
 def stream_drop_resends(messages: DataFrame, folder: str, interval: str | None = DEFAULT_INTERVAL) -> StreamingJob:
-    """Pass each application on once, however far apart its deliveries are.
-
-    Deliveries are first thinned within lanes, so a producer that keeps resending one application floods no task.
-    """
+    """Pass each application on once, however far apart its deliveries are."""
     spark, output = messages.sparkSession, f"{folder}/applications"
-    firsts = (
-        identify_applications(messages, ["member_id", "loan_amnt"])
-        .withColumn("lane", F.pmod(F.xxhash64("message_id"), F.lit(_RESEND_LANES)))
-        .dropDuplicates(["dedupe_key", "lane"])
-        .drop("lane")
-        .dropDuplicates(["dedupe_key"])
-    )
+    firsts = first_deliveries(identify_applications(messages, ["member_id", "loan_amnt"]), "dedupe_key")
     query = resumable(firsts, f"{folder}/progress", interval).start(output, "parquet")
     return StreamingJob((query,), lambda: spark.read.schema(firsts.schema).parquet(output))

@@ -4,13 +4,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playledger.functions.columns import let
 from playledger.operators.crawl.replies import fresh_libraries, newest_usable, unwrap_recent
 from playledger.operators.games.factors import FactorModel
 from playledger.operators.games.least_squares import fold_in, gram, normal_equations, solution
-from playledger.operators.games.libraries import PACKED_GAMES, pack, played_minutes
+from playledger.operators.games.libraries import PACKED_GAMES, listed_games, once_each, only_played, plays_of, pool
 from playledger.operators.games.lists import nest
 from playledger.operators.games.popular import global_order
-from playledger.schemas import OWNED_LIST
 from playledger.sources.keyed_table import KeyedTable
 from playledger.sources.serving import ServingStore, publish
 from playledger.streaming.batches import DEFAULT_INTERVAL, StreamingJob, each_batch
@@ -31,8 +31,8 @@ def _exchange(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _recent_play(replies: DataFrame) -> DataFrame:
-    """Each account's newest list of recently played ``games``, cut down to what a model needs."""
-    games = F.arrays_zip("games.appid", "games.playtime_forever").cast(OWNED_LIST)
+    """Each account's newest list of recent play, as packed ``games`` that are distinct and have minutes."""
+    games = let(only_played(listed_games()), once_each)
     return newest_usable(unwrap_recent(replies).withColumn("games", games), "games")
 
 
@@ -55,10 +55,9 @@ def stream_popular_games(
         publish(store, RANKING_TABLE, global_order(totals.read().where(F.col("owners") > 0).drop("owners")))
 
     def write(batch: DataFrame, write_id: str) -> None:
-        batch, seen = measure(batch)
+        fresh, seen = measure(batch.select("steamid", listed_games().alias("games")))
         if not seen["rows"]:
             return
-        fresh = materialize(batch.select("steamid").join(pack(batch, F.sum), "steamid", "left"))
         changes = summed(_exchange(libraries.read(before=write_id), fresh))
         earlier = totals.read(before=write_id).toDF("appid", "earlier_play_time", "earlier_owners")
         sums = {name: F.col(name) + F.zeroifnull(f"earlier_{name}") for name in ("play_time", "owners")}
@@ -67,7 +66,7 @@ def stream_popular_games(
         publish_ranking()
 
     if totals.is_new():
-        libraries.upsert(pack(stored, F.sum), _SEED_WRITE)
+        libraries.upsert(pool(stored), _SEED_WRITE)
         totals.upsert(summed(libraries.read().withColumn("sign", F.lit(1))), _SEED_WRITE)
     publish_ranking()
     query = each_batch(fresh_libraries(replies), write, f"{folder}/progress", interval)
@@ -84,7 +83,7 @@ def stream_fresh_user_lists(
         batch, seen = measure(batch)
         if not seen["rows"]:
             return
-        users = fold_in(played_minutes(batch), model.games, model.settings)
+        users = fold_in(plays_of(batch), model.games, model.settings)
         rows = model.recommend(users).select("steamid", "rank", F.col("game_id").alias("appid"), "score", "known_games")
         lists.upsert(nest(rows, "steamid", batch.select("steamid")), write_id)
 
@@ -128,10 +127,9 @@ class IncrementalFactors:
         batch, seen = measure(batch)
         if not seen["rows"]:
             return
-        games, plays = self.games.read(before=write_id), played_minutes(batch)
-        histories = nest(plays, "steamid", batch.select("steamid")).withColumnRenamed("list", "games")
-        fitted = fold_in(plays, games, self.settings).drop("known_games")
-        players = materialize(histories.join(fitted, "steamid", "left"))
+        games = self.games.read(before=write_id)
+        fitted = fold_in(plays_of(batch), games, self.settings).drop("known_games")
+        players = materialize(batch.select("steamid", "games").join(fitted, "steamid", "left"))
 
         signed = materialize(_exchange(self.players.read(before=write_id), players).where("factors IS NOT NULL"))
         shared = np.array(self._gram.read(before=write_id).first().products) + gram(signed, self.settings.rank)
