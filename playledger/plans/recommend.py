@@ -19,8 +19,7 @@ from playledger.sources.views import query_views
 from playledger.workspace import materialize
 
 
-def packed_libraries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per account with a stored library, with each of its games once."""
+def _packed(spark: SparkSession, data_dir: str) -> DataFrame:
     return libraries.pack(read_input(spark, data_dir, "owned_games"))
 
 
@@ -34,7 +33,7 @@ def game_playtime_totals(
 
 def approx_playtime_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of the minutes that each game's players have spent in it."""
-    return libraries.playtime_quantiles(packed_libraries(spark, data_dir))
+    return libraries.playtime_quantiles(_packed(spark, data_dir))
 
 
 def recommend_popular_by_country(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
@@ -74,7 +73,7 @@ def recommend_unowned_from_friends(spark: SparkSession, data_dir: str, k: int =
 
 def _ownership(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The packed libraries, and from them each account's owned games and the global order of the played games."""
-    packed = materialize(packed_libraries(spark, data_dir))
+    packed = materialize(_packed(spark, data_dir))
     totals = libraries.item_playtime(libraries.played(libraries.plays_of(packed)))
     return packed, libraries.owned_sets(packed), popular.global_order(totals)
 
@@ -105,7 +104,7 @@ def recommend_evaluate_new_games(spark: SparkSession, data_dir: str) -> DataFram
 
 def similar_games_by_players(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """Find for each game the games whose players overlap most with its own."""
-    return similarity.similar_by_players(materialize(packed_libraries(spark, data_dir)), k)
+    return similarity.similar_by_players(materialize(_packed(spark, data_dir)), k)
 
 
 def similar_games_by_description(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
@@ -116,7 +115,7 @@ def similar_games_by_description(spark: SparkSession, data_dir: str, k: int = LI
 
 def recommend_item_based(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """Give every user the unowned games that share the most players with the games they play."""
-    packed = materialize(packed_libraries(spark, data_dir))
+    packed = materialize(_packed(spark, data_dir))
     return similarity.item_based(packed, similarity.similar_by_players(packed), k)
 
 
@@ -131,6 +130,6 @@ def approx_similar_players(
     spark: SparkSession, data_dir: str, threshold: float = 0.7, min_games: int = 10
 ) -> DataFrame:
     """Find pairs of accounts with nearly the same library: close neighbours, or one person's second account."""
-    owned = libraries.owned_sets(packed_libraries(spark, data_dir)).where(F.size("owned") >= min_games)
+    owned = libraries.owned_sets(_packed(spark, data_dir)).where(F.size("owned") >= min_games)
     pairs = similar_sets(owned.select("steamid", F.sort_array("owned")).toDF("set_id", "items"), threshold)
     return pairs.toDF("steamid", "other_steamid", "shared", "jaccard")

@@ -1,12 +1,13 @@
 """Running a stream micro-batch by micro-batch into sinks that can take the same batch twice."""
 
+import threading
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -19,6 +20,14 @@ from playledger.workspace import concurrently, measure
 # How often a stream takes up new input. None makes it work through what is there and then end.
 DEFAULT_INTERVAL = "2 seconds"
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_STARTING = threading.Lock()
+
 _REJECTED_MESSAGE = "message_id BIGINT, msg_value STRING, reason STRING"
 
 
@@ -57,10 +66,29 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
 
 
-def resumable(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
-    """A writer that records its progress in ``checkpoint``."""
+def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
+    """Start a query that records its progress in ``checkpoint``.
+
+    These streams remember every message or account that they have seen, which outgrows the heap. So their state goes
+    to disk, unless the session names a store of its own. A query copies the settings when it starts.
+    """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
+    with _STARTING:
+        added = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+        try:
+            for name in added:
+                spark.conf.set(name, _STATE_ON_DISK[name])
+            return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        finally:
+            for name in added:
+                spark.conf.unset(name)
+
+
+def append_files(stream: DataFrame, folder: str, interval: str | None) -> StreamingJob:
+    """Append a stream to Parquet files in ``folder``. Spark's log of these files makes each row count once."""
+    spark, writer = stream.sparkSession, stream.writeStream.format("parquet").option("path", folder)
+    query = _start(spark, writer, f"{folder}_progress", interval)
+    return StreamingJob((query,), lambda: spark.read.schema(stream.schema).parquet(folder))
 
 
 def each_batch(
@@ -74,7 +102,8 @@ def each_batch(
     def handle(batch: DataFrame, number: int) -> None:
         write(batch, f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{number}")
 
-    return resumable(stream, checkpoint, interval).outputMode("update").foreachBatch(handle).start()
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+    return _start(stream.sparkSession, writer, checkpoint, interval)
 
 
 def keep_current(aggregate: DataFrame, key: list[str], folder: str, interval: str | None) -> StreamingJob:

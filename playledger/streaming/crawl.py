@@ -9,7 +9,7 @@ from playledger.operators.games.lists import nest
 from playledger.operators.ranking import LIST_LENGTH, top_per_group
 from playledger.operators.rejects import accepted, rejected
 from playledger.sources.keyed_table import KeyedTable
-from playledger.streaming.batches import DEFAULT_INTERVAL, StreamingJob, each_batch, keep_current, resumable
+from playledger.streaming.batches import DEFAULT_INTERVAL, StreamingJob, append_files, each_batch, keep_current
 from playledger.workspace import measure
 
 WINDOW_SECONDS = DAY
@@ -29,8 +29,8 @@ def stream_newest_replies(replies: DataFrame, folder: str, interval: str | None
         .select("steamid", "endpoint", "newest.*", "visits")
     )
     job = keep_current(current, ["steamid", "endpoint"], folder, interval)
-    rejects = resumable(rejected(checked, *replies.columns), f"{folder}/rejects_progress", interval)
-    return StreamingJob((*job.queries, rejects.start(f"{folder}/rejects", "parquet")), job.read)
+    rejects = append_files(rejected(checked, *replies.columns), f"{folder}/rejects", interval)
+    return StreamingJob(job.queries + rejects.queries, job.read)
 
 
 def stream_now_playing(

@@ -22,9 +22,9 @@ from playledger.streaming.batches import (
     Destination,
     StreamingJob,
     append_checked,
+    append_files,
     first_deliveries,
     keep_current,
-    resumable,
 )
 
 MEMBER_BUCKETS = 8
@@ -118,7 +118,5 @@ def stream_member_scores(
 
 def stream_drop_resends(messages: DataFrame, folder: str, interval: str | None = DEFAULT_INTERVAL) -> StreamingJob:
     """Pass each application on once, however far apart its deliveries are."""
-    spark, output = messages.sparkSession, f"{folder}/applications"
     firsts = first_deliveries(identify_applications(messages, ["member_id", "loan_amnt"]), "dedupe_key")
-    query = resumable(firsts, f"{folder}/progress", interval).start(output, "parquet")
-    return StreamingJob((query,), lambda: spark.read.schema(firsts.schema).parquet(output))
+    return append_files(firsts, f"{folder}/applications", interval)

@@ -1,9 +1,10 @@
 """Helpers shared by the tests."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -93,6 +94,13 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert_rows(actual, rows_of(expected))
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for a while."""
@@ -110,10 +118,11 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 
 # Makes small data take the paths that large data takes: nothing may be broadcast, a few rows make a key hot, shuffles
-# keep their partitions, and the session's time zone is far from UTC.
+# keep their partitions, and Python gets its rows in many batches. The session's time zone is far from UTC.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.playledger.skew.minRows": "3",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
     "spark.sql.session.timeZone": "Australia/Adelaide",
 }
