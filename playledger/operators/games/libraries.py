@@ -94,7 +94,8 @@ def owned_sets(packed: DataFrame) -> DataFrame:
 
 def favourite_games(libraries: DataFrame) -> DataFrame:
     """The ``appid`` in which each account has the most minutes, if it has played at all; ties by smaller id."""
-    choices = F.transform(only_played(listed_games()), lambda game: F.struct(-game["minutes"], game["appid"].alias("id")))
+    games = only_played(listed_games())
+    choices = F.transform(games, lambda game: F.struct(-game["minutes"], game["appid"].alias("id")))
     best_of_row = with_computed(libraries, best=F.array_min(choices)).select("steamid", "best").dropna()
     return top_per_group(best_of_row, ["steamid"], ["best"], 1).select("steamid", F.col("best.id").alias("appid"))
 

@@ -88,7 +88,7 @@ def merge_libraries(stored: DataFrame, replies: DataFrame, folder: str) -> DataF
     if table.is_new():
         table.upsert(pack(stored).withColumn("version", F.lit(None)), "stored")
 
-    fresh = fresh_libraries(replies).select("steamid", F.struct(*NEWEST).alias("version"), listed_games().alias("games"))
+    fresh = fresh_libraries(replies).withColumns({"version": F.struct(*NEWEST), "games": listed_games()})
     held = table.read().select("steamid", F.col("version").alias("held")).dropna()
     newer = fresh.join(held, "steamid", "left").where("held IS NULL OR version > held")
     table.upsert(newer.withColumn("games", once_each(F.col("games"))), uuid.uuid4().hex)

@@ -39,7 +39,8 @@ def total_bytes(spark: SparkSession, path: str) -> int:
 def row_groups(spark: SparkSession, path: str) -> int:
     """The number of row groups in a Parquet file, which is the most tasks that can share reading it."""
     (system, location), parquet = _locate(spark, path), spark._jvm.org.apache.parquet.hadoop
-    with closing(parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(location, system.getConf()))) as file:
+    source = parquet.util.HadoopInputFile.fromPath(location, system.getConf())
+    with closing(parquet.ParquetFileReader.open(source)) as file:
         return file.getRowGroups().size()
 
 

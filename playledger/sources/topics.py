@@ -10,7 +10,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.schemas import INPUTS
+from playledger.schemas import INPUTS, struct_of
 from playledger.sources.inputs import stream_files
 
 # A message id holds the Kafka partition above these bits and the offset below.
@@ -38,7 +38,7 @@ class FolderTopic:
     def publish(self, records: DataFrame) -> None:
         now = F.current_timestamp()
         messages = records.select("message_id", "record_key", "record_value", now, now)
-        messages.toDF("message_id", "msg_key", "msg_value", "sent_at", "received_at").write.parquet(self.folder, "append")
+        messages.toDF(*struct_of(INPUTS["loan_messages"]).names).write.parquet(self.folder, "append")
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         return stream_files(spark, self.folder, INPUTS["loan_messages"], self.files_per_batch)

@@ -144,7 +144,8 @@ class Table:
         # Spark writes bucketed files only for a table; dropping an external one leaves the files in place.
         scaffold = f"{self.name.rpartition('.')[0]}.writing_{uuid.uuid4().hex}"
         try:
-            writer.bucketBy(self._buckets(), self._layout.bucket_by).saveAsTable(scaffold, mode="overwrite", path=folder)
+            bucketed = writer.bucketBy(self._buckets(), self._layout.bucket_by)
+            bucketed.saveAsTable(scaffold, mode="overwrite", path=folder)
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {scaffold}")
 

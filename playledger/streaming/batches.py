@@ -1,13 +1,14 @@
 """Running a stream micro-batch by micro-batch into sinks that can take the same batch twice."""
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
+from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -31,6 +32,18 @@ _STARTING = threading.Lock()
 _REJECTED_MESSAGE = "message_id BIGINT, msg_value STRING, reason STRING"
 
 
+@dataclass(frozen=True)
+class Batch:
+    """The stored ``rows`` of a micro-batch, and what was ``seen`` of them on the way.
+
+    The ``write_id`` is the same when the batch is redone after a stop, and differs between all other batches.
+    """
+
+    rows: DataFrame
+    write_id: str
+    seen: Mapping[str, Any]
+
+
 @dataclass(frozen=True)
 class StreamingJob:
     """The running queries of a job, and a way to ``read`` what they have produced so far."""
@@ -92,15 +105,18 @@ def append_files(stream: DataFrame, folder: str, interval: str | None) -> Stream
 
 
 def each_batch(
-    stream: DataFrame, write: Callable[[DataFrame, str], None], checkpoint: str, interval: str | None
+    stream: DataFrame, write: Callable[[Batch], None], checkpoint: str, interval: str | None, **metrics: Column
 ) -> StreamingQuery:
-    """Call ``write`` with each micro-batch's new or changed rows and a write id.
+    """Call ``write`` with each micro-batch that has new or changed rows, measured by the given ``metrics``.
 
-    The id is the same when a batch is redone after a stop, and differs between all other batches of all streams.
+    The batch is always computed in full first, since only that commits the stream's state.
     """
 
-    def handle(batch: DataFrame, number: int) -> None:
-        write(batch, f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{number}")
+    def handle(rows: DataFrame, number: int) -> None:
+        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        rows, seen = measure(rows, **metrics)
+        if seen["rows"]:
+            write(Batch(rows, f"{query_id}-{number}", seen))
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)
     return _start(stream.sparkSession, writer, checkpoint, interval)
@@ -109,7 +125,12 @@ def each_batch(
 def keep_current(aggregate: DataFrame, key: list[str], folder: str, interval: str | None) -> StreamingJob:
     """Upsert the changed rows of a streaming ``aggregate`` into a keyed table in ``folder``."""
     table = KeyedTable(aggregate.sparkSession, f"{folder}/table", aggregate.schema, key)
-    return StreamingJob((each_batch(aggregate, table.upsert, f"{folder}/progress", interval),), table.read)
+
+    def write(batch: Batch) -> None:
+        table.upsert(batch.rows, batch.write_id)
+
+    query = each_batch(aggregate, write, f"{folder}/progress", interval)
+    return StreamingJob((query,), table.read)
 
 
 @dataclass(frozen=True)
@@ -152,12 +173,12 @@ def append_checked(
         if count or target.has_write(write_id):
             target.append_once(rows, write_id)
 
-    def write(batch: DataFrame, write_id: str) -> None:
-        batch, seen = measure(batch, refused=F.count("error"))
-        good = partial(store, table, accepted(batch), seen["rows"] - seen["refused"], write_id)
-        bad = partial(store, rejects, rejected(batch, "message_id", "msg_value"), seen["refused"], write_id)
+    def write(batch: Batch) -> None:
+        refused = batch.seen["refused"]
+        good = partial(store, table, accepted(batch.rows), batch.seen["rows"] - refused, batch.write_id)
+        bad = partial(store, rejects, rejected(batch.rows, "message_id", "msg_value"), refused, batch.write_id)
         concurrently(spark, [good, bad])
         if destination.after_batch:
-            destination.after_batch(write_id)
+            destination.after_batch(batch.write_id)
 
-    return StreamingJob((each_batch(checked, write, checkpoint, interval),), table.read)
+    return StreamingJob((each_batch(checked, write, checkpoint, interval, refused=F.count("error")),), table.read)

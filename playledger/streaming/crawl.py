@@ -9,8 +9,7 @@ from playledger.operators.games.lists import nest
 from playledger.operators.ranking import LIST_LENGTH, top_per_group
 from playledger.operators.rejects import accepted, rejected
 from playledger.sources.keyed_table import KeyedTable
-from playledger.streaming.batches import DEFAULT_INTERVAL, StreamingJob, append_files, each_batch, keep_current
-from playledger.workspace import measure
+from playledger.streaming.batches import DEFAULT_INTERVAL, Batch, StreamingJob, append_files, each_batch, keep_current
 
 WINDOW_SECONDS = DAY
 SLIDE_SECONDS = 6 * HOUR
@@ -50,12 +49,9 @@ def stream_now_playing(
     charts = KeyedTable(spark, f"{folder}/charts", _CHART, ["window_start"])
     reach = WINDOW_SECONDS - SLIDE_SECONDS
 
-    def write(batch: DataFrame, write_id: str) -> None:
-        batch, span = measure(batch, first=F.min(F.unix_seconds("slide")), last=F.max(F.unix_seconds("slide")))
-        if not span["rows"]:
-            return
-        sightings.upsert(batch, write_id)
-        first, last = (F.timestamp_seconds(F.lit(second)) for second in (span["first"] - reach, span["last"]))
+    def write(batch: Batch) -> None:
+        sightings.upsert(batch.rows, batch.write_id)
+        first, last = (F.timestamp_seconds(F.lit(end)) for end in (batch.seen["first"] - reach, batch.seen["last"]))
         starts = [seconds_after(F.col("slide"), -back) for back in range(0, WINDOW_SECONDS, SLIDE_SECONDS)]
         totals = (
             sightings.read()
@@ -67,7 +63,8 @@ def stream_now_playing(
         )
         ranked = top_per_group(totals, ["window_start"], [F.desc("players"), "gameid"], k)
         lists = nest(ranked.select("window_start", "rank", "gameid", "players", "sightings"), "window_start")
-        charts.upsert(lists, write_id)
+        charts.upsert(lists, batch.write_id)
 
-    query = each_batch(counts, write, f"{folder}/progress", interval)
+    second = F.unix_seconds("slide")
+    query = each_batch(counts, write, f"{folder}/progress", interval, first=F.min(second), last=F.max(second))
     return StreamingJob((query,), lambda: charts.read().select("window_start", F.inline("list")))

@@ -13,8 +13,8 @@ from playledger.operators.games.lists import nest
 from playledger.operators.games.popular import global_order
 from playledger.sources.keyed_table import KeyedTable
 from playledger.sources.serving import ServingStore, publish
-from playledger.streaming.batches import DEFAULT_INTERVAL, StreamingJob, each_batch
-from playledger.workspace import concurrently, materialize, measure
+from playledger.streaming.batches import DEFAULT_INTERVAL, Batch, StreamingJob, each_batch
+from playledger.workspace import concurrently, materialize
 
 RANKING_TABLE = "popular_ranking"
 
@@ -54,10 +54,8 @@ def stream_popular_games(
     def publish_ranking() -> None:
         publish(store, RANKING_TABLE, global_order(totals.read().where(F.col("owners") > 0).drop("owners")))
 
-    def write(batch: DataFrame, write_id: str) -> None:
-        fresh, seen = measure(batch.select("steamid", listed_games().alias("games")))
-        if not seen["rows"]:
-            return
+    def write(batch: Batch) -> None:
+        fresh, write_id = batch.rows.select("steamid", listed_games().alias("games")), batch.write_id
         changes = summed(_exchange(libraries.read(before=write_id), fresh))
         earlier = totals.read(before=write_id).toDF("appid", "earlier_play_time", "earlier_owners")
         sums = {name: F.col(name) + F.zeroifnull(f"earlier_{name}") for name in ("play_time", "owners")}
@@ -79,13 +77,10 @@ def stream_fresh_user_lists(
     """Keep a list for every crawled account, by fitting it to its recent play against the fixed game factors."""
     lists = KeyedTable(replies.sparkSession, f"{folder}/lists", _LISTS, ["steamid"])
 
-    def write(batch: DataFrame, write_id: str) -> None:
-        batch, seen = measure(batch)
-        if not seen["rows"]:
-            return
-        users = fold_in(plays_of(batch), model.games, model.settings)
+    def write(batch: Batch) -> None:
+        users = fold_in(plays_of(batch.rows), model.games, model.settings)
         rows = model.recommend(users).select("steamid", "rank", F.col("game_id").alias("appid"), "score", "known_games")
-        lists.upsert(nest(rows, "steamid", batch.select("steamid")), write_id)
+        lists.upsert(nest(rows, "steamid", batch.rows.select("steamid")), batch.write_id)
 
     query = each_batch(_recent_play(replies), write, f"{folder}/progress", interval)
     return StreamingJob((query,), lambda: lists.read().select("steamid", F.inline("list")))
@@ -122,14 +117,11 @@ class IncrementalFactors:
         plays = signed_players.select("sign", "factors", F.inline("games")).withColumnRenamed("appid", "game_id")
         return normal_equations(plays, "game_id", self.settings)
 
-    def update(self, batch: DataFrame, write_id: str) -> None:
-        """Learn from one row of recent ``games`` per ``steamid``. Redoing the last update changes nothing."""
-        batch, seen = measure(batch)
-        if not seen["rows"]:
-            return
+    def update(self, recent: DataFrame, write_id: str) -> None:
+        """Learn from one row of ``recent`` games per account. Redoing the last update changes nothing."""
         games = self.games.read(before=write_id)
-        fitted = fold_in(plays_of(batch), games, self.settings).drop("known_games")
-        players = materialize(batch.select("steamid", "games").join(fitted, "steamid", "left"))
+        fitted = fold_in(plays_of(recent), games, self.settings).drop("known_games")
+        players = materialize(recent.select("steamid", "games").join(fitted, "steamid", "left"))
 
         signed = materialize(_exchange(self.players.read(before=write_id), players).where("factors IS NOT NULL"))
         shared = np.array(self._gram.read(before=write_id).first().products) + gram(signed, self.settings.rank)
@@ -161,5 +153,9 @@ def stream_update_factors(
     replies: DataFrame, model: IncrementalFactors, folder: str, interval: str | None = DEFAULT_INTERVAL
 ) -> StreamingJob:
     """Keep training the user and game factors of ``model`` on each account's newest recent play."""
-    query = each_batch(_recent_play(replies), model.update, f"{folder}/progress", interval)
+
+    def learn(batch: Batch) -> None:
+        model.update(batch.rows, batch.write_id)
+
+    query = each_batch(_recent_play(replies), learn, f"{folder}/progress", interval)
     return StreamingJob((query,), model.factors)

@@ -80,7 +80,8 @@ def scorer_tables() -> dict[str, list[tuple]]:
     for number, (feature, (_, threshold)) in enumerate(_FEATURES.items(), 1):
         root = 4 * number
         nodes.append((root, root, False, feature, threshold, root + 1, root + 2, root + 1 + number % 3, 0.0))
-        nodes += [(leaf, root, True, "", 0.0, leaf, leaf, leaf, leaf**2 % 23 / 997) for leaf in range(root + 1, root + 4)]
+        for leaf in range(root + 1, root + 4):
+            nodes.append((leaf, root, True, "", 0.0, leaf, leaf, leaf, leaf**2 % 23 / 997))
     template = [(slot, feature, default) for slot, (feature, (default, _)) in enumerate(_FEATURES.items())]
     return {"feature_template": template[::-1], "model_nodes": nodes}
 
@@ -119,14 +120,15 @@ class _Maker(Random):
         return *head, self.choice([None, 429, *[200] * 8]), self.damaged(body)
 
     def catalog_line(self, appid: int | None) -> str:
+        genres, words = ["Action", "RPG", "Indie", None], ["<p>", "Sword", "sword", "é", "x2", "map", "a<b", "sea"]
         entry = {
             "steam_appid": appid,
             "name": self.choice([f"Game {appid}", f"Game {appid}", "Twin's ☺", None]),
             "header_image": f"https://cdn.example/{appid}.jpg",
             "required_age": self.choice([0, "18", 300]),
-            "genres": [{"description": self.choice(["Action", "RPG", "Indie", None])} for _ in range(self.randrange(4))],
+            "genres": [{"description": self.choice(genres)} for _ in range(self.randrange(4))],
             "developers": self.choice([None, ["Indie"], ["Ash", "Ash"], ["Birch", None]]),
-            "detailed_description": " ".join(self.choices(["<p>", "Sword", "sword", "é", "x2", "map", "a<b", "sea"], k=6)),
+            "detailed_description": " ".join(self.choices(words, k=6)),
         }
         return self.damaged(json.dumps(entry)) or ""
 

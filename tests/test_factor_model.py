@@ -37,7 +37,8 @@ class Trained:
     def __init__(self, spark, data, folder):
         self.data, self.folder = data, folder
         self.rows = rows_of(jobs.model_fit_factors(spark, data, folder))
-        self.users, self.games = ({row[1]: np.array(row[3]) for row in self.rows if row[0] == kind} for kind in ("user", "game"))
+        self.users = {key: np.array(factors) for kind, key, _, factors in self.rows if kind == "user"}
+        self.games = {key: np.array(factors) for kind, key, _, factors in self.rows if kind == "game"}
         self.triples = stated(data, "training_triples")
         self.accounts = dict(rows_of(run_sql(data, "FROM user_index")))
         self._ids, self._matrix = np.array(list(self.games)), np.array(list(self.games.values()))
@@ -88,7 +89,7 @@ def test_chosen_users_are_served_from_the_saved_model(spark, odd, as_if_large, m
     monkeypatch.delattr(jobs, "fit_factors")
     requested = set(run_sql(odd.data, "FROM api_responses")["steamid"].to_pylist())
     chosen = [user for user in odd.users if odd.accounts[user] in requested]
-    expected = [(user, rank, odd.accounts[user], game, score) for user in chosen for rank, game, score in odd.best(user)]
+    expected = [(user, rank, odd.accounts[user], *pick) for user in chosen for rank, *pick in odd.best(user)]
     assert_rows(jobs.model_recommend_chosen_users(spark, odd.data, odd.folder), expected)
 
 
@@ -127,7 +128,8 @@ def test_hybrid_lists_blend_both_rankings(spark, odd):
 def test_nearest_games_are_exact_and_tend_to_share_a_genre(spark, sample):
     audience = grouped((game, user) for user, game, _ in sample.triples)
     units = {game: vector / np.linalg.norm(vector) for game, vector in sample.games.items() if len(audience[game]) >= 5}
-    genres = grouped(rows_of(run_sql(sample.data, f"SELECT appid, unnest(doc ->> '$.genres[*].description') FROM ({equivalent_sql('catalog')})")))
+    listed = f"SELECT appid, unnest(doc ->> '$.genres[*].description') FROM ({equivalent_sql('catalog')})"
+    genres = grouped(rows_of(run_sql(sample.data, listed)))
     expected = []
     for game, unit in units.items():
         nearest = sorted((-float(unit @ vector), other) for other, vector in units.items() if other != game)[:10]
@@ -177,7 +179,7 @@ def test_either_solver_finds_planted_tastes_and_solves_the_same_equations(spark,
     ]
     model = fit_factors(frame(spark, TRIPLES, triples), FactorSettings(rank=3, iterations=3), **options)
     assert all(game // 100 == user % 2 for user, _, game, _ in rows_of(model.recommend(k=5)))
-    refitted = fold_in(frame(spark, "steamid BIGINT, appid BIGINT, minutes BIGINT", triples), model.games, model.settings)
+    refitted = fold_in(frame(spark, TRIPLES, triples).toDF("steamid", "appid", "minutes"), model.games, model.settings)
     assert np.allclose([row[2] for row in rows_of(refitted)], [row[1] for row in rows_of(model.users)], atol=1e-4)
 
 

@@ -14,10 +14,12 @@ from tests.support import assert_rows, frame, rows_of, write_inputs
 def _lists() -> list[dict]:
     random = Random(1)
     crowd = [f"c{number}" for number in range(60)]
-    lists = [friend_list(owner, *random.choices([*crowd, *["hub"] * 30, None], k=random.randrange(4))) for owner in crowd]
+    candidates = [*crowd, *["hub"] * 30, None]
+    lists = [friend_list(owner, *random.choices(candidates, k=random.randrange(4))) for owner in crowd]
     lists += [friend_list("hub", *random.sample(crowd, 2)) for _ in range(20)]
     lists += [friend_list(f"link{number}", f"link{number + 1}") for number in range(12)]
-    lists += [friend_list("c1", "link0"), friend_list("self", "self"), friend_list("x", "y"), friend_list("y", "x", "x")]
+    lists += [friend_list("c1", "link0"), friend_list("self", "self")]
+    lists += [friend_list("x", "y"), friend_list("y", "x", "x")]
     return [*lists, *lists[:9], {"steamid": "private", "friends": None}]
 
 
@@ -67,19 +69,21 @@ def test_a_chain_that_no_task_sees_whole_is_one_component(spark):
 
 def test_crawl_depth(spark, data, both_sizes):
     reached = spread(EDGES, {account: account for account in START}, False)
-    assert_rows(social.friend_crawl_depth(spark, data), [(node, hops, label) for node, (label, _, hops) in reached.items()])
+    expected = [(node, hops, label) for node, (label, _, hops) in reached.items()]
+    assert_rows(social.friend_crawl_depth(spark, data), expected)
 
 
 def test_taste_spread(spark, data, both_sizes):
     favourites = {f"c{number}": number % 4 for number in range(0, 60, 5)} | {"c0": 8, "loner": 9}
-    expected = [(node, label, hops, support) for node, (label, support, hops) in spread(MUTUAL, favourites, True).items()]
+    reached = spread(MUTUAL, favourites, True)
+    expected = [(node, label, hops, support) for node, (label, support, hops) in reached.items()]
     assert_rows(social.friend_taste_spread(spark, data), expected)
 
 
 @pytest.mark.parametrize("tail_links", [0, 1000])
 def test_the_last_hops_give_the_same_labels_in_one_task_as_in_many(spark, tail_links):
     random = Random(3)
-    links = [(5 * layer + random.randrange(5), 5 * layer + random.randrange(10)) for layer in range(7) for _ in range(30)]
+    links = [(low + random.randrange(5), low + random.randrange(10)) for low in range(0, 35, 5) for _ in range(30)]
     seeds = {0: 2, 1: 1, 2: 2, 3: 3, 4: 3}
     tables = frame(spark, "src INT, dst INT", links), frame(spark, "node INT, label INT", seeds.items())
     expected = [(node, *found) for node, found in spread(set(links), seeds, True).items()]

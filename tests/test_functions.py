@@ -58,7 +58,8 @@ def test_requests_and_replies_of_the_scoring_service(spark):
 def test_only_one_standard_object_counts_as_json(spark):
     good = ["{}", ' \t{"a": [1, {"b": null}]}\r\n', '{"a": 1, "a": 2}', '{"a": "\\u00f1"}', '{"items": 1e400}']
     bad = [None, "", "null", "[]", "[{}]", "1", '"{}"', '{"a": 1', '{"a": 1,}', "{'a': 1}", "{a: 1}", '{"a": NaN}']
-    bad += ['{"a": 01}', '{"a": "\n"}', "{} x", "{}{}", "{},{}", '{},{"a": 1}]}', "\N{ZERO WIDTH SPACE}{}", "\N{BOM}{}", "{} // note"]
+    bad += ['{"a": 01}', '{"a": "\n"}', "{} x", "{}{}", "{},{}", '{},{"a": 1}]}', "{} // note"]
+    bad += ["\N{ZERO WIDTH SPACE}{}", "\N{BOM}{}"]
     assert applied(spark, is_object, good + bad) == dict.fromkeys(good, True) | dict.fromkeys(bad, False)
 
 

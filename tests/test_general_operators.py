@@ -16,7 +16,7 @@ from playledger.operators.skew import HotKeys, join_dimension, salted_join
 from playledger.operators.tallies import all_totals, offers, top_totals
 from tests.support import assert_rows, frame, plan_of, rows_of, settings
 
-SKEWED = [("hot" if number % 3 == 0 else None if number % 7 == 0 else f"k{number % 50}", number) for number in range(600)]
+SKEWED = [("hot" if n % 3 == 0 else None if n % 7 == 0 else f"k{n % 50}", n) for n in range(600)]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
@@ -88,7 +88,10 @@ def test_tallies_do_not_depend_on_batch_boundaries(spark, both_sizes):
     offered = offers(frame(spark, schema, [*rows, ("empty", []), ("null", None)]), "key", F.col("list"))
     vetoes = offers(frame(spark, schema, [(key, [(item, 0)]) for key, item in barred]), "key", F.col("list"), veto=True)
     assert_rows(top_totals(offered.union(vetoes), 5), top)
-    lists = [(key, [{"item": one, "amount": total(items[one])} for one in sorted(items)]) for key, items in amounts.items()]
+    lists = [
+        (key, [{"item": item, "amount": total(items[item])} for item in sorted(items)])
+        for key, items in amounts.items()
+    ]
     assert_rows(all_totals(offered), lists)
 
 
@@ -103,7 +106,8 @@ def test_shared_counts_over_several_blocks_and_bands(spark):
 def _best(queries, items, score, k):
     for query, vector, exclude in queries:
         scores = [(item, score(vector, other)) for item, other in items if item not in (exclude or ())]
-        ranked = sorted((pair for pair in scores if pair[1] is not None), key=lambda pair: (-round(pair[1], 9), pair[0]))
+        ranked = [pair for pair in scores if pair[1] is not None]
+        ranked.sort(key=lambda pair: (-round(pair[1], 9), pair[0]))
         yield from ((query, rank, *pair) for rank, pair in enumerate(ranked[:k], 1))
 
 
@@ -135,8 +139,9 @@ def test_best_cosines_of_common_and_rare_terms(spark, both_sizes):
 
     items, queries = [(item, vector()) for item in range(90)], [(query, vector(), [query]) for query in range(60)]
     terms = "vector ARRAY<STRUCT<term: STRING, weight: DOUBLE>>"
-    tables = frame(spark, f"query INT, {terms}, exclude ARRAY<BIGINT>", queries), frame(spark, f"item BIGINT, {terms}", items)
-    assert_rows(best_matches(*tables, TermCosine, 3, block_bytes=2000), _best(queries, items, cosine, 3))
+    asking = frame(spark, f"query INT, {terms}, exclude ARRAY<BIGINT>", queries)
+    result = best_matches(asking, frame(spark, f"item BIGINT, {terms}", items), TermCosine, 3, block_bytes=2000)
+    assert_rows(result, _best(queries, items, cosine, 3))
 
 
 def test_similar_sets_are_exact_and_nearly_complete(spark, both_sizes):
