@@ -17,10 +17,15 @@ def owners(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
+def spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions from each start up to its end, and how many there are for each."""
+    lengths = ends - starts
+    return np.arange(lengths.sum()) + np.repeat(ends - np.cumsum(lengths), lengths), lengths
+
+
 def gather(bounds: np.ndarray, picks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The positions of all elements of the picked lists, and the length of each picked list."""
-    lengths = bounds[picks + 1] - bounds[picks]
-    return np.arange(lengths.sum()) + np.repeat(bounds[picks + 1] - np.cumsum(lengths), lengths), lengths
+    return spans(bounds[picks], bounds[picks + 1])
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -6,13 +6,12 @@ an aggregate, so hot keys are found and salted explicitly.
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from playledger.workspace import measure, size_setting, task_count
 
-# No key is split into pieces of fewer rows than this.
 MIN_PIECE_SETTING = "spark.playledger.skew.minRows"
 DEFAULT_MIN_PIECE = 200_000
 
@@ -22,6 +21,11 @@ _BUCKETS_PER_PIECE = 32
 _BYTES_PER_FIELD = 16
 
 
+def min_piece(spark: SparkSession) -> int:
+    """The number of rows below which a key is not worth splitting."""
+    return int(spark.conf.get(MIN_PIECE_SETTING, str(DEFAULT_MIN_PIECE)))
+
+
 class HotKeys:
     """The keys with too many rows for one task, and the number of pieces that each is cut into.
 
@@ -35,8 +39,7 @@ class HotKeys:
         slots = _PIECES_PER_TASK * task_count(spark)
         bucket = F.pmod(F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType)), F.lit(slots * _BUCKETS_PER_PIECE))
         loads = dict(rows.groupBy(bucket).count().collect())
-        smallest = int(spark.conf.get(MIN_PIECE_SETTING, str(DEFAULT_MIN_PIECE)))
-        piece = max(1, smallest / fan_out, sum(loads.values()) / slots)
+        piece = max(1, min_piece(spark) / fan_out, sum(loads.values()) / slots)
         hot = {f"{number}L": math.ceil(load / piece) for number, load in loads.items() if load > piece}
 
         self.join_columns = [key, _SALT] if hot else [key]

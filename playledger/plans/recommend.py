@@ -16,7 +16,7 @@ from playledger.operators.similar_sets import similar_sets
 from playledger.operators.skew import salted_join
 from playledger.sources.inputs import read_input, read_inputs
 from playledger.sources.views import query_views
-from playledger.workspace import materialize
+from playledger.workspace import concurrently, materialize
 
 
 def _packed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def recommend_from_friends(
 def recommend_from_friends_all(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """Give every user the games that their friends play most."""
     friend_lists, owned, lines = read_inputs(spark, data_dir, "friend_lists", "owned_games", "game_details")
-    ranked = from_friends.friend_favourites(friend_edges(friend_lists), libraries.pool(owned), k)
+    ranked = from_friends.friend_favourites(friend_edges(friend_lists), materialize(libraries.pool(owned)), k)
     described = describe(ranked, catalog_entries(lines, "name"))
     return described.select("steamid", "rank", "steam_appid", F.col("name").alias("game_name"), "play_time")
 
@@ -68,7 +68,8 @@ def recommend_from_friends_all(spark: SparkSession, data_dir: str, k: int = LIST
 def recommend_unowned_from_friends(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """Give every user the games that their friends play most and that they do not own yet."""
     friend_lists, owned = read_inputs(spark, data_dir, "friend_lists", "owned_games")
-    return from_friends.unowned_from_friends(distinct_friends(friend_lists), libraries.pack(owned), k)
+    steps = [lambda: distinct_friends(friend_lists), lambda: materialize(libraries.pack(owned))]
+    return from_friends.unowned_from_friends(*concurrently(spark, steps), k)
 
 
 def _ownership(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -14,12 +14,15 @@ _MIN_BYTES_TO_SPREAD = 2**20
 
 
 def _on_all_cores(scan: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Deal out raw text that lies in one file with too few row groups to occupy the cores. Nothing else is shuffled."""
+    """Deal out raw text that lies in one file which too few tasks can share. Nothing else is shuffled."""
     spark, path = scan.sparkSession, f"{data_dir}/{name}.parquet"
-    if name not in _RAW_TEXT or not files.is_file(spark, path) or files.total_bytes(spark, path) < _MIN_BYTES_TO_SPREAD:
+    if name not in _RAW_TEXT or not files.is_file(spark, path):
         return scan
-    cores = spark.sparkContext.defaultParallelism
-    return scan.repartition(cores, "_metadata.row_index") if files.row_groups(spark, path) * 2 < cores else scan
+    cores, size = spark.sparkContext.defaultParallelism, files.total_bytes(spark, path)
+    readers = min(files.row_groups(spark, path), size / size_setting(spark, "spark.sql.files.openCostInBytes"))
+    if size < _MIN_BYTES_TO_SPREAD or 2 * readers > cores:
+        return scan
+    return scan.repartition(cores, "_metadata.row_index")
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

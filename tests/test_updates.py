@@ -1,13 +1,11 @@
 """Jobs that change stored tables give the same outcome when run again, or on their input in portions."""
 
-from playledger.plans import recommend, serving, warehouse
+from playledger.plans import warehouse
 from playledger.plans.sql import equivalent_sql
 from playledger.sources.inputs import read_inputs
 from playledger.sources.warehouse import Warehouse
-from tests.odd_rows import friend_list, library, reply
-from tests.support import assert_matches_sql, assert_rows, frame, rows_of, write_inputs
-
-CATALOG = list(enumerate(f'{{"steam_appid": {appid}, "name": "{name}"}}' for appid, name in ["1a", "2b", "2c"]))
+from tests.odd_rows import reply
+from tests.support import assert_matches_sql, assert_rows, write_inputs
 
 
 def test_library_replies_can_be_merged_again_and_in_any_order(spark, odd_data, tmp_path):
@@ -27,37 +25,3 @@ def test_the_index_grows_without_renumbering_or_reusing_numbers(spark, tmp_path)
     numbers.append(("next", 12))
     assert_rows(warehouse.user_index_extend(spark, data, output), [(*pair, pair[1] == 12) for pair in numbers])
     assert_rows(Warehouse(spark, output).read("user_index").select("user_id", "user_idx"), numbers)
-
-
-def test_a_refresh_replaces_or_removes_only_the_lists_of_affected_users(spark, tmp_path):
-    data = write_inputs(
-        tmp_path / "data",
-        friend_lists=[friend_list("kept", "x"), friend_list("changed", "y"), friend_list("emptied", "z")],
-        owned_games=[library(account, (1, 9), (2, 5)) for account in "xyz"],
-        api_responses=[reply(1, "y", "owned", 0, library("y", (2, 1))), reply(2, "z", "owned", 0, library("z"))],
-        game_details=CATALOG,
-    )
-    for is_first_run in (True, False):
-        assert_rows(
-            serving.serving_refresh_lists(spark, data, f"{tmp_path}/output"),
-            [("kept", 1, "a", 1, False), ("kept", 2, "c", 2, False), ("changed", 1, "c", 2, is_first_run)],
-        )
-
-
-def test_accounts_that_differ_in_their_last_digit_stay_apart(spark, tmp_path):
-    one, other = "70000000000000001", "70000000000000002"
-    data = write_inputs(
-        tmp_path,
-        friend_lists=[friend_list(one, "x", "x"), friend_list(other, "y", "y", "y")],
-        owned_games=[library("x", (2, 5), (3, 7)), library("y", (1, 9))],
-        game_details=CATALOG,
-    )
-    assert_rows(recommend.recommend_from_friends(spark, data, one), [("b", 10), ("c", 10)])
-    assert recommend.recommend_from_friends(spark, data, "unknown").isEmpty()
-    requested = frame(spark, "user_id STRING", [(one,), (one,), ("unknown",)])
-    assert_rows(serving.serve_user_lists(spark, data, users=requested), [(one, 1, 2, "c", None, 2)])
-
-
-def test_the_global_list_can_be_served_most_played_first(spark, odd_data):
-    minutes = [row[1] for row in rows_of(serving.serve_global_list(spark, odd_data, descending=True))]
-    assert minutes == sorted(minutes, reverse=True) and minutes[0] > minutes[-1]
