@@ -13,6 +13,19 @@ from playledger.workspace import materialize
 _OUTCOMES = ("no_answer", "http_errors", "bad_bodies", "good")
 
 
+def discovery_report(member_pages: DataFrame, links: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Each worker's pages and links, how many links led to an account, and how many accounts it was first to find."""
+    pairs = materialize(sightings.groupBy("shard", "user_id").count())
+    finders = pairs.groupBy("user_id").agg(F.min("shard").alias("shard"))
+    steps = [
+        member_pages.groupBy("shard").agg(F.count("*").alias("pages")),
+        links.groupBy("shard").agg(F.count("*").alias("links")),
+        pairs.groupBy("shard").agg(F.sum("count").alias("resolved"), F.count("*").alias("accounts")),
+        finders.groupBy("shard").agg(F.count("*").alias("found_first")),
+    ]
+    return reduce(lambda report, step: report.join(step, "shard", "left"), steps).fillna(0)
+
+
 def health_report(replies: DataFrame, late_after: int = HOUR) -> DataFrame:
     """Calls, accounts and outcomes per UTC day and endpoint.
 

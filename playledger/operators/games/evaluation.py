@@ -1,4 +1,4 @@
-"""How well the recommenders foresee games that were hidden from them or acquired later."""
+"""How well the recommenders foresee games that were hidden from them or acquired later, and which they favour."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -105,3 +105,11 @@ def hit_rates(acquired: DataFrame, lists: Mapping[str, DataFrame], cutoffs: Sequ
         return summary.select(F.lit(method).alias("method"), F.inline("rates"))
 
     return reduce(DataFrame.union, map(rates, lists))
+
+
+def exposure(lists: DataFrame, audiences: DataFrame) -> DataFrame:
+    """For each played game, on how many of the ``lists`` it stands, how often first, and how often per player."""
+    first_places = F.count_if(F.col("rank") == 1).alias("first_places")
+    shown = lists.groupBy("appid").agg(F.count("*").alias("lists"), first_places)
+    games = audiences.where(F.col("players") > 0).select("appid", "players").join(shown, "appid", "left").fillna(0)
+    return games.withColumn("lists_per_player", F.col("lists") / F.col("players"))

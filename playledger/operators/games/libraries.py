@@ -117,6 +117,26 @@ def game_totals(libraries: DataFrame) -> DataFrame:
     return totals.withColumnRenamed("appid", "game_id")
 
 
+def ownership_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The owners that each game ``gained``, ``lost`` and ``kept`` between stored and ``fresh`` libraries.
+
+    ``minutes_added`` sums the rises in their minutes. Only accounts with a list on both sides are compared.
+    """
+    earlier = pack(stored.where(F.col("games").isNotNull())).toDF("steamid", "earlier")
+    compared = earlier.join(fresh.select("steamid", listed_games().alias("later")).hint("merge"), "steamid")
+    plays = plays_of(compared.selectExpr("steamid", "stack(2, false, earlier, true, later) AS (is_later, games)"))
+    minutes = F.greatest("minutes", F.lit(0))
+    pairs = plays.groupBy("steamid", "appid").agg(
+        F.max(F.when(~F.col("is_later"), minutes)).alias("old"), F.max(F.when(F.col("is_later"), minutes)).alias("new")
+    )
+    return pairs.groupBy("appid").agg(
+        F.count_if(F.isnull("old")).alias("gained"),
+        F.count_if(F.isnull("new")).alias("lost"),
+        F.count_if(F.isnotnull("old") & F.isnotnull("new")).alias("kept"),
+        F.sum(F.greatest(F.col("new") - F.zeroifnull("old"), F.lit(0))).alias("minutes_added"),
+    )
+
+
 def playtime_quantiles(packed: DataFrame) -> DataFrame:
     """Each game's players and typical and heavy minutes, from mergeable sketches that are off by 0.1% in rank."""
     estimates = F.percentile_approx("minutes", list(_QUANTILES.values()), _QUANTILE_ACCURACY)

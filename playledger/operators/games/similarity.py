@@ -47,7 +47,7 @@ def item_based(packed: DataFrame, similar: DataFrame, k: int = LIST_LENGTH) -> D
 def description_vectors(entries: DataFrame) -> DataFrame:
     """The TF-IDF ``vector`` of each game's whole description, without its tags."""
     text = F.regexp_replace("detailed_description", "<[^>]*+>", " ")
-    words = entries.repartition(task_count(entries.sparkSession), "appid").select(
+    words = materialize(entries).repartition(task_count(entries.sparkSession), "appid").select(
         "appid", F.posexplode(F.regexp_extract_all(text, F.lit("[A-Za-z0-9]+"), 0)).alias("place", "word")
     )
     counts, seen = measure(

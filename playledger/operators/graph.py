@@ -167,16 +167,20 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
         .sortWithinPartitions(*hubs.join_columns)
         .persist()
     )
+    # Shares are counted in units of the base. That keeps the costly stage free of changing constants, so its generated
+    # code is compiled once and not in every iteration.
+    base = unit = 1 / max(count, 1)
+    received = nodes.select("id", F.lit(0.0).alias("received"))
+    share = ((1 + F.zeroifnull("extra")) / F.col("out_degree")).alias("share")
     try:
-        base, received = 1 / max(count, 1), nodes.select("id", F.lit(0.0).alias("received"))
         for _ in range(iterations):
-            senders = routes.join(hubs.replicate(received).hint("merge"), hubs.join_columns, "left")
-            share = (base + damping * F.zeroifnull("received")) / F.col("out_degree")
-            shares = senders.select(F.explode("targets").alias("id"), share.alias("share"))
+            extras = received.select("id", (F.col("received") * (damping * unit / base)).alias("extra"))
+            senders = routes.join(hubs.replicate(extras).hint("merge"), hubs.join_columns, "left")
+            shares = senders.select("targets", share).select(F.explode("targets").alias("id"), "share")
             received, seen = measure(shares.groupBy("id").agg(F.sum("share").alias("received")), sum=F.sum("received"))
-            base = (1 - damping * (seen["sum"] or 0.0)) / max(count, 1)
+            unit, base = base, (1 - damping * base * (seen["sum"] or 0.0)) / max(count, 1)
     finally:
         routes.unpersist()
 
-    score = base + damping * F.zeroifnull("received")
-    return nodes.join(received, "id", "left").select("node", score.alias("score"), "in_degree")
+    score = base + damping * unit * F.zeroifnull("received")
+    return nodes.join(received.hint("merge"), "id", "left").select("node", score.alias("score"), "in_degree")

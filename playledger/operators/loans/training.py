@@ -22,7 +22,7 @@ NUMBERS = tuple(
 CATEGORIES = ("purpose", "home_ownership", "grade")
 MODEL_FIELDS = NUMBERS + CATEGORIES
 
-BOOSTING = {"maxIter": 12, "maxDepth": 4, "stepSize": 0.25, "minInstancesPerNode": 20, "seed": 42}
+BOOSTING = {"maxIter": 10, "maxDepth": 3, "stepSize": 0.35, "minInstancesPerNode": 20, "seed": 42}
 
 # A category is encoded by its mean return, drawn towards the overall mean as if by this many more loans. Categories
 # beyond the most frequent ones are encoded like unseen ones, by the overall mean.

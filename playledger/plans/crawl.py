@@ -124,6 +124,13 @@ def crawl_merge_worker_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_index.number_worker_lists(_sightings(spark, data_dir), pages.DISCOVERY_ORDER)
 
 
+def crawl_discovery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per crawl worker the pages, links and accounts found, to show where links are lost or work is doubled."""
+    member_pages, profile_pages = read_inputs(spark, data_dir, "member_pages", "profile_pages")
+    links = materialize(pages.extract_active_members(member_pages))
+    return quality.discovery_report(member_pages, links, pages.resolve_links(links, profile_pages))
+
+
 def crawl_plan_requests(spark: SparkSession, data_dir: str, listing_pages: int = LISTING_PAGES) -> DataFrame:
     """List every address that a full crawl fetches: the member lists, and four API calls per indexed account."""
     return requests.plan_requests(read_input(spark, data_dir, "user_index"), listing_pages)

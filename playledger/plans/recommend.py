@@ -23,6 +23,11 @@ def _packed(spark: SparkSession, data_dir: str) -> DataFrame:
     return libraries.pack(read_input(spark, data_dir, "owned_games"))
 
 
+def _friends_and_libraries(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    friend_lists = read_input(spark, data_dir, "friend_lists")
+    return concurrently(spark, [lambda: distinct_friends(friend_lists), lambda: materialize(_packed(spark, data_dir))])
+
+
 def game_playtime_totals(
     spark: SparkSession, data_dir: str, sql: str = "SELECT * FROM game_totals", args: Mapping[str, Any] | None = None
 ) -> DataFrame:
@@ -31,6 +36,12 @@ def game_playtime_totals(
     return query_views(spark, sql, args, owned_games=owned, game_totals=libraries.game_totals(owned))
 
 
+def game_ownership_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the owners that each game won and lost since the stored crawl, and the minutes played in it since."""
+    owned, replies = read_inputs(spark, data_dir, "owned_games", "api_responses")
+    return libraries.ownership_changes(owned, fresh_libraries(replies))
+
+
 def approx_playtime_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of the minutes that each game's players have spent in it."""
     return libraries.playtime_quantiles(_packed(spark, data_dir))
@@ -67,38 +78,39 @@ def recommend_from_friends_all(spark: SparkSession, data_dir: str, k: int = LIST
 
 def recommend_unowned_from_friends(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """Give every user the games that their friends play most and that they do not own yet."""
-    friend_lists, owned = read_inputs(spark, data_dir, "friend_lists", "owned_games")
-    steps = [lambda: distinct_friends(friend_lists), lambda: materialize(libraries.pack(owned))]
-    return from_friends.unowned_from_friends(*concurrently(spark, steps), k)
+    return from_friends.unowned_from_friends(*_friends_and_libraries(spark, data_dir), k)
 
 
-def _ownership(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The packed libraries, and from them each account's owned games and the global order of the played games."""
-    packed = materialize(_packed(spark, data_dir))
-    totals = libraries.item_playtime(libraries.played(libraries.plays_of(packed)))
-    return packed, libraries.owned_sets(packed), popular.global_order(totals)
+def recommend_list_exposure(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
+    """Set how often friends' lists suggest each game against its players, to show what they favour or never show."""
+    edges, packed = _friends_and_libraries(spark, data_dir)
+    return evaluation.exposure(from_friends.unowned_from_friends(edges, packed, k), libraries.audiences(packed))
+
+
+def _by_playtime(packed: DataFrame) -> DataFrame:
+    """The global order of all played games."""
+    return popular.global_order(libraries.item_playtime(libraries.played(libraries.plays_of(packed))))
 
 
 def recommend_with_fallback(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """Give every indexed user a full list: games from their friends first, then popular ones that they lack."""
-    index, friend_lists = read_inputs(spark, data_dir, "user_index", "friend_lists")
-    packed, owned, order = _ownership(spark, data_dir)
-    picks = from_friends.unowned_from_friends(distinct_friends(friend_lists), packed, k)
-    picks = materialize(picks.select("steamid", "rank", "appid"))
-    accounts = index.select(F.col("user_id").alias("steamid")).distinct()
-    return popular.with_fallback(accounts, picks, owned, order, k).withColumnRenamed("steamid", "user_id")
+    edges, packed = _friends_and_libraries(spark, data_dir)
+    picks = materialize(from_friends.unowned_from_friends(edges, packed, k).select("steamid", "rank", "appid"))
+    accounts = read_input(spark, data_dir, "user_index").select(F.col("user_id").alias("steamid")).distinct()
+    filled = popular.with_fallback(accounts, picks, libraries.owned_sets(packed), _by_playtime(packed), k)
+    return filled.withColumnRenamed("steamid", "user_id")
 
 
 def recommend_evaluate_new_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often the popular and the friend-based lists held a game that the user acquired afterwards."""
     friend_lists, replies = read_inputs(spark, data_dir, "friend_lists", "api_responses")
-    packed, owned, order = _ownership(spark, data_dir)
-    acquired = materialize(evaluation.acquisitions(owned, fresh_libraries(replies)))
+    packed = materialize(_packed(spark, data_dir))
+    acquired = materialize(evaluation.acquisitions(libraries.owned_sets(packed), fresh_libraries(replies)))
     unlisted = acquired.select("steamid", F.lit(0).alias("taken"), F.col("owned").alias("barred"))
     edges = distinct_friends(materialize(salted_join(friend_lists, acquired.select("steamid"), "steamid", "semi")))
     lists = {
         "friends": from_friends.unowned_from_friends(edges, packed),
-        "popular": popular.fill_from_order(unlisted, order),
+        "popular": popular.fill_from_order(unlisted, _by_playtime(packed)),
     }
     return evaluation.hit_rates(acquired, lists)
 

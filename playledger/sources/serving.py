@@ -8,6 +8,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playledger.operators.ranking import LIST_LENGTH
 from playledger.sources.warehouse import Warehouse
 from playledger.workspace import measure
 
@@ -29,7 +30,7 @@ class ServingStore(Protocol):
 class Database:
     """A relational database that every executor reaches over JDBC, through at most ``connections`` at once.
 
-    Reads are split over the values of the integer column ``split_by``, which every published list has.
+    Reads are split evenly over the ``usual`` values of the integer column ``split_by``; other values are read too.
     """
 
     def __init__(
@@ -37,11 +38,13 @@ class Database:
         spark: SparkSession,
         url: str,
         properties: Mapping[str, str] | None = None,
-        connections: int = 8,
+        connections: int = 5,
         split_by: str = "rank",
+        usual: range = range(1, LIST_LENGTH + 1),
     ):
         self.spark, self._split_by, self._connections = spark, split_by, connections
         self._options = {"url": url, "batchsize": "10000", "fetchsize": "10000", **(properties or {})}
+        self._bounds = {"lowerBound": usual.start, "upperBound": usual.stop}
 
     def load(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table by ``rows`` and return a scan of it."""
@@ -54,11 +57,7 @@ class Database:
         whole = self._scan(name)
         if self._split_by not in whole.columns:
             return whole
-        low, high = whole.agg(F.min(self._split_by), F.max(self._split_by)).first()
-        if low == high:
-            return whole
-        splits = min(self._connections, high - low)
-        return self._scan(name, partitionColumn=self._split_by, lowerBound=low, upperBound=high, numPartitions=splits)
+        return self._scan(name, partitionColumn=self._split_by, numPartitions=self._connections, **self._bounds)
 
     def _scan(self, name: str, **options: str | int) -> DataFrame:
         return self.spark.read.format("jdbc").options(**self._options, dbtable=name, **options).load()

@@ -22,7 +22,7 @@ from playledger.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
-TARGET_FILE_BYTES = 256 * 2**20
+TARGET_FILE_BYTES = 128 * 2**20
 
 
 @dataclass(frozen=True)
@@ -84,6 +84,11 @@ class Table:
         self.spark, self.name, self._folder, self._layout = spark, name, folder, layout
         self.schema = spark.table(name).schema
 
+    @property
+    def location(self) -> str:
+        """The folder that holds the table's files now."""
+        return self._detail("Location")
+
     def read(self) -> DataFrame:
         """All rows."""
         return read_table(self.spark, self.name)
@@ -94,11 +99,11 @@ class Table:
 
     def append_once(self, rows: DataFrame, write_id: str) -> None:
         """Add ``rows`` in place of whatever an earlier call with the same ``write_id`` left, finished or not."""
-        self._write(rows, f"{self._detail('Location')}/{write_id}")
+        self._write(rows, f"{self.location}/{write_id}")
 
     def has_write(self, write_id: str) -> bool:
         """Whether ``append_once`` was begun with ``write_id``."""
-        return files.exists(self.spark, f"{self._detail('Location')}/{write_id}")
+        return files.exists(self.spark, f"{self.location}/{write_id}")
 
     def replace(self, rows: DataFrame) -> None:
         """Overwrite the content with ``rows``, which must not be read from this table."""
@@ -106,7 +111,7 @@ class Table:
 
     def rewrite(self, rows: DataFrame) -> None:
         """Switch atomically to ``rows``, which may be read from this table. A stop midway changes nothing."""
-        retired, folder = self._detail("Location"), files.next_folder(self.spark, self._folder)
+        retired, folder = self.location, files.next_folder(self.spark, self._folder)
         self._write(rows, folder)
         files.mark_complete(self.spark, folder)
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_literal(folder)}")
@@ -116,7 +121,7 @@ class Table:
         """Merge the files into ones of about ``target_bytes``, or into one per bucket. Stop writers cleanly first."""
         rows = self.read()
         before = len(rows.inputFiles())
-        wanted = max(1, math.ceil(files.total_bytes(self.spark, self._detail("Location")) / target_bytes))
+        wanted = max(1, math.ceil(files.total_bytes(self.spark, self.location) / target_bytes))
         if before > (self._buckets() or wanted):
             self.rewrite(rows.repartition(wanted))
         result = Compaction(before, len(self.read().inputFiles()))
