@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions import figures
+from playledger.functions.columns import let
 from playledger.operators.skew import join_dimension
 
 MAX_FEATURES = 100_000
@@ -87,6 +88,7 @@ def own_value_features(names: set[str]) -> dict[str, Column]:
         for name in sorted(names)
         if name.startswith(f"{field}_") and field != "term"
     }
-    features |= {field: figures.parse_percent(F.col(field)) for field in NUMBER_FIELDS}
+    # With ``let``, these are not compiled into one method with the cleaning rules, which the JVM would find too long.
+    features |= {field: let(F.col(field), figures.parse_percent) for field in NUMBER_FIELDS}
     features |= {f"{field}_freq": F.col(f"{field}_freq").cast("double") for field in FREQUENCY_FIELDS}
     return {name: value for name, value in features.items() if name in names}

@@ -1,11 +1,14 @@
 """Reports on the applications themselves: what their fields hold, what gets them rejected, how they drift."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.figures import grade_or_unknown, parse_percent
 from playledger.functions.times import utc_date
-from playledger.operators.loans.cleaning import RULE_SETS, apply_rules
+from playledger.operators.loans.cleaning import RULE_SETS, any_fault, apply_rules
 from playledger.operators.loans.features import sql_double
 from playledger.operators.ordering import with_earlier
 from playledger.schemas import APPLICATION_FIELDS
@@ -50,8 +53,9 @@ def reject_report(applications: DataFrame) -> DataFrame:
         faults = [f"if({name}_{field} IS NULL, ('{field}' AS field, {field} AS value), NULL)" for field in rules]
         verdicts.append(f"'{name}', array_compact(array({', '.join(faults)}))")
 
+    refused = applications.where(reduce(or_, [any_fault(rules, f"{name}_") for name, rules in RULE_SETS.items()]))
     by_value = (
-        applications.selectExpr(f"stack({len(verdicts)}, {', '.join(verdicts)}) AS (rules, found)")
+        refused.selectExpr(f"stack({len(verdicts)}, {', '.join(verdicts)}) AS (rules, found)")
         .select("rules", (F.size("found") == 1).alias("alone"), F.inline("found"))
         .groupBy("rules", "field", "value")
         .agg(F.count("*").alias("faults"), F.count_if("alone").alias("sole_faults"))

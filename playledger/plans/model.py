@@ -27,6 +27,11 @@ def saved_model(spark: SparkSession, data_dir: str, output_dir: str | None) -> F
     return FactorModel.load(spark, folder)
 
 
+def _model(spark: SparkSession, data_dir: str, output_dir: str | None) -> FactorModel:
+    """The saved model if the caller names its folder, else one that is trained for this job alone."""
+    return saved_model(spark, data_dir, output_dir) if output_dir else fit_factors(training_triples(spark, data_dir))
+
+
 def model_fit_factors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save the factor model, and list every user's and game's vector with the number of plays behind it."""
     triples, folder = training_triples(spark, data_dir), f"{output_folder(spark, output_dir)}/factor_model"
@@ -43,7 +48,7 @@ def model_recommend_all_users(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = LIST_LENGTH
 ) -> DataFrame:
     """Rank the best games for every trained user and write the ranks as JSON Lines."""
-    ranked = fit_factors(training_triples(spark, data_dir)).recommend(k=k)
+    ranked = _model(spark, data_dir, output_dir).recommend(k=k)
     ranked = materialize(ranked.withColumn("rank", F.col("rank").cast("bigint")))
     write_jsonl(ranked.select("user_idx", "game_id", "rank"), f"{output_folder(spark, output_dir)}/ranked_games")
     return ranked
@@ -78,17 +83,21 @@ def model_tune_settings(
     return evaluation.compare_settings(evaluation.Holdout.of(training_triples(spark, data_dir)), candidates)
 
 
-def similar_games_by_factors(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
+def similar_games_by_factors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = LIST_LENGTH
+) -> DataFrame:
     """Find each game's nearest games in the learned factor space."""
     triples = training_triples(spark, data_dir)
     entries = catalog_entries(read_input(spark, data_dir, "game_details"), "genres")
-    return factors.similar_by_factors(fit_factors(triples), triples, entries, k)
+    return factors.similar_by_factors(_model(spark, data_dir, output_dir), triples, entries, k)
 
 
-def recommend_hybrid(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
+def recommend_hybrid(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = LIST_LENGTH
+) -> DataFrame:
     """Blend each user's collaborative and content-based lists, so that those known to only one are served too."""
     index, owned, lines = read_inputs(spark, data_dir, "user_index", "owned_games", "game_details")
-    steps = [lambda: fit_factors(training_triples(spark, data_dir)), lambda: materialize(libraries.pack(owned))]
+    steps = [lambda: _model(spark, data_dir, output_dir), lambda: materialize(libraries.pack(owned))]
     model, packed = concurrently(spark, steps)
     barred = libraries.owned_sets(packed).withColumnRenamed("owned", "exclude")
     by_model = model.recommend(model.accounts(index).drop("user_idx").join(barred, "steamid", "left"), k)

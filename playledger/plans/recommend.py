@@ -23,9 +23,14 @@ def _packed(spark: SparkSession, data_dir: str) -> DataFrame:
     return libraries.pack(read_input(spark, data_dir, "owned_games"))
 
 
-def _friends_and_libraries(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    friend_lists = read_input(spark, data_dir, "friend_lists")
-    return concurrently(spark, [lambda: distinct_friends(friend_lists), lambda: materialize(_packed(spark, data_dir))])
+def friends_and_libraries(spark: SparkSession, data_dir: str, repeats_count: bool) -> list[DataFrame]:
+    """The edges and packed libraries behind friend-based lists, stored; with repeats counted again, or only once."""
+    friend_lists, owned = read_inputs(spark, data_dir, "friend_lists", "owned_games")
+    if repeats_count:
+        steps = [lambda: materialize(friend_edges(friend_lists)), lambda: materialize(libraries.pool(owned))]
+    else:
+        steps = [lambda: distinct_friends(friend_lists), lambda: materialize(libraries.pack(owned))]
+    return concurrently(spark, steps)
 
 
 def game_playtime_totals(
@@ -70,20 +75,19 @@ def recommend_from_friends(
 
 def recommend_from_friends_all(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """Give every user the games that their friends play most."""
-    friend_lists, owned, lines = read_inputs(spark, data_dir, "friend_lists", "owned_games", "game_details")
-    ranked = from_friends.friend_favourites(friend_edges(friend_lists), materialize(libraries.pool(owned)), k)
-    described = describe(ranked, catalog_entries(lines, "name"))
+    ranked = from_friends.friend_favourites(*friends_and_libraries(spark, data_dir, repeats_count=True), k)
+    described = describe(ranked, catalog_entries(read_input(spark, data_dir, "game_details"), "name"))
     return described.select("steamid", "rank", "steam_appid", F.col("name").alias("game_name"), "play_time")
 
 
 def recommend_unowned_from_friends(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """Give every user the games that their friends play most and that they do not own yet."""
-    return from_friends.unowned_from_friends(*_friends_and_libraries(spark, data_dir), k)
+    return from_friends.unowned_from_friends(*friends_and_libraries(spark, data_dir, repeats_count=False), k)
 
 
 def recommend_list_exposure(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """Set how often friends' lists suggest each game against its players, to show what they favour or never show."""
-    edges, packed = _friends_and_libraries(spark, data_dir)
+    edges, packed = friends_and_libraries(spark, data_dir, repeats_count=False)
     return evaluation.exposure(from_friends.unowned_from_friends(edges, packed, k), libraries.audiences(packed))
 
 
@@ -94,7 +98,7 @@ def _by_playtime(packed: DataFrame) -> DataFrame:
 
 def recommend_with_fallback(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """Give every indexed user a full list: games from their friends first, then popular ones that they lack."""
-    edges, packed = _friends_and_libraries(spark, data_dir)
+    edges, packed = friends_and_libraries(spark, data_dir, repeats_count=False)
     picks = materialize(from_friends.unowned_from_friends(edges, packed, k).select("steamid", "rank", "appid"))
     accounts = read_input(spark, data_dir, "user_index").select(F.col("user_id").alias("steamid")).distinct()
     filled = popular.with_fallback(accounts, picks, libraries.owned_sets(packed), _by_playtime(packed), k)

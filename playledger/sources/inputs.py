@@ -8,15 +8,13 @@ from playledger.schemas import INPUTS, struct_of
 from playledger.sources import files
 from playledger.workspace import size_setting
 
-# Tables whose rows take far longer to parse than to shuffle.
-_RAW_TEXT = {"member_pages", "profile_pages", "api_responses", "loan_applications", "loan_messages"}
 _MIN_BYTES_TO_SPREAD = 2**20
 
 
 def _on_all_cores(scan: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Deal out raw text that lies in one file which too few tasks can share. Nothing else is shuffled."""
+    """Deal out a table that lies in one file which too few tasks can share. No other table is shuffled."""
     spark, path = scan.sparkSession, f"{data_dir}/{name}.parquet"
-    if name not in _RAW_TEXT or not files.is_file(spark, path):
+    if not files.is_file(spark, path):
         return scan
     cores, size = spark.sparkContext.defaultParallelism, files.total_bytes(spark, path)
     readers = min(files.row_groups(spark, path), size / size_setting(spark, "spark.sql.files.openCostInBytes"))

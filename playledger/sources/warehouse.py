@@ -169,7 +169,9 @@ class Warehouse:
         return self.spark.catalog.tableExists(self._qualified(name))
 
     def read(self, name: str) -> DataFrame:
-        """All rows of an existing table."""
+        """All rows of an existing table. A Parquet table is found even if the catalog has forgotten it."""
+        if not self.has_table(name) and (folder := files.last_complete_folder(self.spark, f"{self.folder}/{name}")):
+            return self.spark.read.parquet(folder, recursiveFileLookup=True)
         return read_table(self.spark, self._qualified(name))
 
     def table(self, name: str, schema: StructType | str, layout: Layout = PARQUET, reset: bool = False) -> Table:

@@ -4,6 +4,7 @@ from random import Random
 
 from playledger.plans import recommend, serving
 from playledger.plans.sql import equivalent_sql
+from playledger.sources.warehouse import Warehouse
 from tests.odd_rows import friend_list, library, reply
 from tests.support import assert_matches_sql, assert_rows, frame, plan_of, rows_of, settings, write_inputs
 
@@ -60,6 +61,10 @@ def test_long_libraries_with_many_followers_are_shared_without_changing_any_list
             assert_matches_sql(lists, data, equivalent_sql(job.__name__))
 
 
-def test_the_global_list_can_be_served_most_played_first(spark, odd_data):
-    minutes = [row[1] for row in rows_of(serving.serve_global_list(spark, odd_data, descending=True))]
+def test_a_list_published_earlier_can_be_served_most_played_first(spark, odd_data, tmp_path):
+    serving.recommend_popular(spark, odd_data, str(tmp_path))
+    # A later session without a metastore does not know the table.
+    spark.sql(f"DROP TABLE {Warehouse(spark, str(tmp_path)).database}.{serving.GLOBAL_TABLE}")
+    served = serving.serve_global_list(spark, "no such folder", str(tmp_path), descending=True, rebuild=False)
+    minutes = [row[1] for row in rows_of(served)]
     assert minutes == sorted(minutes, reverse=True) and minutes[0] > minutes[-1]

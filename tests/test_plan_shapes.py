@@ -49,7 +49,7 @@ def test_large_data_is_neither_broadcast_nor_gathered_in_one_task(spark, odd_dat
     assert not re.search("Broadcast|Cartesian|SinglePartition", plan_of(job(spark, odd_data)))
 
 
-def test_raw_text_is_dealt_out_only_if_its_file_would_leave_cores_idle(spark, odd_data):
+def test_a_table_is_dealt_out_only_if_its_file_would_leave_cores_idle(spark, odd_data):
     assert "Exchange" not in plan_of(read_input(spark, odd_data, "loan_messages"))
     one_row_group = read_input(spark, data_folder("sf0.1"), "loan_messages")
     assert one_row_group.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism

@@ -134,6 +134,7 @@ def test_a_running_stream_takes_up_new_messages_and_starts_over_only_on_request(
         write_inputs(tmp_path, loan_messages=[message(1)])
         job.queries[0].processAllAvailable()
         assert job.read().count() == 2 and sorted(job.read().inputFiles()) == sorted(files)
+        assert "rocksdbSstFileSize" in job.queries[0].lastProgress["stateOperators"][0]["customMetrics"]
     finally:
         job.stop()
     again = stream_score_with_model(topic.subscribe(spark), *inputs, Destination(warehouse, reset=True), None).finish()
