@@ -8,8 +8,8 @@ from playledger.operators.games.catalog import genre_names
 from playledger.operators.games.libraries import only_played, owned_sets, played, plays_of
 from playledger.operators.nearest import TermCosine, best_matches
 from playledger.operators.ranking import LIST_LENGTH, comparable, top_per_group
-from playledger.operators.skew import join_dimension, join_weighed, weigh
-from playledger.operators.tallies import all_totals, offers, top_totals
+from playledger.operators.skew import join_dimension, join_weighed, may_broadcast, salted_join, weigh
+from playledger.operators.tallies import all_totals, mentions, offers, top_totals
 from playledger.workspace import materialize, measure, task_count
 
 MIN_SHARED_PLAYERS = 2
@@ -37,10 +37,15 @@ def similar_by_players(packed: DataFrame, k: int = LIST_LENGTH, min_shared: int
 
 def item_based(packed: DataFrame, similar: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Each user's top unowned games, by the summed similarity of the played games that have them as partners."""
-    partners = similar.groupBy("appid").agg(F.collect_list(F.struct("other_appid", "similarity")).alias("partners"))
-    ballots = offers(join_dimension(played(plays_of(packed)), partners, "appid"), "steamid", F.col("partners"))
-    owned = F.col("games").cast("ARRAY<STRUCT<other_appid: BIGINT, similarity: DOUBLE>>")
-    ranked = top_totals(ballots.union(offers(packed, "steamid", owned, veto=True)), k)
+    vote = F.struct("other_appid", "similarity")
+    partners, size = weigh(similar.groupBy("appid").agg(F.collect_list(vote).alias("partners")))
+    list_type, shared = partners.schema["partners"].dataType.simpleString(), None
+    if size and may_broadcast(partners, size):
+        ballots, shared = mentions(packed, "steamid", only_played(F.col("games")).cast(list_type)), partners.toArrow()
+    else:
+        ballots = offers(salted_join(played(plays_of(packed)), partners, "appid"), "steamid", F.col("partners"))
+    owned = offers(packed, "steamid", F.col("games").cast(list_type), veto=True)
+    ranked = top_totals(ballots.union(owned), k, shared)
     return ranked.toDF("steamid", "rank", "appid", "score", "votes")
 
 
