@@ -5,12 +5,13 @@ import logging
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.figures import is_finite, parse_percent, without_unit
 from playledger.operators.loans.features import sql_double
 from playledger.operators.ranking import top_per_group
+from playledger.sources import files
 from playledger.workspace import measure
 
 log = logging.getLogger(__name__)
@@ -70,6 +71,18 @@ def train_return_model(applications: DataFrame) -> PipelineModel:
     return Pipeline(stages=stages).fit(rows)
 
 
+def save_return_model(spark: SparkSession, model: PipelineModel, folder: str) -> None:
+    """Add the model to ``folder`` as its newest version."""
+    version = files.next_folder(spark, folder)
+    model.save(version)
+    files.mark_complete(spark, version)
+
+
+def load_return_model(spark: SparkSession, folder: str) -> PipelineModel:
+    """The newest model that was saved in ``folder``."""
+    return PipelineModel.load(files.newest_version(spark, folder))
+
+
 def predict_returns(applications: DataFrame, model: PipelineModel) -> DataFrame:
     """Add ``predicted_roi``. No value, however unreadable or new, costs a row."""
     return model.transform(applications.withColumns(_readings())).select(*applications.columns, "predicted_roi")

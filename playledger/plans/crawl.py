@@ -78,7 +78,7 @@ def run_crawl(source: CrawlSource, output_dir: str) -> dict[str, DataFrame]:
         "recent_games": accepted(replies.unwrap_recent(answers)).select("steamid", "total_count", "games"),
         "rejects": rejected(unusable, "steamid", "endpoint", "http_status", "body"),
     }
-    writes = [partial(write_jsonl, rows, f"{output_dir}/{name}") for name, rows in outputs.items()]
+    writes = [partial(write_jsonl, rows, f"{output_dir}/{name}", replace=True) for name, rows in outputs.items()]
     return dict(zip(outputs, concurrently(index.sparkSession, writes)))
 
 
@@ -115,7 +115,7 @@ def _sightings(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawl_discover_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Resolve the active members to accounts, number these in order of discovery and write the user index."""
     index = user_index.index_users(_sightings(spark, data_dir), pages.DISCOVERY_ORDER)
-    write_jsonl(index.drop("sightings"), f"{output_folder(spark, output_dir)}/user_index")
+    write_jsonl(index.drop("sightings"), f"{output_folder(spark, output_dir)}/user_index", replace=True)
     return index
 
 
@@ -155,17 +155,18 @@ def crawl_fetch_documents(
 def crawl_user_summaries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one profile per summary reply, with a stub for each failed request."""
     records = replies.summary_records(read_input(spark, data_dir, "api_responses"), "fetch_id")
-    return write_jsonl(records, f"{output_folder(spark, output_dir)}/user_summaries")
+    return write_jsonl(records, f"{output_folder(spark, output_dir)}/user_summaries", replace=True)
 
 
 def _write_lists(unwrapped: DataFrame, output_dir: str | None, name: str, *fields: str) -> DataFrame:
     """Write the usable replies' ``fields``, of which the last is a list, and the rejects. Returns the list elements."""
     spark, checked = unwrapped.sparkSession, materialize(unwrapped)
     path = f"{output_folder(spark, output_dir)}/{name}"
-    writes = [
-        partial(write_jsonl, accepted(checked).select("fetch_id", "steamid", *fields), path),
-        partial(write_jsonl, rejected(checked, "fetch_id", "steamid", "http_status", "body"), f"{path}_rejects"),
-    ]
+    outputs = {
+        path: accepted(checked).select("fetch_id", "steamid", *fields),
+        f"{path}_rejects": rejected(checked, "fetch_id", "steamid", "http_status", "body"),
+    }
+    writes = [partial(write_jsonl, rows, target, replace=True) for target, rows in outputs.items()]
     elements = replies.flatten_records(concurrently(spark, writes)[0], fields[-1])
     return elements.select("fetch_id", "pos", "steamid", *fields[:-1], "element.*")
 

@@ -173,9 +173,9 @@ def loan_member_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_and_save(applications: DataFrame, folder: str, cutoff: str = TRAINING_CUTOFF) -> PipelineModel:
-    """Train the return model on the loans applied for before ``cutoff`` and save it, replacing an earlier one."""
+    """Train the return model on the loans applied for before ``cutoff`` and save it in ``folder``."""
     model = training.train_return_model(applications.where(F.col("applied_at") < utc_midnight(cutoff)))
-    model.write().overwrite().save(folder)
+    training.save_return_model(applications.sparkSession, model, folder)
     return model
 
 

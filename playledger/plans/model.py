@@ -9,6 +9,7 @@ from playledger.operators.games import evaluation, factors, libraries, segments,
 from playledger.operators.games.catalog import catalog_entries
 from playledger.operators.games.factors import FactorModel, FactorSettings, fit_factors
 from playledger.operators.ranking import LIST_LENGTH
+from playledger.sources import files
 from playledger.sources.inputs import read_input, read_inputs
 from playledger.sources.jsonl import write_jsonl
 from playledger.workspace import concurrently, materialize, output_folder
@@ -22,7 +23,7 @@ def training_triples(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_model(spark: SparkSession, data_dir: str, output_dir: str | None) -> FactorModel:
     """The model that :func:`model_fit_factors` left in ``output_dir``. It is trained first if there is none."""
     folder = f"{output_folder(spark, output_dir)}/factor_model"
-    if not FactorModel.is_saved(spark, folder):
+    if not files.last_complete_folder(spark, folder):
         fit_factors(training_triples(spark, data_dir)).save(folder)
     return FactorModel.load(spark, folder)
 
@@ -50,7 +51,8 @@ def model_recommend_all_users(
     """Rank the best games for every trained user and write the ranks as JSON Lines."""
     ranked = _model(spark, data_dir, output_dir).recommend(k=k)
     ranked = materialize(ranked.withColumn("rank", F.col("rank").cast("bigint")))
-    write_jsonl(ranked.select("user_idx", "game_id", "rank"), f"{output_folder(spark, output_dir)}/ranked_games")
+    path = f"{output_folder(spark, output_dir)}/ranked_games"
+    write_jsonl(ranked.select("user_idx", "game_id", "rank"), path, replace=True)
     return ranked
 
 

@@ -53,7 +53,7 @@ def stream_loan_score_trained(
     """Score streamed applications with the saved return model, which is trained first if there is none."""
     warehouse = Warehouse(spark, output_dir)
     model_folder = f"{warehouse.folder}/return_model"
-    if not files.exists(spark, model_folder):
+    if not files.last_complete_folder(spark, model_folder):
         train_and_save(read_input(spark, data_dir, "loan_applications"), model_folder)
     messages, destination = stream_input(spark, data_dir, "loan_messages"), Destination(warehouse, "returns", reset)
     return loans.stream_predict_returns(messages, model_folder, destination, interval).finish()

@@ -73,6 +73,13 @@ def last_complete_folder(spark: SparkSession, parent: str) -> str | None:
     return next((path for _, path in reversed(numbered_folders(spark, parent)) if is_complete(spark, path)), None)
 
 
+def newest_version(spark: SparkSession, parent: str) -> str:
+    """As :func:`last_complete_folder`, where there has to be one."""
+    if (folder := last_complete_folder(spark, parent)) is None:
+        raise FileNotFoundError(f"nothing has been saved in {parent}")
+    return folder
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a small text file."""
     system, location = _locate(spark, path)

@@ -34,7 +34,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep="\n").select(place.alias("line_no"), F.col("value").alias("line"))
 
 
-def write_jsonl(df: DataFrame, path: str, replace: bool = True) -> DataFrame:
+def write_jsonl(df: DataFrame, path: str, replace: bool = False) -> DataFrame:
     """Write one object per row and return a scan of what was written. Without ``replace``, an existing path fails."""
     df.write.json(path, mode="overwrite" if replace else "errorifexists")
     return read_jsonl(df.sparkSession, path, df.schema)

@@ -4,7 +4,6 @@ The topic may deliver a message again at any later time, so message ids are reme
 are cut down to a few numbers before the shuffle that this takes.
 """
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +11,7 @@ from playledger.functions.times import HOUR, seconds_after, utc_floor
 from playledger.operators.loans.cleaning import INTEGER_RULES, TEXT_RULES, clean
 from playledger.operators.loans.feed import SCORER_FIELDS, identify_applications, parse_applications
 from playledger.operators.loans.scoring import PREDICTION, prediction_record, score_with_model, score_with_service
-from playledger.operators.loans.training import MODEL_FIELDS, predict_returns
+from playledger.operators.loans.training import MODEL_FIELDS, load_return_model, predict_returns
 from playledger.operators.loans.trees import TreeModel
 from playledger.operators.rejects import accepted
 from playledger.sources.remote import Service
@@ -73,7 +72,8 @@ def stream_predict_returns(
     messages: DataFrame, model_folder: str, destination: Destination, interval: str | None = DEFAULT_INTERVAL
 ) -> StreamingJob:
     """Predict the return of every well-formed message with the trained model saved in ``model_folder``."""
-    predicted = predict_returns(parse_applications(messages, MODEL_FIELDS), PipelineModel.load(model_folder))
+    model = load_return_model(messages.sparkSession, model_folder)
+    predicted = predict_returns(parse_applications(messages, MODEL_FIELDS), model)
     schema = "message_id BIGINT, grade STRING, predicted_roi DOUBLE"
     return append_checked(_once(predicted, "grade", "predicted_roi"), destination, schema, interval=interval)
 

@@ -183,8 +183,12 @@ def test_either_solver_finds_planted_tastes_and_solves_the_same_equations(spark,
     assert np.allclose([row[2] for row in rows_of(refitted)], [row[1] for row in rows_of(model.users)], atol=1e-4)
 
 
-def test_a_model_without_plays_can_be_saved_and_recommends_nothing(spark, tmp_path):
-    fit_factors(frame(spark, TRIPLES, []), FactorSettings(rank=4)).save(str(tmp_path))
+def test_the_newest_finished_version_is_loaded_even_if_it_has_no_plays(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        FactorModel.load(spark, str(tmp_path))
+    for rank in (3, 4):
+        fit_factors(frame(spark, TRIPLES, []), FactorSettings(rank=rank)).save(str(tmp_path))
+    (tmp_path / "00000003" / "users").mkdir(parents=True)
     model = FactorModel.load(spark, str(tmp_path))
     assert model.settings.rank == 4 and model.recommend().isEmpty()
 

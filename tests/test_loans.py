@@ -5,7 +5,6 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 
 from playledger.operators.loans.cleaning import INTEGER_RULES, TEXT_RULES, clean, optional_decimal
 from playledger.operators.loans.scoring import (
@@ -14,7 +13,7 @@ from playledger.operators.loans.scoring import (
     score_with_own_values,
     score_with_service,
 )
-from playledger.operators.loans.training import predict_returns, train_return_model
+from playledger.operators.loans.training import load_return_model, predict_returns, train_return_model
 from playledger.operators.loans.trees import Node, TreeModel
 from playledger.plans import loans
 from playledger.plans.sql import equivalent_sql
@@ -123,7 +122,7 @@ def test_the_trained_model_beats_the_mean_on_later_loans_and_is_saved(spark, sam
     assert "root mean squared error" in caplog.text
 
     later = read_input(spark, sample_data, "loan_applications").where("applied_at >= '2023-10-01T00:00:00Z'")
-    reloaded = predict_returns(later, PipelineModel.load(f"{tmp_path}/return_model"))
+    reloaded = predict_returns(later, load_return_model(spark, f"{tmp_path}/return_model"))
     assert_rows(reloaded.select(*predicted.columns), rows_of(predicted))
 
 

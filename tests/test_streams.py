@@ -6,11 +6,10 @@ from collections import defaultdict
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.ml import PipelineModel
 from pyspark.sql.streaming import DataStreamWriter
 
 from playledger.operators.games.factors import FactorModel
-from playledger.operators.loans.training import predict_returns
+from playledger.operators.loans.training import load_return_model, predict_returns
 from playledger.plans import streams
 from playledger.plans.sql import equivalent_sql
 from playledger.sources.inputs import read_inputs
@@ -118,7 +117,7 @@ def test_resends_are_dropped_across_restarts(feed):
 def test_the_trained_model_scores_a_stream_as_it_scores_a_batch(spark, feed):
     streamed = feed.run_with_a_stop(streams.stream_loan_score_trained)
     batch = frame(spark, "loan_applications", [fields | {"application_id": key} for key, fields in payloads().items()])
-    expected = predict_returns(batch, PipelineModel.load(f"{feed.output}/return_model"))
+    expected = predict_returns(batch, load_return_model(spark, f"{feed.output}/return_model"))
     assert_rows(streamed, rows_of(expected.select("application_id", "grade", "predicted_roi")))
 
 
