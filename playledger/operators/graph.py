@@ -1,8 +1,6 @@
 """Iterative graph algorithms over a table of ``(src, dst)`` links. Every step is stored in the shared folder."""
 
-import itertools
 import math
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
@@ -16,10 +14,9 @@ from playledger.workspace import materialize, measure, task_count
 
 LINKS_PER_TASK = 1_000_000
 
-# The first hops reach nearly everyone. If they leave only this many links, mostly long chains, one task follows those
-# faster than a cluster-wide job for each further hop would.
-TAIL_LINKS = 50_000
-_HOPS_BEFORE_TAIL = 3
+
+def _tasks_for(links: DataFrame, count: int, links_per_task: int = LINKS_PER_TASK) -> int:
+    return max(links.sparkSession.sparkContext.defaultParallelism, math.ceil(count / links_per_task))
 
 
 def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,7 +41,7 @@ def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"node": nodes.dictionary.take(by_lot), "root": nodes.dictionary.take(by_lot[root])})
 
 
-def _contract(links: DataFrame, tasks: int, draw: int) -> DataFrame:
+def _merge_locally(links: DataFrame, tasks: int, draw: int) -> DataFrame:
     """Each node with its local roots: at most one per task. Range partitions cut a hub's links like any others."""
     ends = [F.struct(F.xxhash64(end, F.lit(draw)).alias("lot"), F.col(end).alias("node")) for end in ("src", "dst")]
     node_type = links.schema["src"].dataType.simpleString()
@@ -66,10 +63,10 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     by a constant factor, so even a long chain takes only logarithmically many passes.
     """
     links, seen = measure(links.select("src", "dst"))
-    tasks = max(links.sparkSession.sparkContext.defaultParallelism, math.ceil(seen["rows"] / links_per_task))
+    tasks = _tasks_for(links, seen["rows"], links_per_task)
     passes = []
     while tasks:
-        merged, seen = measure(_contract(links, tasks, len(passes)), open_links=F.sum(F.size("roots") - 1))
+        merged, seen = measure(_merge_locally(links, tasks, len(passes)), open_links=F.sum(F.size("roots") - 1))
         passes.append(merged.select("node", "root"))
         links = merged.select(F.explode("roots").alias("src"), F.col("root").alias("dst")).where("src != dst")
         tasks = math.ceil((seen["open_links"] or 0) / links_per_task)
@@ -88,31 +85,7 @@ def _choose_labels(offers: DataFrame, by_majority: bool) -> DataFrame:
     return votes.groupBy("node").agg(F.min(preference).alias("best")).select("node", "best.label", "best.support")
 
 
-def _finish_tail(links: DataFrame, frontier: DataFrame, first_hop: int, by_majority: bool) -> DataFrame:
-    """Follow the last few links, whose number the caller has checked, to their end in one task."""
-
-    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        targets, labels, reached = defaultdict(set), {}, set()
-        for batch in batches:
-            types = [batch["dst"].type, batch["label"].type, pa.int64(), pa.int32()]
-            for link in batch.to_pylist():
-                targets[link["src"]].add(link["dst"])
-                if link["label"] is not None:
-                    labels[link["src"]] = link["label"]
-        for hop in itertools.count(first_hop):
-            votes = Counter((dst, label) for src, label in labels.items() for dst in targets[src] if dst not in reached)
-            if not votes:
-                return
-            labels = dict(sorted(votes, key=lambda vote: (-votes[vote] if by_majority else 0, vote[1]), reverse=True))
-            reached.update(labels)
-            columns = zip(*[(node, label, votes[node, label], hop) for node, label in labels.items()])
-            yield pa.record_batch(list(map(pa.array, columns, types)), names=["node", "label", "support", "hops"])
-
-    labelled = links.join(frontier.select(F.col("node").alias("src"), "label"), "src", "left")
-    return labelled.repartition(1).mapInArrow(follow, frontier.schema)
-
-
-def spread_labels(links: DataFrame, seeds: DataFrame, by_majority: bool, tail_links: int = TAIL_LINKS) -> DataFrame:
+def spread_labels(links: DataFrame, seeds: DataFrame, by_majority: bool) -> DataFrame:
     """Pass the labels of ``seeds`` (``node``, ``label``) along the links, breadth first, as far as they go.
 
     A node takes the smallest label offered by the nodes one hop nearer; with ``by_majority``, the smallest of those
@@ -124,9 +97,7 @@ def spread_labels(links: DataFrame, seeds: DataFrame, by_majority: bool, tail_li
     levels = [frontier]
     while size:
         links, seen = measure(join_weighed(links, frontier.select(F.col("node").alias("dst")), size, "dst", "anti"))
-        if len(levels) > _HOPS_BEFORE_TAIL and seen["rows"] <= tail_links:
-            levels.append(_finish_tail(links, frontier, len(levels), by_majority))
-            break
+        links = links.coalesce(_tasks_for(links, seen["rows"]))
         offers = join_weighed(links, frontier.select(F.col("node").alias("src"), "label"), size, "src")
         frontier, size = weigh(_choose_labels(offers, by_majority).withColumn("hops", F.lit(len(levels))))
         levels.append(frontier)

@@ -80,14 +80,13 @@ def test_taste_spread(spark, data, both_sizes):
     assert_rows(social.friend_taste_spread(spark, data), expected)
 
 
-@pytest.mark.parametrize("tail_links", [0, 1000])
-def test_the_last_hops_give_the_same_labels_in_one_task_as_in_many(spark, tail_links):
+def test_majorities_count_each_neighbour_once_over_many_hops(spark):
     random = Random(3)
     links = [(low + random.randrange(5), low + random.randrange(10)) for low in range(0, 35, 5) for _ in range(30)]
     seeds = {0: 2, 1: 1, 2: 2, 3: 3, 4: 3}
     tables = frame(spark, "src INT, dst INT", links), frame(spark, "node INT, label INT", seeds.items())
     expected = [(node, *found) for node, found in spread(set(links), seeds, True).items()]
-    assert_rows(graph.spread_labels(*tables, True, tail_links), expected)
+    assert_rows(graph.spread_labels(*tables, True), expected)
 
 
 def page_rank(iterations):
