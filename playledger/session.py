@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit these jobs. Results do not depend on any of them."""
+"""A Spark session with the settings that suit these jobs. Sizes and limits are left to whoever submits them."""
 
 from collections.abc import Mapping
 
@@ -8,7 +8,6 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.autoBroadcastJoinThreshold": "32m",
     # Iterative and streaming jobs checkpoint often; Spark removes the files once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Standard JSON allows a key to repeat within an object.
