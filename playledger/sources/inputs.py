@@ -11,7 +11,7 @@ from playledger.workspace import size_setting
 _MIN_BYTES_TO_SPREAD = 2**20
 
 
-def _on_all_cores(scan: DataFrame, data_dir: str, name: str) -> DataFrame:
+def on_all_cores(scan: DataFrame, data_dir: str, name: str) -> DataFrame:
     """Deal out a table that lies in one file which too few tasks can share. No other table is shuffled."""
     spark, path = scan.sparkSession, f"{data_dir}/{name}.parquet"
     if not files.is_file(spark, path):
@@ -26,7 +26,7 @@ def _on_all_cores(scan: DataFrame, data_dir: str, name: str) -> DataFrame:
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, with its declared schema."""
     scan = spark.read.schema(struct_of(INPUTS[name])).parquet(f"{data_dir}/{name}.parquet")
-    return _on_all_cores(scan, data_dir, name)
+    return on_all_cores(scan, data_dir, name)
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -47,4 +47,4 @@ def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream, which also takes up files that are added to it later."""
     # The file source accepts a single file only through a pattern.
     pattern = re.sub(r"([\\*?\[\]{}])", r"\\\1", data_dir) + f"/{{{name}.parquet}}"
-    return _on_all_cores(stream_files(spark, pattern, INPUTS[name]), data_dir, name)
+    return on_all_cores(stream_files(spark, pattern, INPUTS[name]), data_dir, name)
