@@ -15,9 +15,9 @@ from playledger.operators.loans.scoring import PREDICTION
 from playledger.plans.crawl import CrawlSource, run_crawl
 from playledger.plans.predictions import LAYOUTS
 from playledger.plans.registry import Job, all_jobs
-from playledger.plans.serving import RecommenderFiles, run_recommender
+from playledger.plans.serving import GLOBAL_TABLE, PERSONAL_TABLE, RecommenderFiles, run_recommender
 from playledger.plans.warehouse import load_catalog_file, load_json_table
-from playledger.schemas import INPUTS
+from playledger.schemas import INPUTS, PROFILE
 from playledger.session import build_session
 from playledger.sources.inputs import read_inputs
 from playledger.sources.remote import http_service, http_transport
@@ -25,10 +25,15 @@ from playledger.sources.serving import serving_store
 from playledger.sources.topics import FolderTopic, KafkaTopic
 from playledger.sources.warehouse import TARGET_FILE_BYTES, Warehouse
 from playledger.streaming.batches import DEFAULT_INTERVAL, Destination
-from playledger.streaming.loans import stream_score_with_model, stream_score_with_service
+from playledger.streaming.loans import MEMBER_BUCKETS, stream_score_with_model, stream_score_with_service
 
 API_KEY_VARIABLE = "PLAYLEDGER_API_KEY"
 
+_CRAWL_FILES = {
+    "user_summaries": PROFILE,
+    **{name: INPUTS[name] for name in ("user_index", "owned_games", "friend_lists", "recent_games")},
+}
+
 
 def _job_options(job: Job, assignments: Sequence[str]) -> dict[str, Any]:
     """``NAME=VALUE`` texts as keyword arguments. A value is a Python literal unless the parameter takes text."""
@@ -71,13 +76,13 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     if args.table == "games":
         load_catalog_file(warehouse, args.path)
     else:
-        load_json_table(warehouse, args.path, args.table, INPUTS[args.table])
+        load_json_table(warehouse, args.path, args.table, _CRAWL_FILES[args.table])
 
 
 def _recommend(spark: SparkSession, args: Namespace) -> None:
     """Publish the global and the personal lists from a crawl's files and the game catalog."""
     inputs, store = RecommenderFiles.in_folder(args.input_dir), serving_store(spark, args.serving_dir)
-    run_recommender(spark, inputs, args.sample_user, args.result_dir, store)
+    run_recommender(spark, inputs, args.sample_user, args.result_dir, store, args.global_table, args.personal_table)
 
 
 def _score(spark: SparkSession, args: Namespace) -> None:
@@ -89,7 +94,7 @@ def _score(spark: SparkSession, args: Namespace) -> None:
         job = stream_score_with_service(messages, http_service(args.service), destination, interval)
     else:
         template, nodes = read_inputs(spark, args.model_dir, "feature_template", "model_nodes")
-        job = stream_score_with_model(messages, template, nodes, destination, interval)
+        job = stream_score_with_model(messages, template, nodes, destination, interval, args.buckets)
     job.finish()
 
 
@@ -128,13 +133,15 @@ def _parser() -> ArgumentParser:
     crawl.add_argument("--parallel", type=int, default=10, help="the most requests in flight")
 
     load = command(_load, in_warehouse=True)
-    load.add_argument("table", choices=["games", "user_index", "owned_games", "friend_lists", "recent_games"])
+    load.add_argument("table", choices=["games", *_CRAWL_FILES])
     load.add_argument("path")
 
     recommend = command(_recommend)
     recommend.add_argument("input_dir", help="a crawl's output, with the catalog added as game_details")
     recommend.add_argument("result_dir", help="a new folder for the personal lists")
     recommend.add_argument("--serving-dir", help="where to publish if the session names no database")
+    recommend.add_argument("--global-table", default=GLOBAL_TABLE)
+    recommend.add_argument("--personal-table", default=PERSONAL_TABLE)
     recommend.add_argument("--sample-user", help="an account whose list from friends is logged")
 
     score = command(_score, in_warehouse=True)
@@ -145,6 +152,7 @@ def _parser() -> ArgumentParser:
     score.add_argument("--kafka", metavar="SERVERS")
     score.add_argument("--table", default=Destination.table)
     score.add_argument("--interval", default=DEFAULT_INTERVAL)
+    score.add_argument("--buckets", type=int, default=MEMBER_BUCKETS, help="of the ORC table, when it is created")
     score.add_argument("--once", action="store_true", help="work through what is there and end")
     score.add_argument("--reset", action="store_true", help="empty the table and start from the first message")
 

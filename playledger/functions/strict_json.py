@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     IntegralType,
     LongType,
@@ -22,8 +23,17 @@ from pyspark.sql.types import (
 from playledger.functions.columns import let
 from playledger.functions.figures import to_integer
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unread"}
+STRING_MARK = "s"
+
+_UNLIMITED = dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1))
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unread",
+    **_UNLIMITED,
+}
 _FENCE = "__fence"
+_REST_OF_STRING = r'((?:[^"\\]++|\\.)*+"?)'
 _NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
 
 
@@ -36,6 +46,42 @@ def untyped(datatype: DataType) -> DataType:
     return VariantType()
 
 
+def mark_strings(text: Column) -> Column:
+    """JSON with ``STRING_MARK`` at the start of every key and string.
+
+    Reading values as text never fails on a type or a repeated key, but drops the quotes. With the mark, the first
+    character of such a text still tells its kind.
+    """
+    return F.regexp_replace(text, f'"{_REST_OF_STRING}', f'"{STRING_MARK}$1')
+
+
+def split_level(marked: Column, shape: DataType | str) -> Column:
+    """The members of a marked object or list as text, in the given ``shape``."""
+    return F.from_json(marked, shape, _STRICT)
+
+
+def _fitted(marked: Column, datatype: DataType) -> Column:
+    """A marked value as ``datatype``, level by level, with null wherever a part does not fit."""
+    if isinstance(datatype, StructType):
+        shape = StructType([StructField(STRING_MARK + name, StringType()) for name in datatype.names])
+
+        def fields(members: Column) -> Column:
+            fitted = {field.name: _fitted(members[STRING_MARK + field.name], field.dataType) for field in datatype}
+            return F.struct(*[value.alias(name) for name, value in fitted.items()])
+
+        return F.when(marked.startswith("{"), let(split_level(marked, shape), fields))
+    if isinstance(datatype, ArrayType):
+        elements = F.transform(split_level(marked, "array<string>"), lambda one: _fitted(one, datatype.elementType))
+        return F.when(marked.startswith("["), elements)
+
+    is_string, content = marked.startswith(STRING_MARK), F.substr(marked, F.lit(2))
+    if isinstance(datatype, StringType):
+        return F.when(is_string, content).otherwise(F.regexp_replace(marked, f'"{STRING_MARK}{_REST_OF_STRING}', '"$1'))
+    if isinstance(datatype, VariantType):
+        return F.when(is_string, content.cast(datatype)).when(~marked.rlike(r"^[\[{]"), F.try_parse_json(marked))
+    return F.when(marked.isin("true", "false") == isinstance(datatype, BooleanType), marked.try_cast(datatype))
+
+
 def _parse_fenced(text: Column, schema: StructType) -> Column:
     """Parse ``text`` as the middle of a three-element list, which is well-formed only if it is exactly one value.
 
@@ -47,10 +93,14 @@ def _parse_fenced(text: Column, schema: StructType) -> Column:
     items_type = ArrayType(StructType([*schema, StructField(_FENCE, LongType())]))
     attempt = F.from_json(fenced, StructType().add("items", items_type).add("unread", StringType()), _STRICT)
 
+    def fitted_items(again: Column) -> Column:
+        items = F.transform(again[f"{STRING_MARK}items"], lambda item: _fitted(item, items_type.elementType))
+        return F.when(again["unread"].isNull(), items)
+
     def items_of(parsed: Column) -> Column:
-        # Only rows that failed are parsed again: without types, so that nothing but broken syntax can fail them.
-        shaped = F.try_variant_get(F.try_parse_json(parsed["unread"]), "$.items", untyped(items_type).simpleString())
-        return F.when(parsed["unread"].isNull(), parsed["items"]).otherwise(F.from_json(F.to_json(shaped), items_type))
+        # Only rows that failed are parsed again: as text, so that nothing but broken syntax can fail them.
+        again = split_level(mark_strings(parsed["unread"]), f"{STRING_MARK}items array<string>, unread string")
+        return F.when(parsed["unread"].isNull(), parsed["items"]).otherwise(let(again, fitted_items))
 
     def middle_of(items: Column) -> Column:
         intact = (F.size(items) == 3) & (F.get(items, 0)[_FENCE] == mark) & (F.get(items, 2)[_FENCE] == mark)

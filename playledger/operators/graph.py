@@ -1,5 +1,6 @@
 """Iterative graph algorithms over a table of ``(src, dst)`` links. Every step is stored in the shared folder."""
 
+import itertools
 import math
 from collections.abc import Iterator
 from functools import reduce
@@ -9,11 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.operators.skew import HotKeys, join_dimension, join_weighed, weigh
-from playledger.workspace import materialize, measure, task_count
+from playledger.operators.skew import HotKeys, join_dimension, may_broadcast, weigh
+from playledger.workspace import materialize, measure, size_setting, task_count
 
 LINKS_PER_TASK = 1_000_000
 
+_MAX_PARTS = 12
+
 
 def _tasks_for(links: DataFrame, count: int, links_per_task: int = LINKS_PER_TASK) -> int:
     return max(links.sparkSession.sparkContext.defaultParallelism, math.ceil(count / links_per_task))
@@ -85,23 +88,58 @@ def _choose_labels(offers: DataFrame, by_majority: bool) -> DataFrame:
     return votes.groupBy("node").agg(F.min(preference).alias("best")).select("node", "best.label", "best.support")
 
 
+def _routes(links: DataFrame, hubs: HotKeys, target: str, tasks: int, *keep: str) -> DataFrame:
+    """Each sender's ``targets``, cached in the order of a join through ``hubs``. A hub has several rows."""
+    return (
+        hubs.split(links)
+        .repartition(tasks, *hubs.join_columns)
+        .groupBy(*hubs.join_columns, *keep)
+        .agg(F.collect_list(target).alias("targets"))
+        .sortWithinPartitions(*hubs.join_columns)
+        .persist()
+    )
+
+
+def _union(parts: list[tuple[DataFrame, int]]) -> DataFrame:
+    return reduce(DataFrame.union, [rows for rows, _ in parts])
+
+
+def _with_level(parts: list[tuple[DataFrame, int]], level: DataFrame, size: int) -> list[tuple[DataFrame, int]]:
+    """Add a level to the stored parts. The smallest are merged once there are many, which keeps plans short."""
+    parts = sorted([*parts, (level, size)], key=lambda part: -part[1])
+    if len(parts) <= _MAX_PARTS:
+        return parts
+    large, small = parts[: _MAX_PARTS // 2], parts[_MAX_PARTS // 2 :]
+    tasks = sum(own for _, own in small) // size_setting(level.sparkSession, "spark.sql.files.maxPartitionBytes") + 1
+    return [*large, weigh(_union(small).coalesce(tasks))]
+
+
 def spread_labels(links: DataFrame, seeds: DataFrame, by_majority: bool) -> DataFrame:
     """Pass the labels of ``seeds`` (``node``, ``label``) along the links, breadth first, as far as they go.
 
     A node takes the smallest label offered by the nodes one hop nearer; with ``by_majority``, the smallest of those
     offered by the most nodes. Returns every reached ``node`` with its ``label``, that label's ``support`` and its
-    ``hops``. Links into reached nodes are dropped at every hop, so each hop has less to do than the one before.
+    ``hops``. The links are stored once and cached in join order, so a hop moves only its frontier and its offers.
     """
     start = seeds.select("node", "label", F.lit(0).cast("bigint").alias("support"), F.lit(0).alias("hops"))
     frontier, size = weigh(start)
-    levels = [frontier]
-    while size:
-        links, seen = measure(join_weighed(links, frontier.select(F.col("node").alias("dst")), size, "dst", "anti"))
-        links = links.coalesce(_tasks_for(links, seen["rows"]))
-        offers = join_weighed(links, frontier.select(F.col("node").alias("src"), "label"), size, "src")
-        frontier, size = weigh(_choose_labels(offers, by_majority).withColumn("hops", F.lit(len(levels))))
-        levels.append(frontier)
-    return reduce(DataFrame.union, levels)
+    links, seen = measure(links.select("src", "dst"))
+    hubs, reached = HotKeys(links, "src"), [(frontier, size)]
+    routes = _routes(links, hubs, "dst", _tasks_for(links, seen["rows"]))
+    try:
+        for hops in itertools.count(1):
+            if not size:
+                return _union(reached)
+            senders = hubs.replicate(frontier.select(F.col("node").alias("src"), "label"))
+            senders = senders.hint("broadcast" if may_broadcast(frontier, size) else "merge")
+            offers = routes.join(senders, hubs.join_columns).select("src", "label", F.explode("targets").alias("dst"))
+            labelled = _choose_labels(offers, by_majority).withColumn("hops", F.lit(hops))
+            known = _union(reached).select("node")
+            known = known.hint("broadcast" if may_broadcast(known, sum(own for _, own in reached)) else "merge")
+            frontier, size = weigh(labelled.join(known, "node", "anti"))
+            reached = _with_level(reached, frontier, size)
+    finally:
+        routes.unpersist()
 
 
 def _numbered_nodes(nodes: DataFrame, links: DataFrame) -> tuple[DataFrame, int]:
@@ -128,16 +166,9 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
     numbered = HotKeys(links, "src").join(numbered.drop("dst"), nodes.selectExpr("node AS src", "id", "out_degree"))
     numbered = materialize(numbered.drop("src"))
 
-    # Cached in join order, so that an iteration moves only scores and never the links. A hub has several rows.
+    # An iteration moves only scores and never the links.
     hubs = HotKeys(numbered, "id")
-    routes = (
-        hubs.split(numbered)
-        .repartition(task_count(links.sparkSession), *hubs.join_columns)
-        .groupBy(*hubs.join_columns, "out_degree")
-        .agg(F.collect_list("target").alias("targets"))
-        .sortWithinPartitions(*hubs.join_columns)
-        .persist()
-    )
+    routes = _routes(numbered, hubs, "target", task_count(links.sparkSession), "out_degree")
     # Shares are counted in units of the base. That keeps the costly stage free of changing constants, so its generated
     # code is compiled once and not in every iteration.
     base = unit = 1 / max(count, 1)

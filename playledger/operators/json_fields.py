@@ -1,68 +1,90 @@
 """The fields that occur in JSON documents of unknown shape."""
 
-import json
-from collections import Counter
-from collections.abc import Iterator
+from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_KINDS = {tuple: "object", list: "list", str: "string", float: "number", bool: "boolean", type(None): "null"}
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not standard JSON")
-
-
-def _values(root: tuple) -> Iterator[tuple[str, type]]:
-    """The path and type of every value below an object, which is given as its key-value pairs."""
-    pending = list(root)
-    while pending:
-        path, value = pending.pop()
-        yield path, type(value)
-        if isinstance(value, tuple):
-            pending += [(f"{path}.{key}", child) for key, child in value]
-        elif isinstance(value, list):
-            pending += [(f"{path}[]", child) for child in value]
-
-
-def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    decoder = json.JSONDecoder(object_pairs_hook=tuple, parse_int=float, parse_constant=_refuse)
-    for batch in batches:
-        occurrences, documents = Counter(), Counter()
-        for source, text in zip(batch["source"].to_pylist(), batch["text"].to_pylist()):
-            try:
-                root = decoder.decode(text)
-            except (ValueError, RecursionError):
-                continue
-            if isinstance(root, tuple):
-                found = [(source, *value) for value in _values(root)]
-                occurrences.update(found)
-                documents.update(set(found))
-        if occurrences:
-            sources, paths, types = zip(*occurrences)
-            yield pa.record_batch(
-                {
-                    "source": sources,
-                    "path": [path.encode(errors="replace").decode() for path in paths],
-                    "kind": [_KINDS[found_type] for found_type in types],
-                    "occurrences": list(occurrences.values()),
-                    "documents": [documents[field] for field in occurrences],
-                }
-            )
+from playledger.functions.columns import with_computed
+from playledger.functions.strict_json import STRING_MARK, is_object, mark_strings, split_level
+from playledger.workspace import measure
+
+_LEVELS_PER_PASS = 6
+
+# A value's kind by its first character. Any other character begins a number.
+_KINDS = {"{": "object", "[": "list", STRING_MARK: "string", "t": "boolean", "f": "boolean"}
+
+
+def _value(path: Column, text: Column) -> Column:
+    return F.struct(path.alias("path"), text.alias("text"))
+
+
+def _members(value: Column) -> Column:
+    """The values directly inside an object or a list."""
+    path, text = value["path"], value["text"]
+    of_object = F.transform(
+        F.map_entries(split_level(text, "map<string, string>")),
+        lambda entry: _value(F.concat_ws(".", path, F.substr(entry["key"], F.lit(2))), entry["value"]),
+    )
+    of_list = F.transform(split_level(text, "array<string>"), lambda one: _value(F.concat(path, F.lit("[]")), one))
+    too_deep = F.raise_error("a well-formed document is nested more than 1000 deep, which Spark cannot take apart")
+    return F.coalesce(F.when(text.startswith("{"), of_object).otherwise(of_list), too_deep)
+
+
+def _field(value: Column) -> Column:
+    """A value's kind and path as one text."""
+    first = F.substring(value["text"], 1, 1)
+    cases = [F.when(first == character, kind) for character, kind in _KINDS.items()]
+    return F.concat_ws(":", F.coalesce(*cases, F.nvl2(first, F.lit("number"), F.lit("null"))), value["path"])
+
+
+def _descend(documents: DataFrame) -> DataFrame:
+    """Add the members of each document's ``nested`` values to its ``fields``, and go on with those that are nested."""
+    opened = with_computed(documents, nested=F.flatten(F.transform("nested", _members)))
+    return opened.withColumns({
+        "fields": F.concat("fields", F.transform("nested", _field)),
+        "nested": F.filter("nested", lambda value: F.substring(value["text"], 1, 1).isin("{", "[")),
+    })
+
+
+def _tally(documents: DataFrame) -> DataFrame:
+    """The counts of each ``field`` in the finished documents, and each distinct ``unfinished`` one with its number."""
+
+    def counted(fields: Column, as_document: bool) -> Column:
+        return F.transform(fields, lambda field: F.struct(field.alias("field"), F.lit(as_document).alias("once")))
+
+    finished = F.size("nested") == 0
+    mentions = F.concat(counted(F.col("fields"), False), counted(F.array_distinct("fields"), True))
+    unfinished = F.when(~finished, F.struct("fields", "nested")).alias("unfinished")
+    return (
+        documents.select("source", "copies", unfinished, F.when(finished, mentions).alias("mentions"))
+        .select("source", "copies", "unfinished", F.inline_outer("mentions"))
+        .groupBy("source", "field", "unfinished")
+        .agg(
+            F.sum(F.when(~F.col("once").eqNullSafe(True), F.col("copies"))).alias("occurrences"),
+            F.sum(F.when(F.col("once"), F.col("copies"))).alias("documents"),
+        )
+    )
 
 
 def infer_fields(documents: DataFrame) -> DataFrame:
     """Count, per ``source``, each path and kind of value in the rows whose ``text`` is one JSON object.
 
-    Spark expressions cannot descend to an unknown depth in one pass, so tasks walk the documents in Python and hand
-    on only the counts of each batch.
+    A pass opens several levels of every document within its row, and only deeper documents go on to another pass. None
+    is ever skipped: one that is too deep for Spark's JSON writer raises an error.
     """
-    partial = (
-        documents.select("source", "text")
-        .where(F.col("text").isNotNull())
-        .mapInArrow(_count_batches, "source STRING, path STRING, kind STRING, occurrences BIGINT, documents BIGINT")
-    )
+    root = _value(F.lit(None).cast("string"), mark_strings(F.ltrim("text", F.lit(" \t\r\n"))))
+    start = {"copies": F.lit(1), "fields": F.array().cast("array<string>"), "nested": F.array(root)}
+    pending = documents.where(is_object(F.col("text"))).withColumns(start).select("source", *start)
+    tallies, unfinished = [], True
+    while unfinished:
+        for _ in range(_LEVELS_PER_PASS):
+            pending = _descend(pending)
+        tally, seen = measure(_tally(pending), unfinished=F.count("unfinished"))
+        tallies.append(tally.where(F.isnotnull("field")))
+        pending = tally.where(F.isnotnull("unfinished")).selectExpr("source", "occurrences AS copies", "unfinished.*")
+        unfinished = seen["unfinished"]
+
+    kind, path = (F.split("field", ":", 2)[place].alias(name) for place, name in enumerate(["kind", "path"]))
     totals = [F.sum(name).alias(name) for name in ("occurrences", "documents")]
-    return partial.groupBy("source", "path", "kind").agg(*totals)
+    return reduce(DataFrame.union, tallies).groupBy("source", path, kind).agg(*totals)

@@ -26,7 +26,11 @@ def portfolio_summary(scored: DataFrame) -> DataFrame:
         F.sum("funded").alias("funded_total"),
         F.sum("expected").alias("expected_return"),
     )
-    return totals.fillna("all").withColumn("expected_rate", F.try_divide("expected_return", "funded_total"))
+    # A cube over no rows has no grand total, so a row of zeros is added to it.
+    nothing = scored.sparkSession.range(1, numPartitions=1).selectExpr("'all'", "'all'", "0", "0", "0", "0D")
+    figures = [F.sum(name).alias(name) for name in totals.columns[2:]]
+    totals = totals.fillna("all").union(nothing).groupBy("month", "grade").agg(*figures)
+    return totals.withColumn("expected_rate", F.try_divide("expected_return", "funded_total"))
 
 
 def backtest(scored: DataFrame) -> DataFrame:

@@ -62,14 +62,14 @@ def in_process_service(model: TreeModel, terms: Container[int] | None = None) ->
     """A service that answers from ``model`` inside the calling task. Given ``terms``, it refuses all others."""
     trees = model.as_arrays([*COPIED_FIELDS, "int_rate", "funded_amnt", *TERM_FEATURES])
 
-    def reply(output: float, term: int) -> str:
+    def reply(output: float, term: float) -> str:
         if terms is not None and term not in terms:
-            return f"no model for a term of {term} months"
+            return f"no model for a term of {term:g} months"
         score = Decimal(repr(output)).quantize(_THOUSANDTH, ROUND_HALF_UP)
         return f'{{"data": "{score}", "status": "success"}}'
 
     def answer(requests: Sequence[str]) -> list[str]:
-        loans = pd.DataFrame(json.loads(f"[{','.join(requests)}]"), columns=REQUEST_FIELDS)
+        loans = pd.DataFrame(json.loads(f"[{','.join(requests)}]"), columns=REQUEST_FIELDS).astype(float)
         derived = [loans.int_rate / 100, loans.fund_rate / 100 * loans.loan_amnt, loans.term == 36, loans.term != 36]
         outputs = trees.predict(np.array([*(loans[field] for field in COPIED_FIELDS), *derived], np.float64))
         return list(map(reply, outputs.tolist(), loans.term.tolist()))

@@ -1,6 +1,7 @@
-"""Training of a boosted model of returns. It is saved as one pipeline with its encodings, for batches and streams."""
+"""Training of a boosted model of returns. It is saved with a table of its category codes, for batches and streams."""
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.figures import is_finite, parse_percent, without_unit
 from playledger.operators.loans.features import sql_double
-from playledger.operators.ranking import top_per_group
+from playledger.operators.skew import join_weighed, weigh
 from playledger.sources import files
 from playledger.workspace import measure
 
@@ -25,10 +26,19 @@ MODEL_FIELDS = NUMBERS + CATEGORIES
 
 BOOSTING = {"maxIter": 10, "maxDepth": 3, "stepSize": 0.35, "minInstancesPerNode": 20, "seed": 42}
 
-# A category is encoded by its mean return, drawn towards the overall mean as if by this many more loans. Categories
-# beyond the most frequent ones are encoded like unseen ones, by the overall mean.
+# A category is encoded by its mean return, drawn towards the overall mean as if by this many more loans. An unseen one
+# is encoded by the overall mean.
 _PRIOR_LOANS = 20
-_ENCODED_CATEGORIES = 100
+_CODES = "field STRING, hash BIGINT, code DOUBLE"
+
+
+@dataclass(frozen=True)
+class ReturnModel:
+    """The ``codes`` of all categories seen in training with their size in bytes, and the ``pipeline`` that follows."""
+
+    codes: DataFrame
+    size: int
+    pipeline: PipelineModel
 
 
 def _readings() -> dict[str, Column]:
@@ -37,24 +47,30 @@ def _readings() -> dict[str, Column]:
     return numbers | {f"{name}_read": F.xxhash64(name) for name in CATEGORIES}
 
 
-def _encodings(rows: DataFrame, medians: dict[str, float | None], mean: float) -> SQLTransformer:
-    """The learned fill values and category codes, as the first stage of the pipeline."""
+def _category_codes(rows: DataFrame, mean: float) -> DataFrame:
     code = (F.sum("roi") + _PRIOR_LOANS * mean) / (F.count("*") + _PRIOR_LOANS)
-    seen = rows.unpivot("roi", [f"{name}_read" for name in CATEGORIES], "field", "hash").groupBy("field", "hash")
-    seen = seen.agg(F.count("*").alias("loans"), code.alias("code"))
-    codes = top_per_group(seen, ["field"], [F.desc("loans"), "hash"], _ENCODED_CATEGORIES).collect()
+    seen = rows.unpivot("roi", [f"{name}_read" for name in CATEGORIES], "field", "hash")
+    return seen.groupBy("field", "hash").agg(code.alias("code"))
+
 
+def _with_codes(rows: DataFrame, codes: DataFrame, size: int) -> DataFrame:
+    for name in CATEGORIES:
+        own = codes.where(F.col("field") == f"{name}_read").drop("field").toDF(f"{name}_read", f"{name}_code")
+        rows = join_weighed(rows, own, size, f"{name}_read", "left")
+    return rows
+
+
+def _fill_values(medians: dict[str, float | None], mean: float) -> SQLTransformer:
+    """What stands in for unreadable numbers and unseen categories, as the first stage of the pipeline."""
     inputs = [
         f"if(abs({name}_read) < double('inf'), {name}_read, {sql_double(medians[name] or 0.0)}) AS {name}_input"
         for name in NUMBERS
     ]
-    for name in CATEGORIES:
-        cases = [f"WHEN {row.hash}L THEN {sql_double(row.code)}" for row in codes if row.field == f"{name}_read"]
-        inputs.append(f"CASE {name}_read {' '.join(cases)} ELSE {sql_double(mean)} END AS {name}_input")
+    inputs += [f"coalesce({name}_code, {sql_double(mean)}) AS {name}_input" for name in CATEGORIES]
     return SQLTransformer(statement=f"SELECT *, {', '.join(inputs)} FROM __THIS__")
 
 
-def train_return_model(applications: DataFrame) -> PipelineModel:
+def train_return_model(applications: DataFrame) -> ReturnModel:
     """Fit to all applications with a finite ``roi``. Everything learned comes from these rows alone."""
     readings = _readings()
     settled = applications.where(is_finite(F.col("roi"))).withColumns(readings).select("roi", *readings)
@@ -63,29 +79,34 @@ def train_return_model(applications: DataFrame) -> PipelineModel:
     if not seen["rows"]:
         raise ValueError("there is no settled loan to train on")
     log.info("training on %d settled loans", seen["rows"])
+    codes, size = weigh(_category_codes(rows, seen["mean_roi"]))
     stages = [
-        _encodings(rows, seen, seen["mean_roi"]),
+        _fill_values(seen, seen["mean_roi"]),
         VectorAssembler(inputCols=[f"{name}_input" for name in MODEL_FIELDS], outputCol="features"),
         GBTRegressor(labelCol="roi", predictionCol="predicted_roi", **BOOSTING),
     ]
-    return Pipeline(stages=stages).fit(rows)
+    return ReturnModel(codes, size, Pipeline(stages=stages).fit(_with_codes(rows, codes, size)))
 
 
-def save_return_model(spark: SparkSession, model: PipelineModel, folder: str) -> None:
+def save_return_model(spark: SparkSession, model: ReturnModel, folder: str) -> None:
     """Add the model to ``folder`` as its newest version."""
     version = files.next_folder(spark, folder)
-    model.save(version)
+    model.codes.write.parquet(f"{version}/codes")
+    model.pipeline.save(f"{version}/pipeline")
     files.mark_complete(spark, version)
 
 
-def load_return_model(spark: SparkSession, folder: str) -> PipelineModel:
+def load_return_model(spark: SparkSession, folder: str) -> ReturnModel:
     """The newest model that was saved in ``folder``."""
-    return PipelineModel.load(files.newest_version(spark, folder))
+    version = files.newest_version(spark, folder)
+    codes = spark.read.schema(_CODES).parquet(f"{version}/codes")
+    return ReturnModel(*weigh(codes), PipelineModel.load(f"{version}/pipeline"))
 
 
-def predict_returns(applications: DataFrame, model: PipelineModel) -> DataFrame:
+def predict_returns(applications: DataFrame, model: ReturnModel) -> DataFrame:
     """Add ``predicted_roi``. No value, however unreadable or new, costs a row."""
-    return model.transform(applications.withColumns(_readings())).select(*applications.columns, "predicted_roi")
+    encoded = _with_codes(applications.withColumns(_readings()), model.codes, model.size)
+    return model.pipeline.transform(encoded).select(*applications.columns, "predicted_roi")
 
 
 def prediction_error() -> Column:

@@ -5,9 +5,10 @@ away. A model too large for generated code is broadcast as arrays and walked by
 """
 
 import math
-from collections.abc import Container, Mapping, Sequence
+from collections.abc import Callable, Container, Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import partial
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ _MAX_EXPRESSION_DEPTH = 16
 # for the JVM to compile. Generated on its own, the projection is split into short methods and runs ten times faster.
 _ZERO_BY_LAMBDA = "aggregate(array(_input0), 0D, (total, value) -> total)"
 
+T = TypeVar("T")
+
 
 class Node(NamedTuple):
     """A split on ``feature``, or a leaf with a ``leaf_value``."""
@@ -56,21 +59,26 @@ class TreeArrays(NamedTuple):
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         """The output for each column of a matrix with one row per input, where NaN is a missing value."""
-        totals = np.zeros(features.shape[1])
-        for root in self.roots:
-            at = np.full(len(totals), root)
-            while len(moving := np.flatnonzero(self.inputs[at] >= 0)):
-                here = at[moving]
-                values = features[self.inputs[here], moving]
-                at[moving] = self.children[here, np.where(np.isnan(values), 2, values < self.thresholds[here])]
-            totals += self.leaf_values[at]
-        return totals
+        return _sum_of_trees(self.roots, partial(self._leaves, features), np.zeros(features.shape[1]), np.add)
+
+    def _leaves(self, features: np.ndarray, root: int) -> np.ndarray:
+        at = np.full(features.shape[1], root)
+        while len(moving := np.flatnonzero(self.inputs[at] >= 0)):
+            here = at[moving]
+            values = features[self.inputs[here], moving]
+            at[moving] = self.children[here, np.where(np.isnan(values), 2, values < self.thresholds[here])]
+        return self.leaf_values[at]
+
+
+def _sum_of_trees(roots: Sequence[int], output: Callable[[int], T], zero: T, add: Callable[[T, T], T]) -> T:
+    """The one order in which every scorer adds up the trees, so that all round alike. It is balanced to stay shallow."""
 
+    def total(terms: Sequence[int | None]) -> T:
+        if half := len(terms) // 2:
+            return add(total(terms[:half]), total(terms[half:]))
+        return zero if terms[0] is None else output(terms[0])
 
-def _sql_sum(terms: Sequence[str]) -> str:
-    """A balanced sum, which stays shallow however many terms there are."""
-    half = len(terms) // 2
-    return f"({_sql_sum(terms[:half])} + {_sql_sum(terms[half:])})" if half else terms[0]
+    return total([None, *roots])
 
 
 @dataclass(frozen=True)
@@ -152,7 +160,7 @@ class TreeModel:
             split = f"if({value} < {threshold}, {tree(node.yes_id)}, {tree(node.no_id)})"
             return split if node.missing_id == node.no_id else f"if({value} IS NULL, {tree(node.missing_id)}, {split})"
 
-        return F.expr(_sql_sum([_ZERO_BY_LAMBDA, *map(tree, self.roots)]))
+        return F.expr(_sum_of_trees(self.roots, tree, _ZERO_BY_LAMBDA, "({} + {})".format))
 
     def _walk(self, spark: SparkSession, columns: Mapping[str, str]) -> Column:
         shared = spark.sparkContext.broadcast(tuple(self.as_arrays(list(columns))))

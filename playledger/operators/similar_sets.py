@@ -1,18 +1,18 @@
 """Pairs of nearly equal sets, found by MinHash banding and then measured exactly."""
 
-import math
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators.ragged import from_matrix, unpack
-from playledger.operators.skew import HotKeys
-from playledger.workspace import materialize, measure
+from playledger.operators.skew import HotKeys, salted_join
+from playledger.workspace import materialize
 
-# The chance of missing a pair right at the threshold; it falls quickly for more similar pairs.
-MISS_RATE = 0.01
+# A pair of similarity s is missed with probability (1 - s ** HASHES) ** BANDS: under 1% at 0.7, at any number of sets.
+# Longer bands, and more of them, make fewer chance candidates among very many sets.
+BANDS = 26
+HASHES = 5
 
 _SEED = 20240101
 
@@ -20,13 +20,6 @@ _SEED = 20240101
 _PIECE_SETS = 200
 
 
-def band_shape(sets: int, threshold: float) -> tuple[int, int]:
-    """The number of bands and of hashes in each. Bands lengthen with the input to keep chance collisions rare."""
-    hashes = max(4, math.ceil(math.log10(max(sets, 1))) + 1)
-    collision = min(threshold**hashes, 1 - MISS_RATE)
-    return math.ceil(math.log(MISS_RATE) / math.log(1 - collision)), hashes
-
-
 def _scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser."""
     values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
@@ -54,13 +47,13 @@ def _as_other(df: DataFrame) -> DataFrame:
     return df.toDF(*[f"other_{name}" for name in df.columns])
 
 
-def _candidates(contents: DataFrame, count: int, threshold: float) -> DataFrame:
+def _candidates(contents: DataFrame, threshold: float, bands: int, hashes: int) -> DataFrame:
     """The pairs that share a bucket and whose sizes are close enough to reach the threshold."""
-    bucket = F.explode(_buckets("items", *band_shape(count, threshold))).alias("bucket")
-    placed = contents.select("content", F.size("items").alias("size"), bucket)
+    banded = contents.withColumns({"size": F.size("items"), "buckets": _buckets("items", bands, hashes)}).drop("items")
+    placed = materialize(banded).select("content", "size", F.explode("buckets").alias("bucket"))
     # Nearly all buckets hold a single set and end here.
-    crowd = F.count("*").over(Window.partitionBy("bucket"))
-    placed = materialize(placed.withColumn("crowd", crowd).where(F.col("crowd") > 1))
+    crowds = placed.groupBy("bucket").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
+    placed = materialize(salted_join(placed, crowds, "bucket"))
 
     pieces = F.ceil(F.col("crowd") / _PIECE_SETS)
     ones = placed.select("bucket", F.pmod(F.xxhash64("content"), pieces).alias("piece"), "content", "size")
@@ -74,30 +67,31 @@ def _candidates(contents: DataFrame, count: int, threshold: float) -> DataFrame:
     )
 
 
-def _similar_contents(contents: DataFrame, count: int, threshold: float) -> DataFrame:
+def _similar_contents(contents: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
     """Measure the candidate pairs of distinct sets exactly, and keep those that reach the threshold."""
     shared = F.size(F.array_intersect("items", "other_items"))
     jaccard = shared / (F.size("items") + F.size("other_items") - shared)
+    candidates = materialize(candidates)
     return (
-        _candidates(contents, count, threshold)
-        .join(contents, "content")
-        .join(_as_other(contents), "other_content")
+        HotKeys(candidates, "other_content")
+        .join(salted_join(candidates, contents, "content"), _as_other(contents))
         .select("content", "other_content", shared.alias("shared"), jaccard.alias("jaccard"))
         .where(F.col("jaccard") >= threshold)
     )
 
 
-def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
+def similar_sets(sets: DataFrame, threshold: float, bands: int = BANDS, hashes: int = HASHES) -> DataFrame:
     """Pairs ``set_id < other_set_id`` with a Jaccard similarity of at least ``threshold``.
 
     ``sets`` has a unique ``set_id`` and non-empty, sorted, distinct ``items`` (BIGINT). Equal sets are searched as
-    one, so they are never missed and any number of copies adds nothing to the search.
+    one, so they are never missed and any number of copies adds nothing to the search. Other pairs are found if they
+    agree in all ``hashes`` of one of the ``bands``.
     """
     content = F.unhex(F.md5(F.col("items").cast("string")))
-    sets, seen = measure(sets.select("set_id", "items", content.alias("content")))
+    sets = materialize(sets.select("set_id", "items", content.alias("content")))
     contents = materialize(sets.select("content", "items").distinct())
     equal = contents.select("content", "content", F.size("items"), F.lit(1.0))
-    similar = _similar_contents(contents, seen["rows"], threshold).union(equal)
+    similar = _similar_contents(contents, _candidates(contents, threshold, bands, hashes), threshold).union(equal)
 
     members = sets.select("set_id", "content")
     copies = HotKeys(members, "content", _PIECE_SETS)

@@ -2,7 +2,6 @@
 
 import logging
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -172,7 +171,7 @@ def loan_member_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.member_history(_cleaned(spark, data_dir, "applied_at"))
 
 
-def train_and_save(applications: DataFrame, folder: str, cutoff: str = TRAINING_CUTOFF) -> PipelineModel:
+def train_and_save(applications: DataFrame, folder: str, cutoff: str = TRAINING_CUTOFF) -> training.ReturnModel:
     """Train the return model on the loans applied for before ``cutoff`` and save it in ``folder``."""
     model = training.train_return_model(applications.where(F.col("applied_at") < utc_midnight(cutoff)))
     training.save_return_model(applications.sparkSession, model, folder)

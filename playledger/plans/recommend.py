@@ -12,7 +12,7 @@ from playledger.operators.games.catalog import catalog_entries, describe
 from playledger.operators.games.factors import active_users
 from playledger.operators.games.friendships import best_connected, distinct_friends, friend_edges
 from playledger.operators.ranking import LIST_LENGTH
-from playledger.operators.similar_sets import similar_sets
+from playledger.operators.similar_sets import BANDS, HASHES, similar_sets
 from playledger.operators.skew import salted_join
 from playledger.sources.inputs import read_input, read_inputs
 from playledger.sources.views import query_views
@@ -144,9 +144,15 @@ def recommend_content_based(spark: SparkSession, data_dir: str, k: int = LIST_LE
 
 
 def approx_similar_players(
-    spark: SparkSession, data_dir: str, threshold: float = 0.7, min_games: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = 0.7,
+    min_games: int = 10,
+    bands: int = BANDS,
+    hashes: int = HASHES,
 ) -> DataFrame:
     """Find pairs of accounts with nearly the same library: close neighbours, or one person's second account."""
     owned = libraries.owned_sets(_packed(spark, data_dir)).where(F.size("owned") >= min_games)
-    pairs = similar_sets(owned.select("steamid", F.sort_array("owned")).toDF("set_id", "items"), threshold)
+    sets = owned.select("steamid", F.sort_array("owned")).toDF("set_id", "items")
+    pairs = similar_sets(sets, threshold, bands, hashes)
     return pairs.toDF("steamid", "other_steamid", "shared", "jaccard")

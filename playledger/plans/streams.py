@@ -25,11 +25,19 @@ def _scorer_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def loan_stream_score_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None, reset: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    reset: bool = False,
+    buckets: int = loans.MEMBER_BUCKETS,
 ) -> DataFrame:
-    """Score streamed applications with the tree model and append the predictions to a bucketed ORC table."""
+    """Score streamed applications with the tree model and append the predictions to a bucketed ORC table.
+
+    The number of ``buckets`` applies when the table is created or reset.
+    """
     destination = Destination(Warehouse(spark, output_dir), "model_scores", reset)
-    return loans.stream_score_with_model(*_scorer_inputs(spark, data_dir), destination, interval).finish()
+    return loans.stream_score_with_model(*_scorer_inputs(spark, data_dir), destination, interval, buckets).finish()
 
 
 def loan_stream_score_service(

@@ -21,7 +21,10 @@ CATALOG_ENTRY = """steam_appid BIGINT, name STRING, type STRING, is_free BOOLEAN
     price STRUCT<currency: STRING, initial: INT, final: INT, discount_percent: INT>,
     metacritic STRUCT<score: INT, url: STRING>, release_date STRUCT<coming_soon: BOOLEAN, release_date: STRING>,
     categories ARRAY<STRUCT<id: INT, description: STRING>>, genres ARRAY<STRUCT<id: STRING, description: STRING>>,
-    screenshots ARRAY<STRUCT<id: INT, path_thumbnail: STRING, path_full: STRING>>, achievements INT"""
+    screenshots ARRAY<STRUCT<id: INT, path_thumbnail: STRING, path_full: STRING>>, achievements INT,
+    about STRING, background STRING, recommendations INT, support_info STRUCT<url: STRING, email: STRING>,
+    pc_requirements STRUCT<minimum: STRING>, mac_requirements STRUCT<minimum: STRING>,
+    linux_requirements STRUCT<minimum: STRING>"""
 
 # The fields of a loan application, all of which the feed sends as text.
 APPLICATION_FIELDS = tuple(

@@ -10,8 +10,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Iterative and streaming jobs checkpoint often; Spark removes the files once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Standard JSON allows a key to repeat within an object.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

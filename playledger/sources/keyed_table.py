@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,11 +19,14 @@ from playledger.sources import files
 
 MAX_PARTS = 16
 
+_BUCKET = "key_bucket"
+
 
 class _Part(NamedTuple):
-    """A folder named ``NUMBER-FIRST-WRITE_ID``, which stands for all parts from ``first`` to its own number."""
+    """A folder named ``NUMBER-FIRSTxBUCKETS-WRITE_ID``, which stands for all parts from ``first`` to its number."""
 
     first: int
+    buckets: int
     write_id: str
     path: str
 
@@ -31,19 +34,29 @@ class _Part(NamedTuple):
 class KeyedTable:
     """The table in ``folder``, whose ``key`` columns are never null.
 
-    One job at a time may write to it. Others see the table as it was when they opened it.
+    With ``bucket_rows``, larger parts are cut by a hash of the key into folders of at most about that many rows, of
+    which :meth:`lookup` opens only those that it needs. One job at a time may write to the table. Others see it as it
+    was when they opened it.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType | str, key: Sequence[str], max_parts: int = MAX_PARTS
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        key: Sequence[str],
+        max_parts: int = MAX_PARTS,
+        bucket_rows: int | None = None,
     ):
-        self.spark, self.folder, self.key, self._max_parts = spark, folder, list(key), max_parts
+        self.spark, self.folder, self.key = spark, folder, list(key)
+        self._max_parts, self._bucket_rows = max_parts, bucket_rows
         self.schema = (struct_of(schema) if isinstance(schema, str) else schema).toNullable()
         self._parts: list[_Part] = []
         for number, path in reversed(files.numbered_folders(spark, folder)):
             if (not self._parts or number < self._parts[0].first) and files.is_complete(spark, path):
-                _, first, write_id = path.rpartition("/")[2].split("-", 2)
-                self._parts.insert(0, _Part(int(first), write_id, path))
+                _, shape, write_id = path.rpartition("/")[2].split("-", 2)
+                first, _, buckets = shape.partition("x")
+                self._parts.insert(0, _Part(int(first), int(buckets or 1), write_id, path))
 
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
@@ -51,7 +64,21 @@ class KeyedTable:
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows. A batch that is being redone names its write as ``before`` to see what it first saw."""
-        return self._current([part for part in self._parts if part.write_id != before])
+        return self._current([self._scan(part.path) for part in self._parts if part.write_id != before])
+
+    def lookup(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
+        """As :meth:`read`, for just the keys in ``wanted``. At most one number per bucket of the table is collected."""
+        parts = [part for part in self._parts if part.write_id != before]
+        most = max((part.buckets for part in parts), default=1)
+        touched = [number for (number,) in wanted.select(self._bucket(most)).distinct().collect()] if most > 1 else []
+        scans = []
+        for part in parts:
+            # Bucket counts are powers of two, so a key's bucket in the finest part tells those in all others.
+            folders = {f"{part.path}/{_BUCKET}={number % part.buckets}" for number in touched}
+            paths = [part.path] if part.buckets == 1 else [path for path in folders if files.exists(self.spark, path)]
+            if paths:
+                scans.append(self._scan(*paths))
+        return self._current(scans).join(wanted.select(*self.key), self.key, "semi").select(*self.schema.names)
 
     def upsert(self, rows: DataFrame, write_id: str) -> None:
         """Insert or replace ``rows``, which have distinct keys. Repeating the last write does nothing."""
@@ -67,10 +94,16 @@ class KeyedTable:
         written = [path for _, path in files.numbered_folders(self.spark, self.folder)]
         return [path for path in written[: written.index(live[-1])] if path not in live] if live else []
 
-    def _current(self, parts: Sequence[_Part]) -> DataFrame:
+    def _scan(self, *paths: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(name).cast(self.schema[name].dataType) for name in self.key]), F.lit(buckets))
+
+    def _current(self, parts: Sequence[DataFrame]) -> DataFrame:
         if not parts:
             return self._typed(self.spark.range(0).select(*[F.lit(None).alias(name) for name in self.schema.names]))
-        base, *changes = [self.spark.read.schema(self.schema).parquet(part.path) for part in parts]
+        base, *changes = parts
         if not changes:
             return base
         numbered = [change.withColumn("_part", F.lit(number)) for number, change in enumerate(changes)]
@@ -82,7 +115,7 @@ class KeyedTable:
         """Merge from the oldest part that is no larger than all later ones together, or else the last two."""
         sizes = [files.total_bytes(self.spark, part.path) for part in self._parts]
         start = next((at for at in range(len(sizes) - 2) if sizes[at] <= sum(sizes[at + 1 :])), len(sizes) - 2)
-        merged = self._current(self._parts[start:]).hint("rebalance")
+        merged = self._current([self._scan(part.path) for part in self._parts[start:]]).hint("rebalance")
         self._parts[start:] = [self._write(merged, "merged", self._parts[start].first)]
 
     def _typed(self, rows: DataFrame) -> DataFrame:
@@ -91,7 +124,15 @@ class KeyedTable:
     def _write(self, rows: DataFrame, write_id: str, first: int | None = None) -> _Part:
         stem = files.next_folder(self.spark, self.folder)
         first = first or int(stem.rpartition("/")[2])
-        part = _Part(first, write_id, f"{stem}-{first}-{write_id}")
-        self._typed(rows).write.parquet(part.path)
+        rows, buckets = self._typed(rows), 1
+        if self._bucket_rows:
+            rows, seen = measure(rows)
+            buckets = 1 << (max(seen["rows"] - 1, 0) // self._bucket_rows).bit_length()
+        part = _Part(first, buckets, write_id, f"{stem}-{first}x{buckets}-{write_id}")
+        if buckets == 1:
+            rows.write.parquet(part.path)
+        else:
+            dealt = rows.withColumn(_BUCKET, self._bucket(buckets)).repartition(_BUCKET)
+            dealt.write.partitionBy(_BUCKET).parquet(part.path)
         files.mark_complete(self.spark, part.path)
         return part

@@ -4,11 +4,11 @@ A service is given as a ``connect`` function. Each task calls it once and sends
 that it returns. The clients here send one request at a time, so the number of tasks is the number in flight.
 """
 
-import urllib.error
+import http.client
 import urllib.parse
-import urllib.request
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
@@ -19,6 +19,11 @@ from pyspark.sql.types import StructType
 from playledger.schemas import struct_of
 
 TIMEOUT_SECONDS = 30
+PORTION_BYTES = 2**24
+
+_REDIRECTS = (301, 302, 303, 307, 308)
+_MAX_REDIRECTS = 10
+_MAX_OPEN_CONNECTIONS = 16
 
 Fetch = Callable[[dict[str, Any]], tuple[int, str | None]]
 
@@ -39,27 +44,53 @@ class Transport:
     prepare: Callable[[DataFrame], DataFrame] | None = None
 
 
-def _exchange(request: urllib.request.Request, timeout: float) -> tuple[int, str]:
-    try:
-        response = urllib.request.urlopen(request, timeout=timeout)
-    except urllib.error.HTTPError as error_page:
-        response = error_page
-    with response:
-        return response.status, response.read().decode(response.headers.get_content_charset("utf-8"), "replace")
+class _Connections:
+    """One task's connections, one per host, which stay open from request to request."""
+
+    def __init__(self, timeout: float):
+        self._timeout, self._open = timeout, {}
+
+    def exchange(self, method: str, url: str, body: bytes | None = None) -> tuple[int, str]:
+        """The status and body of the answer. A GET follows redirects."""
+        for _ in range(_MAX_REDIRECTS + 1):
+            response, content = self._send(method, urllib.parse.urlsplit(url), body)
+            if method != "GET" or response.status not in _REDIRECTS or "Location" not in response.headers:
+                break
+            url = urllib.parse.urljoin(url, response.headers["Location"])
+        return response.status, content.decode(response.headers.get_content_charset("utf-8"), "replace")
+
+    def _send(self, method: str, url: urllib.parse.SplitResult, body: bytes | None) -> tuple[Any, bytes]:
+        kinds = {"http": http.client.HTTPConnection, "https": http.client.HTTPSConnection}
+        if url.scheme not in kinds:
+            raise ValueError("not a web address")
+        reused = self._open.pop(url[:2], None)
+        connection = reused or kinds[url.scheme](url.netloc, timeout=self._timeout)
+        try:
+            target = urllib.parse.urlunsplit(("", "", url.path or "/", url.query, ""))
+            connection.request(method, target, body, {} if body is None else {"Content-Type": "application/json"})
+            response = connection.getresponse()
+            content = response.read()
+        except Exception as failure:
+            connection.close()
+            # A server may close an idle connection at any time, which is no fault of this request.
+            if reused and isinstance(failure, ConnectionError):
+                return self._send(method, url, body)
+            raise
+        self._open[url[:2]] = connection
+        if len(self._open) > _MAX_OPEN_CONNECTIONS:
+            self._open.pop(next(iter(self._open))).close()
+        return response, content
 
 
 def http_transport(parameters: Mapping[str, str] | None = None, timeout: float = TIMEOUT_SECONDS) -> Transport:
     """GET each request's ``url``. ``parameters``, such as an API key, are added on the way and never stored."""
     extra = urllib.parse.urlencode(parameters or {})
 
-    def fetch(request: dict[str, Any]) -> tuple[int, str]:
+    def fetch(connections: _Connections, request: dict[str, Any]) -> tuple[int, str]:
         parts = urllib.parse.urlsplit(request["url"])
-        if parts.scheme not in ("http", "https"):
-            raise ValueError("not a web address")
-        url = parts._replace(query="&".join(filter(None, [parts.query, extra]))).geturl()
-        return _exchange(urllib.request.Request(url), timeout)
+        return connections.exchange("GET", parts._replace(query="&".join(filter(None, [parts.query, extra]))).geturl())
 
-    return Transport(lambda: fetch)
+    return Transport(lambda: partial(fetch, _Connections(timeout)))
 
 
 def recorded_transport(recordings: DataFrame, key: Sequence[str]) -> Transport:
@@ -77,38 +108,64 @@ def recorded_transport(recordings: DataFrame, key: Sequence[str]) -> Transport:
 def http_service(url: str, timeout: float = TIMEOUT_SECONDS) -> Service:
     """POST each request to ``url`` as JSON."""
 
-    def post(request: str) -> str:
-        headers = {"Content-Type": "application/json"}
-        status, body = _exchange(urllib.request.Request(url, request.encode(), headers), timeout)
+    def post(connections: _Connections, request: str) -> str:
+        status, body = connections.exchange("POST", url, request.encode())
         if status >= 300:
             raise ConnectionError(f"HTTP status {status}")
         return body
 
-    return lambda: one_by_one(post)
+    return lambda: one_by_one(partial(post, _Connections(timeout)))
+
+
+def _attempt(call: Callable[[Any], Any], argument: Any) -> Any:
+    try:
+        return call(argument)
+    except Exception as failure:
+        return failure
 
 
 def one_by_one(call: Callable[[Any], Any]) -> Callable[[Sequence[Any]], list[Any]]:
     """A client made of a function that answers a single request or raises."""
+    return lambda requests: [_attempt(call, request) for request in requests]
 
-    def attempt(request: Any) -> Any:
-        try:
-            return call(request)
-        except Exception as failure:
-            return failure
 
-    return lambda requests: [attempt(request) for request in requests]
+def _encoded(text: Any) -> bytes | None:
+    """An answer as UTF-8. Anything but valid text or None fails its own call here, and not a whole batch later."""
+    if isinstance(text, Exception):
+        raise text
+    if not isinstance(text, str | None):
+        raise TypeError(f"the answer is {type(text).__name__}, not text")
+    return None if text is None else text.encode()
 
 
 def _failures(outcomes: Sequence[Any]) -> pa.Array:
     """What went wrong with each call; null for those that were answered."""
-    described = [f"{type(one).__name__}: {one}" if isinstance(one, Exception) else None for one in outcomes]
-    return pa.array(described, pa.string())
+    described = (f"{type(one).__name__}: {one}" if isinstance(one, Exception) else None for one in outcomes)
+    return pa.array([text and text.encode(errors="replace") for text in described], pa.string())
 
 
 def _extended(schema: StructType, ddl: str) -> StructType:
     return StructType([*schema, *struct_of(ddl)])
 
 
+def _fetch_in_portions(fetch: Fetch, requests: Sequence[dict[str, Any]]) -> Iterator[list[Any]]:
+    """The outcomes in order, handed on whenever their bodies reach ``PORTION_BYTES``."""
+
+    def checked(request: dict[str, Any]) -> tuple[int | None, bytes | None]:
+        status, body = fetch(request)
+        return pa.scalar(status, pa.int32()).as_py(), _encoded(body)
+
+    outcomes, size = [], 0
+    for request in requests:
+        outcomes.append(outcome := _attempt(checked, request))
+        size += 0 if isinstance(outcome, Exception) else len(outcome[1] or b"")
+        if size >= PORTION_BYTES:
+            yield outcomes
+            outcomes, size = [], 0
+    if outcomes:
+        yield outcomes
+
+
 def fetch_documents(requests: DataFrame, transport: Transport, max_parallel: int | None = None) -> DataFrame:
     """Each request with its ``http_status`` and ``body``, or with the ``error`` that it met. Nothing is retried.
 
@@ -117,28 +174,44 @@ def fetch_documents(requests: DataFrame, transport: Transport, max_parallel: int
     kept, connect = requests.columns, transport.connect
 
     def fetch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fetch = one_by_one(connect())
+        fetch = connect()
         for batch in batches:
-            outcomes = fetch(batch.to_pylist())
-            answers = [(None, None) if isinstance(outcome, Exception) else outcome for outcome in outcomes]
-            statuses = pa.array([status for status, _ in answers], pa.int32())
-            bodies = pa.array([body for _, body in answers], pa.string())
-            columns = [*batch.select(kept).columns, statuses, bodies, _failures(outcomes)]
-            yield from pa.table(columns, names=[*kept, "http_status", "body", "error"]).to_batches()
+            done = 0
+            for outcomes in _fetch_in_portions(fetch, batch.to_pylist()):
+                statuses, bodies = zip(*[(None, None) if isinstance(one, Exception) else one for one in outcomes])
+                answers = [pa.array(statuses, pa.int32()), pa.array(bodies, pa.string()), _failures(outcomes)]
+                asked = batch.slice(done, len(outcomes)).select(kept)
+                yield pa.record_batch([*asked.columns, *answers], names=[*kept, "http_status", "body", "error"])
+                done += len(outcomes)
 
     prepared = transport.prepare(requests) if transport.prepare else requests
     dealt = prepared.repartition(max_parallel or requests.sparkSession.sparkContext.defaultParallelism, *kept)
     return dealt.mapInArrow(fetch_all, _extended(requests.schema, "http_status INT, body STRING, error STRING"))
 
 
+def _ask(client: Client, requests: Sequence[str]) -> list[bytes | Exception | None]:
+    """One outcome per request. If the client raises or miscounts, each half is asked again until the fault is found."""
+    try:
+        replies = list(client(requests)) if requests else []
+        if len(replies) != len(requests):
+            raise ValueError(f"{len(replies)} replies to {len(requests)} requests")
+    except Exception as failure:
+        half = len(requests) // 2
+        return _ask(client, requests[:half]) + _ask(client, requests[half:]) if half else [failure]
+    return [_attempt(_encoded, reply) for reply in replies]
+
+
 def call_service(rows: DataFrame, service: Service) -> DataFrame:
-    """Send each row's ``request`` text, unless it is null, and add the ``reply`` or the ``failure`` of the call."""
+    """Send each row's ``request`` text, unless it is null, and add the ``reply`` or the ``failure`` of the call.
+
+    Requests that shared a batch with one that made the client raise are sent again.
+    """
 
     def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         client = service()
         for batch in batches:
             requests = batch["request"].to_pylist()
-            answers = iter(client([text for text in requests if text is not None]))
+            answers = iter(_ask(client, [text for text in requests if text is not None]))
             outcomes = [None if text is None else next(answers) for text in requests]
             replies = pa.array([None if isinstance(one, Exception) else one for one in outcomes], pa.string())
             yield batch.append_column("reply", replies).append_column("failure", _failures(outcomes))

@@ -2,26 +2,32 @@
 
 import logging
 import re
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Mapping
+from contextlib import closing
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.operators.ranking import LIST_LENGTH
-from playledger.sources.warehouse import Warehouse
+from playledger.sources.warehouse import Lookup, Warehouse, confirm_upload
 from playledger.workspace import measure
 
 log = logging.getLogger(__name__)
 
 URL_SETTING = "spark.playledger.serving.url"
+PROPERTY_PREFIX = "spark.playledger.serving.property."
+
+# Databases index only text of a bounded length.
+_INDEXED_TEXT = "VARCHAR(255)"
 
 
 class ServingStore(Protocol):
     """Somewhere to publish tables: a :class:`Database` or a :class:`Warehouse`."""
 
-    def load(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace the table by ``rows`` and return a scan of it."""
+    def load(self, name: str, rows: DataFrame, expected: int | None = None, lookup: Lookup = Lookup()) -> DataFrame:
+        """Replace the table by ``rows`` once the ``expected`` number have arrived, and return a scan of it."""
 
     def read(self, name: str) -> DataFrame:
         """All rows of a table."""
@@ -30,7 +36,8 @@ class ServingStore(Protocol):
 class Database:
     """A relational database that every executor reaches over JDBC, through at most ``connections`` at once.
 
-    Reads are split evenly over the ``usual`` values of the integer column ``split_by``; other values are read too.
+    Reads are split evenly over the ``usual`` values of the integer column ``split_by``, which gets an index for that;
+    other values are read too.
     """
 
     def __init__(
@@ -45,11 +52,23 @@ class Database:
         self.spark, self._split_by, self._connections = spark, split_by, connections
         self._options = {"url": url, "batchsize": "10000", "fetchsize": "10000", **(properties or {})}
         self._bounds = {"lowerBound": usual.start, "upperBound": usual.stop}
-
-    def load(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace the table by ``rows`` and return a scan of it."""
-        writer = rows.write.format("jdbc").options(**self._options, dbtable=name, numPartitions=self._connections)
-        writer.save(mode="overwrite")
+        self._dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
+        self._jdbc = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+
+    def load(self, name: str, rows: DataFrame, expected: int | None = None, lookup: Lookup = Lookup()) -> DataFrame:
+        """Fill, count and index a staging table, then give it the table's name in one transaction."""
+        staging, retired = (f"{name}_{role}_{uuid.uuid4().hex[:8]}" for role in ("new", "old"))
+        try:
+            self._fill(staging, rows, lookup)
+            if expected is not None:
+                confirm_upload(name, self._scan(f"(SELECT COUNT(*) AS n FROM {staging}) counted").first()[0], expected)
+            swap = [self._rename(staging, name)]
+            if self._exists(name):
+                swap = [self._rename(name, retired), *swap, f"DROP TABLE {retired}"]
+            self._execute(*swap)
+        finally:
+            if self._exists(staging):
+                self._execute(f"DROP TABLE {staging}")
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:
@@ -62,6 +81,42 @@ class Database:
     def _scan(self, name: str, **options: str | int) -> DataFrame:
         return self.spark.read.format("jdbc").options(**self._options, dbtable=name, **options).load()
 
+    def _fill(self, name: str, rows: DataFrame, lookup: Lookup) -> None:
+        texts = [f"`{column}` {_INDEXED_TEXT}" for column in lookup.columns if dict(rows.dtypes)[column] == "string"]
+        types = {"createTableColumnTypes": ", ".join(texts)} if texts else {}
+        rows.write.format("jdbc").options(**types | self._options, dbtable=name, numPartitions=self._connections).save()
+        for number, index in enumerate([lookup, Lookup((self._split_by,))]):
+            if index.columns and set(index.columns) <= set(rows.columns):
+                kind = "UNIQUE INDEX" if index.unique else "INDEX"
+                columns = ", ".join(map(self._dialect.quoteIdentifier, index.columns))
+                self._execute(f"CREATE {kind} {name.rpartition('.')[2]}_{number} ON {name} ({columns})")
+
+    def _rename(self, old: str, new: str) -> str:
+        return self._dialect.renameTable(old, new.rpartition(".")[2])
+
+    def _settings(self, table: str):
+        options = self.spark._jvm.PythonUtils.toScalaMap({**self._options, "dbtable": table})
+        return self._jdbc.JdbcOptionsInWrite(options)
+
+    def _connect(self):
+        return closing(self._dialect.createConnectionFactory(self._settings("none")).apply(-1))
+
+    def _exists(self, name: str) -> bool:
+        with self._connect() as connection:
+            return self._jdbc.JdbcUtils.tableExists(connection, self._settings(name))
+
+    def _execute(self, *statements: str) -> None:
+        """Run statements that Spark has no call for, in one transaction."""
+        with self._connect() as connection, closing(connection.createStatement()) as runner:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    runner.executeUpdate(statement)
+                connection.commit()
+            except Exception:
+                connection.rollback()
+                raise
+
 
 def embedded_database(spark: SparkSession, name: str = "playledger") -> Database:
     """A database in the memory of Spark's own process, for trying jobs out. No other process can see it."""
@@ -73,28 +128,31 @@ def embedded_database(spark: SparkSession, name: str = "playledger") -> Database
 def serving_store(spark: SparkSession, folder: str | None = None, relational: bool = False) -> ServingStore:
     """The database that the session names in ``spark.playledger.serving.url``, else a warehouse in ``folder``.
 
-    A job that asks for a ``relational`` store gets the embedded database instead, provided that its tasks run in
-    this process.
+    Settings that begin with ``spark.playledger.serving.property.`` are its JDBC properties. A job that asks for a
+    ``relational`` store and names none gets the embedded database if its tasks run in this process, and fails if not.
     """
     if url := spark.conf.get(URL_SETTING, None):
-        return Database(spark, url)
-    if relational:
-        if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-            return embedded_database(spark)
-        log.warning("%s is not set, so the lists are published to the warehouse instead", URL_SETTING)
-    return Warehouse(spark, folder)
+        named = {name: value for name, value in spark.conf.getAll.items() if name.startswith(PROPERTY_PREFIX)}
+        return Database(spark, url, {name.removeprefix(PROPERTY_PREFIX): value for name, value in named.items()})
+    if not relational:
+        return Warehouse(spark, folder)
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError(f"set {URL_SETTING} to a database that every executor can reach")
+    return embedded_database(spark)
 
 
-def publish(store: ServingStore, name: str, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
-    """Overwrite a serving table, confirm the upload by its row count and return the table as read back.
+def publish(
+    store: ServingStore, name: str, rows: DataFrame, lookup: Lookup = Lookup(), stored_rows: int | None = None
+) -> DataFrame:
+    """Replace a serving table and return it as read back. Until the upload is confirmed, readers see the old one.
 
-    The rows are computed, and ``key`` is checked to be unique, before the old table is touched.
+    A caller that has already stored and counted the rows gives their number as ``stored_rows``.
     """
-    rows, seen = measure(rows)
-    if key and (repeated := rows.groupBy(*key).count().where(F.col("count") > 1).first()):
+    if stored_rows is None:
+        rows, seen = measure(rows)
+        stored_rows = seen["rows"]
+    if lookup.unique and (repeated := rows.groupBy(*lookup.columns).count().where(F.col("count") > 1).first()):
         raise ValueError(f"{name} would repeat a key: {repeated.asDict()}")
-    published = store.load(name, rows)
-    if (arrived := published.count()) != seen["rows"]:
-        raise RuntimeError(f"{name} holds {arrived} rows after an upload of {seen['rows']}")
-    log.info("published %d rows to %s", arrived, name)
+    published = store.load(name, rows, stored_rows, lookup)
+    log.info("published %d rows to %s", stored_rows, name)
     return published

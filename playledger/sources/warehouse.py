@@ -63,6 +63,20 @@ class Compaction:
     files_after: int
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """The ``columns`` by which readers find a table's rows, and whether they are a key."""
+
+    columns: tuple[str, ...] = ()
+    unique: bool = False
+
+
+def confirm_upload(name: str, arrived: int, expected: int) -> None:
+    """Raise unless all rows have arrived."""
+    if arrived != expected:
+        raise RuntimeError(f"the new version of {name} holds {arrived} rows after an upload of {expected}")
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -105,14 +119,16 @@ class Table:
         """Whether ``append_once`` was begun with ``write_id``."""
         return files.exists(self.spark, f"{self.location}/{write_id}")
 
-    def replace(self, rows: DataFrame) -> None:
-        """Overwrite the content with ``rows``, which must not be read from this table."""
-        self._arranged(rows).write.insertInto(self.name, overwrite=True)
+    def rewrite(self, rows: DataFrame, expected: int | None = None) -> None:
+        """Switch atomically to ``rows``, which may be read from this table. A stop midway changes nothing.
 
-    def rewrite(self, rows: DataFrame) -> None:
-        """Switch atomically to ``rows``, which may be read from this table. A stop midway changes nothing."""
+        Nor does anything change if the new files do not hold the ``expected`` number of rows.
+        """
         retired, folder = self.location, files.next_folder(self.spark, self._folder)
         self._write(rows, folder)
+        if expected is not None:
+            written = self.spark.read.load(folder, self._layout.format, self.schema, **self._layout.options)
+            confirm_upload(self.name, written.count(), expected)
         files.mark_complete(self.spark, folder)
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_literal(folder)}")
         log.info("%s no longer uses %s", self.name, retired)
@@ -187,10 +203,13 @@ class Warehouse:
             self._create(qualified, schema, layout, kept or files.next_folder(self.spark, folder))
         return Table(self.spark, qualified, folder, layout)
 
-    def load(self, name: str, rows: DataFrame) -> DataFrame:
-        """Create a table shaped like ``rows`` if absent, replace its content and return a scan of it."""
+    def load(self, name: str, rows: DataFrame, expected: int | None = None, lookup: Lookup = Lookup()) -> DataFrame:
+        """Create a table shaped like ``rows`` if absent, :meth:`Table.rewrite` it and return a scan of it.
+
+        Files have no index, so a ``lookup`` relies on the order in which the rows come.
+        """
         table = self.table(name, rows.schema)
-        table.replace(rows)
+        table.rewrite(rows, expected)
         return table.read()
 
     def _qualified(self, name: str) -> str:

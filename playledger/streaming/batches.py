@@ -67,8 +67,20 @@ class StreamingJob:
             query.stop()
 
 
+def new_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``, in the micro-batch that first brings it, for a stream that goes on to :func:`each_batch`.
+
+    This is an aggregate, so each task merges the copies that it holds before the shuffle.
+    """
+    others = F.struct(*[name for name in stream.columns if name != key])
+    stamped = stream.select(key, others.alias("row"), F.current_timestamp().alias("batch_time"))
+    is_new = F.min("batch_time") == F.max("batch_time")
+    merged = stamped.groupBy(key).agg(F.first("row").alias("row"), is_new.alias("is_new"))
+    return merged.where("is_new").select(key, "row.*")
+
+
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
-    """One row per ``key``, however far apart its deliveries are.
+    """One row per ``key``, for a stream that is then aggregated or appended to files and so cannot be an aggregate.
 
     Spark sends all rows of a key to the task that remembers it. So each task first thins out the copies that it
     holds, and a message that is repeated without end floods nobody.
@@ -158,8 +170,12 @@ def append_checked(
     schema: str,
     layout: Layout = PARQUET,
     interval: str | None = DEFAULT_INTERVAL,
+    complete: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StreamingJob:
-    """Append each message of a stream exactly once: to the table, or to the rejects if it has an ``error``."""
+    """Append each message of a stream exactly once: to the table, or to the rejects if it has an ``error``.
+
+    ``complete`` is applied to the accepted rows of each batch, for steps that a stream's plan cannot hold.
+    """
     spark, warehouse, name = checked.sparkSession, destination.warehouse, destination.table
     table = warehouse.table(name, schema, layout, destination.reset)
     rejects = warehouse.table(f"{name}_rejects", _REJECTED_MESSAGE, reset=destination.reset)
@@ -176,7 +192,7 @@ def append_checked(
 
     def write(batch: Batch) -> None:
         refused = batch.seen["refused"]
-        good = partial(store, table, accepted(batch.rows), batch.seen["rows"] - refused, batch.write_id)
+        good = partial(store, table, complete(accepted(batch.rows)), batch.seen["rows"] - refused, batch.write_id)
         bad = partial(store, rejects, rejected(batch.rows, "message_id", "msg_value"), refused, batch.write_id)
         concurrently(spark, [good, bad])
         if destination.after_batch:

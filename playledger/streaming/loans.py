@@ -4,6 +4,8 @@ The topic may deliver a message again at any later time, so message ids are reme
 are cut down to a few numbers before the shuffle that this takes.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from playledger.operators.loans.training import MODEL_FIELDS, load_return_model,
 from playledger.operators.loans.trees import TreeModel
 from playledger.operators.rejects import accepted
 from playledger.sources.remote import Service
-from playledger.sources.warehouse import TAB_SEPARATED, bucketed_orc
+from playledger.sources.warehouse import PARQUET, TAB_SEPARATED, bucketed_orc
 from playledger.streaming.batches import (
     DEFAULT_INTERVAL,
     Destination,
@@ -24,21 +26,26 @@ from playledger.streaming.batches import (
     append_files,
     first_deliveries,
     keep_current,
+    new_arrivals,
 )
 
 MEMBER_BUCKETS = 8
 LATE_AFTER_SECONDS = 600
 
 
-def _once(checked: DataFrame, *columns: str) -> DataFrame:
-    """Each message once, with the given columns and its ``error``. Only a rejected one keeps its payload."""
+def _slim(checked: DataFrame, *columns: str) -> DataFrame:
+    """Each delivery with the given columns and its ``error``. Only a rejected one keeps its payload."""
     evidence = F.when(F.col("error").isNotNull(), F.col("msg_value")).alias("msg_value")
-    return first_deliveries(checked.select("message_id", evidence, *columns, "error"), "message_id")
+    return checked.select("message_id", evidence, *columns, "error")
 
 
-def _scored(messages: DataFrame, template: DataFrame, nodes: DataFrame) -> DataFrame:
+def _scored(messages: DataFrame, template: DataFrame, nodes: DataFrame, *keep: str) -> DataFrame:
     scored = score_with_model(clean(parse_applications(messages), TEXT_RULES), TreeModel.from_tables(template, nodes))
-    return _once(scored, "sent_at", "received_at", "member_id", "annual_inc", "funded_amnt", "score", "status")
+    return _slim(scored, "member_id", "annual_inc", "funded_amnt", "score", "status", *keep)
+
+
+def _scored_once(messages: DataFrame, template: DataFrame, nodes: DataFrame) -> DataFrame:
+    return first_deliveries(_scored(messages, template, nodes, "sent_at", "received_at"), "message_id")
 
 
 def stream_score_with_model(
@@ -54,7 +61,8 @@ def stream_score_with_model(
 
     A ``traceable`` table also holds each prediction's ``message_id``.
     """
-    records = prediction_record(_scored(messages, template, nodes), "message_id", "msg_value")
+    scored = new_arrivals(_scored(messages, template, nodes), "message_id")
+    records = prediction_record(scored, "message_id", "msg_value")
     schema = f"{PREDICTION}, message_id BIGINT" if traceable else PREDICTION
     return append_checked(records, destination, schema, bucketed_orc("member_id", buckets), interval)
 
@@ -63,7 +71,8 @@ def stream_score_with_service(
     messages: DataFrame, service: Service, destination: Destination, interval: str | None = DEFAULT_INTERVAL
 ) -> StreamingJob:
     """Clean by the integer rules, ask ``service`` about each new message and append to a tab-separated table."""
-    cleaned = _once(clean(parse_applications(messages, drop_non_ascii=True), INTEGER_RULES), *SCORER_FIELDS)
+    cleaned = clean(parse_applications(messages, drop_non_ascii=True), INTEGER_RULES)
+    cleaned = new_arrivals(_slim(cleaned, *SCORER_FIELDS), "message_id")
     records = prediction_record(score_with_service(cleaned, service, SCORER_FIELDS), "message_id", "msg_value")
     return append_checked(records, destination, PREDICTION, TAB_SEPARATED, interval)
 
@@ -73,9 +82,9 @@ def stream_predict_returns(
 ) -> StreamingJob:
     """Predict the return of every well-formed message with the trained model saved in ``model_folder``."""
     model = load_return_model(messages.sparkSession, model_folder)
-    predicted = predict_returns(parse_applications(messages, MODEL_FIELDS), model)
+    parsed = new_arrivals(_slim(parse_applications(messages, MODEL_FIELDS), *MODEL_FIELDS), "message_id")
     schema = "message_id BIGINT, grade STRING, predicted_roi DOUBLE"
-    return append_checked(_once(predicted, "grade", "predicted_roi"), destination, schema, interval=interval)
+    return append_checked(parsed, destination, schema, PARQUET, interval, partial(predict_returns, model=model))
 
 
 def stream_hourly_scores(
@@ -86,7 +95,7 @@ def stream_hourly_scores(
     # Whole thousandths add up exactly, so the mean does not depend on how the messages fall into batches.
     thousandths = F.when(is_accepted, F.rint(F.col("score") * 1000))
     hourly = (
-        _scored(messages, template, nodes)
+        _scored_once(messages, template, nodes)
         .groupBy(utc_floor(F.coalesce("sent_at", "received_at"), HOUR).alias("hour_start"))
         .agg(
             F.count("*").alias("messages"),
@@ -105,7 +114,7 @@ def stream_member_scores(
     """Keep each member's totals and the prediction for their most recently sent application."""
     last = F.max(F.struct(F.coalesce("sent_at", "received_at").alias("at"), "message_id", "score"))
     members = (
-        accepted(_scored(messages, template, nodes))
+        accepted(_scored_once(messages, template, nodes))
         .groupBy("member_id")
         .agg(
             F.count("*").alias("applications"),

@@ -1,13 +1,13 @@
 """The recommender's speed layer: rankings, lists and factors that follow the stream of crawl replies."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.columns import let
 from playledger.operators.crawl.replies import fresh_libraries, newest_usable, unwrap_recent
 from playledger.operators.games.factors import FactorModel
-from playledger.operators.games.least_squares import fold_in, gram, normal_equations, solution
+from playledger.operators.games.least_squares import fold_in, gram, normal_equations, solution, start_vector
 from playledger.operators.games.libraries import PACKED_GAMES, listed_games, once_each, only_played, plays_of, pool
 from playledger.operators.games.lists import nest
 from playledger.operators.games.popular import global_order
@@ -17,17 +17,23 @@ from playledger.streaming.batches import DEFAULT_INTERVAL, Batch, StreamingJob,
 from playledger.workspace import concurrently, materialize
 
 RANKING_TABLE = "popular_ranking"
+ACCOUNTS_PER_BUCKET = 100_000
+ROUNDS_PER_BATCH = 2
 
 _SEED_WRITE = "seed"
 _LISTS = "steamid STRING, list ARRAY<STRUCT<rank: INT, appid: BIGINT, score: DOUBLE, known_games: BIGINT>>"
-_PLAYERS = f"steamid STRING, games {PACKED_GAMES}, factors ARRAY<DOUBLE>"
+_PLAYERS = "steamid STRING, games ARRAY<STRUCT<appid: BIGINT, minutes: BIGINT, times: BIGINT>>, factors ARRAY<DOUBLE>"
 _GAMES = "game_id BIGINT, observations BIGINT, products ARRAY<DOUBLE>, targets ARRAY<DOUBLE>, factors ARRAY<DOUBLE>"
 
 
 def _exchange(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The ``new`` rows with ``sign`` 1, and with ``sign`` -1 the ``old`` rows of the same accounts."""
-    leaving = old.join(new, "steamid", "semi").withColumn("sign", F.lit(-1))
-    return leaving.unionByName(new.withColumn("sign", F.lit(1)))
+    """The ``new`` rows with ``sign`` 1, and the ``old`` ones that they replace with ``sign`` -1."""
+    return old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
+
+
+def _by_account(spark: SparkSession, folder: str, schema: str) -> KeyedTable:
+    """A table of which a micro-batch reads only the buckets of its own accounts."""
+    return KeyedTable(spark, folder, schema, ["steamid"], bucket_rows=ACCOUNTS_PER_BUCKET)
 
 
 def _recent_play(replies: DataFrame) -> DataFrame:
@@ -44,7 +50,7 @@ def stream_popular_games(
     Minutes are lifetime totals, so a batch adds the libraries that it brings and subtracts the ones they replace.
     """
     spark = replies.sparkSession
-    libraries = KeyedTable(spark, f"{folder}/libraries", f"steamid STRING, games {PACKED_GAMES}", ["steamid"])
+    libraries = _by_account(spark, f"{folder}/libraries", f"steamid STRING, games {PACKED_GAMES}")
     totals = KeyedTable(spark, f"{folder}/totals", "appid BIGINT, play_time BIGINT, owners BIGINT", ["appid"])
 
     def summed(signed: DataFrame) -> DataFrame:
@@ -56,7 +62,7 @@ def stream_popular_games(
 
     def write(batch: Batch) -> None:
         fresh, write_id = batch.rows.select("steamid", listed_games().alias("games")), batch.write_id
-        changes = summed(_exchange(libraries.read(before=write_id), fresh))
+        changes = summed(_exchange(libraries.lookup(fresh, before=write_id), fresh))
         earlier = totals.read(before=write_id).toDF("appid", "earlier_play_time", "earlier_owners")
         sums = {name: F.col(name) + F.zeroifnull(f"earlier_{name}") for name in ("play_time", "owners")}
         updated = changes.join(earlier, "appid", "left").withColumns(sums)
@@ -90,20 +96,22 @@ class IncrementalFactors:
     """A factor model in ``folder`` that learns from new play without going over the old again.
 
     Each game keeps the sums from which its vector is solved. A batch fits its accounts to the current games, exchanges
-    these accounts' old share of the sums for the new one, and solves again the games concerned, new ones included.
+    these accounts' old share of the sums for the new one, and solves again the games concerned, in
+    ``ROUNDS_PER_BATCH`` turns. A new game starts from a seeded vector, so accounts with only new games count too.
     """
 
     def __init__(self, model: FactorModel, triples: DataFrame, index: DataFrame, folder: str):
         """Open the model; if it is new, start it from a batch ``model`` and the ``triples`` that this was fitted to."""
         self.spark, self.settings = index.sparkSession, model.settings
-        self.players = KeyedTable(self.spark, f"{folder}/players", _PLAYERS, ["steamid"])
+        self.players = _by_account(self.spark, f"{folder}/players", _PLAYERS)
         self.games = KeyedTable(self.spark, f"{folder}/games", _GAMES, ["game_id"])
         self._gram = KeyedTable(self.spark, f"{folder}/gram", "id BIGINT, products ARRAY<DOUBLE>", ["id"])
         if self.games.is_new():
             self._seed(model, triples, index)
 
     def _seed(self, model: FactorModel, triples: DataFrame, index: DataFrame) -> None:
-        plays = triples.groupBy("user_idx", F.col("game_id").alias("appid")).agg(F.max("playtime").alias("minutes"))
+        totals = F.sum("playtime").alias("minutes"), F.count("*").alias("times")
+        plays = triples.groupBy("user_idx", F.col("game_id").alias("appid")).agg(*totals)
         histories = nest(plays, "user_idx").withColumnRenamed("list", "games")
         self.players.upsert(model.accounts(index).join(histories, "user_idx"), _SEED_WRITE)
         players = self.players.read().withColumn("sign", F.lit(1))
@@ -117,22 +125,34 @@ class IncrementalFactors:
         plays = signed_players.select("sign", "factors", F.inline("games")).withColumnRenamed("appid", "game_id")
         return normal_equations(plays, "game_id", self.settings)
 
-    def update(self, recent: DataFrame, write_id: str) -> None:
-        """Learn from one row of ``recent`` games per account. Redoing the last update changes nothing."""
-        games = self.games.read(before=write_id)
-        fitted = fold_in(plays_of(recent), games, self.settings).drop("known_games")
-        players = materialize(recent.select("steamid", "games").join(fitted, "steamid", "left"))
-
-        signed = materialize(_exchange(self.players.read(before=write_id), players).where("factors IS NOT NULL"))
-        shared = np.array(self._gram.read(before=write_id).first().products) + gram(signed, self.settings.rank)
+    def _solved_games(self, signed_players: DataFrame, games: DataFrame, shared: np.ndarray) -> DataFrame:
+        """The games of these players, with the players' shares added to or taken from the sums in ``games``."""
         earlier = games.select("game_id", F.struct("observations", "products", "targets").alias("earlier"))
         sums = {
             name: F.coalesce(F.zip_with(name, f"earlier.{name}", lambda change, total: change + total), name)
             for name in ("products", "targets")
         }
         sums["observations"] = F.col("observations") + F.zeroifnull("earlier.observations")
-        solved = self._game_sums(signed).join(earlier, "game_id", "left").withColumns(sums)
-        solved = solved.withColumn("factors", solution(shared, self.settings))
+        summed = self._game_sums(signed_players).join(earlier, "game_id", "left").withColumns(sums).drop("earlier")
+        return materialize(summed.withColumn("factors", solution(shared, self.settings)))
+
+    def update(self, recent: DataFrame, write_id: str) -> None:
+        """Learn from one row of ``recent`` games per account. Redoing the last update changes nothing."""
+        plays, games = plays_of(recent), self.games.read(before=write_id)
+        once = F.transform("games", lambda game: game.withField("times", F.lit(1).cast("bigint"))).alias("games")
+        replaced = materialize(self.players.lookup(recent, before=write_id))
+        earlier_gram = np.array(self._gram.read(before=write_id).first().products)
+
+        known = games.where(F.col("observations") > 0).select("game_id", "factors")
+        new = plays.select(F.col("appid").alias("game_id")).distinct().join(known, "game_id", "anti")
+        vectors = known.union(new.withColumn("factors", start_vector("game_id", self.settings)))
+        for _ in range(ROUNDS_PER_BATCH):
+            fitted = fold_in(plays, vectors, self.settings).drop("known_games")
+            players = materialize(recent.select("steamid", once).join(fitted, "steamid", "left"))
+            signed = _exchange(replaced, players).where("factors IS NOT NULL")
+            shared = earlier_gram + gram(signed, self.settings.rank)
+            solved = self._solved_games(signed, games, shared)
+            vectors = known.join(solved, "game_id", "anti").union(solved.select("game_id", "factors"))
         writes = [
             lambda: self.games.upsert(solved, write_id),
             lambda: self.players.upsert(players, write_id),
@@ -143,7 +163,8 @@ class IncrementalFactors:
     def factors(self) -> DataFrame:
         """One row per account (``kind`` user) and per game: its ``id``, its number of plays and its ``factors``."""
         users = self.players.read().where("factors IS NOT NULL")
-        users = users.select(F.lit("user"), "steamid", F.size("games").cast("bigint"), "factors")
+        plays = F.aggregate("games.times", F.lit(0).cast("bigint"), lambda total, times: total + times)
+        users = users.select(F.lit("user"), "steamid", plays, "factors")
         games = self.games.read().where(F.col("observations") > 0)
         games = games.select(F.lit("game"), F.col("game_id").cast("string"), "observations", "factors")
         return users.union(games).toDF("kind", "id", "observations", "factors")

@@ -1,5 +1,6 @@
 """The shared folder where jobs cut lineage, and the few facts about the cluster that jobs size themselves by."""
 
+import logging
 import re
 import tempfile
 import uuid
@@ -11,7 +12,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OUTPUT_SETTING = "spark.playledger.output.dir"
 
 T = TypeVar("T")
 
@@ -28,8 +32,12 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, requested: str | None = None) -> str:
-    """The caller's output folder, or a new one in the shared folder."""
-    return requested or f"{shared_root(spark)}/output-{uuid.uuid4().hex}"
+    """The caller's output folder, or a new one below ``spark.playledger.output.dir`` or else the shared folder."""
+    if requested:
+        return requested
+    folder = f"{spark.conf.get(OUTPUT_SETTING, None) or shared_root(spark)}/output-{uuid.uuid4().hex}"
+    log.info("no output folder was named, so this job writes to %s", folder)
+    return folder
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -1,10 +1,8 @@
 """The crawl and its files. The site, its pages and the API key are made up; nothing here touches a network."""
 
-import io
-import json
-import urllib.error
-import urllib.request
-from email.message import Message
+import http.client
+from email import message_from_string
+from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
@@ -54,31 +52,60 @@ def test_no_more_tasks_fetch_than_the_caller_allows(spark):
     assert [row[0] for row in fetched] == list(range(100)) and {row[2] for row in fetched} == {"0", "1", "2"}
 
 
+def test_an_answer_that_cannot_be_stored_fails_only_its_own_request(spark):
+    answers = [(200, "x" * 2**24), (200, "\ud800"), (200, b"bytes"), ("OK", ""), None, (2**40, ""), (404, None)]
+    transport = Transport(lambda: lambda request: answers[request["id"]])
+    fetched = fetch_documents(spark.range(len(answers)), transport, max_parallel=1)
+    expected = [(0, 200, 2**24, False), *[(number, None, None, True) for number in range(1, 6)], (6, 404, None, False)]
+    assert_rows(fetched.selectExpr("id", "http_status", "length(body)", "error IS NOT NULL"), expected)
+
+
 @pytest.fixture
-def sent(monkeypatch):
-    """The requests made during a test, each of which gets an error page."""
-    requests = []
+def connections(monkeypatch):
+    """The connections opened during a test. They redirect ``/old``, and answer all else with an error page."""
+    opened = []
+
+    class Connection:
+        def __init__(self, host, timeout):
+            self.host, self.sent, self.stale = host, [], False
+            opened.append(self)
+
+        def request(self, method, target, body, headers):
+            if self.stale:
+                raise http.client.RemoteDisconnected()
+            self.sent.append((method, target, body))
 
-    def refuse(request, timeout):
-        requests.append(request)
-        raise urllib.error.HTTPError(request.full_url, 429, "busy", Message(), io.BytesIO("später".encode()))
+        def getresponse(self):
+            status = 302 if self.sent[-1][1] == "/old" else 429
+            return SimpleNamespace(status=status, headers=message_from_string("Location: /new"), read="später".encode)
 
-    monkeypatch.setattr(urllib.request, "urlopen", refuse)
-    return requests
+        def close(self):
+            self.stale = True
 
+    monkeypatch.setattr(http.client, "HTTPSConnection", Connection)
+    return opened
 
-def test_the_http_transport_adds_its_parameters_and_returns_error_pages(sent):
+
+def test_the_http_transport_adds_its_parameters_and_returns_error_pages(connections):
     fetch = http_transport({"key": "made up"}).connect()
     assert fetch({"url": "https://api.example/owned?steamid=1"}) == (429, "später")
-    assert sent[0].full_url == "https://api.example/owned?steamid=1&key=made+up"
+    assert (connections[0].host, connections[0].sent) == ("api.example", [("GET", "/owned?steamid=1&key=made+up", None)])
     with pytest.raises(ValueError):
         fetch({"url": "file:///etc/hostname"})
 
 
-def test_the_http_service_posts_json_and_reports_each_failed_call(sent):
+def test_a_connection_is_kept_through_redirects_and_replaced_when_the_server_closes_it(connections):
+    fetch = http_transport().connect()
+    fetch({"url": "https://api.example/old"})
+    connections[0].close()
+    assert fetch({"url": "https://api.example"})[0] == 429
+    assert [[target for _, target, _ in one.sent] for one in connections] == [["/old", "/new"], ["/"]]
+
+
+def test_the_http_service_posts_over_one_connection_and_reports_each_failed_call(connections):
     outcomes = http_service("https://scorer.example/")()(["{}", '{"term": 36}'])
     assert [str(outcome) for outcome in outcomes] == ["HTTP status 429"] * 2
-    assert sent[1].get_method() == "POST" and json.loads(sent[1].data) == {"term": 36}
+    assert [one.sent for one in connections] == [[("POST", "/", b"{}"), ("POST", "/", b'{"term": 36}')]]
 
 
 @pytest.mark.parametrize(

@@ -15,7 +15,7 @@ from playledger.plans import model as jobs
 from playledger.plans import serving
 from playledger.plans.sql import equivalent_sql
 from playledger.sources.jsonl import read_jsonl
-from tests.support import assert_rows, frame, rows_of, run_sql
+from tests.support import AS_IF_LARGE, assert_rows, frame, rows_of, run_sql, settings
 
 TRIPLES = "user_idx BIGINT, game_id BIGINT, playtime BIGINT"
 
@@ -109,6 +109,12 @@ def test_personal_lists_keep_gaps_and_repeats_and_are_sorted(spark, odd, tmp_pat
     with pytest.raises(AnalysisException, match="already exists"):
         serving.recommend_collaborative(spark, odd.data, str(tmp_path))
 
+    user = max(expected, key=lambda row: row[0])[0]
+    asked = frame(spark, "user_id STRING", [(user,), (user,), ("unknown",)])
+    page = rows_of(serving.serve_collaborative_lists(spark, odd.data, str(tmp_path), asked, rebuild=False))
+    own = sorted((row[1], row[4]) for row in expected if row[0] == user)
+    assert [(*row[:3], row[5]) for row in page] == [(user, position, *pick) for position, pick in enumerate(own, 1)]
+
 
 def test_hybrid_lists_blend_both_rankings(spark, odd):
     ranks, owned = defaultdict(lambda: defaultdict(lambda: [None, None])), grouped(stated(odd.data, "plays"))
@@ -165,24 +171,30 @@ def test_the_model_finds_more_hidden_games_than_popularity(spark, sample_data):
     assert [row for row in trials if row[5]] == [max(trials, key=lambda row: row[3])]
 
 
-@pytest.mark.parametrize(
-    ("first_id", "options"),
-    [(0, {}), (2**40, {}), (0, {"max_triples_per_key": 20})],
-    ids=["MLlib", "wide ids", "heavy key"],
-)
-def test_either_solver_finds_planted_tastes_and_solves_the_same_equations(spark, first_id, options):
+def planted_tastes(first_id):
     random = Random(1)
-    triples = [
+    return [
         (first_id + user, 100 * (user % 2) + game, random.randrange(50, 500))
         for user in range(40)
         for game in [0, 0, *random.sample(range(1, 8), 4)]
     ]
-    model = fit_factors(frame(spark, TRIPLES, triples), FactorSettings(rank=3, iterations=3), **options)
+
+
+@pytest.mark.parametrize("first_id", [0, 2**40], ids=["small ids", "wide ids"])
+def test_the_solver_finds_planted_tastes_and_solves_its_equations(spark, first_id):
+    triples = frame(spark, TRIPLES, planted_tastes(first_id))
+    model = fit_factors(triples, FactorSettings(rank=3, iterations=3))
     assert all(game // 100 == user % 2 for user, _, game, _ in rows_of(model.recommend(k=5)))
-    refitted = fold_in(frame(spark, TRIPLES, triples).toDF("steamid", "appid", "minutes"), model.games, model.settings)
+    refitted = fold_in(triples.toDF("steamid", "appid", "minutes"), model.games, model.settings)
     assert np.allclose([row[2] for row in rows_of(refitted)], [row[1] for row in rows_of(model.users)], atol=1e-4)
 
 
+def test_lists_do_not_depend_on_partitions_broadcasts_or_split_keys(spark, sample):
+    with settings(spark, AS_IF_LARGE | {"spark.sql.execution.arrow.maxRecordsPerBatch": "500"}):
+        lists = rows_of(fit_factors(frame(spark, TRIPLES, sample.triples).repartition(13)).recommend())
+    assert [row[:3] for row in lists] == [(user, *pick[:2]) for user in sample.users for pick in sample.best(user)]
+
+
 def test_the_newest_finished_version_is_loaded_even_if_it_has_no_plays(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         FactorModel.load(spark, str(tmp_path))

@@ -89,6 +89,12 @@ def test_majorities_count_each_neighbour_once_over_many_hops(spark):
     assert_rows(graph.spread_labels(*tables, True), expected)
 
 
+def test_a_long_chain_is_followed_to_its_end_and_never_back(spark):
+    links = frame(spark, "src INT, dst INT", [(node, other) for node in range(100) for other in (node + 1, node // 2)])
+    reached = graph.spread_labels(links, frame(spark, "node INT, label INT", [(0, 7)]), False)
+    assert_rows(reached.select("node", "label", "hops"), [(node, 7, node) for node in range(101)])
+
+
 def page_rank(iterations):
     friends, count = Counter(owner for owner, _ in EDGES), len(ACCOUNTS)
     scores = dict.fromkeys(ACCOUNTS, 1 / count)

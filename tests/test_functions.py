@@ -69,6 +69,12 @@ def test_a_value_of_the_wrong_type_costs_only_its_own_field(spark):
         '{"count": "many", "games": [{"id": 1}], "name": "x"}': {"count": None, "games": [{"id": 1}], "name": "x"},
         '{"games": {"id": 1}, "count": 2, "name": 5}': {"count": 2, "games": None, "name": "5"},
         '{"count": "many", "games": [': None,
+        '{"name": "a", "name": "s\\"b", "games": "[{}]", "count": 1.5}': {"count": None, "games": None, "name": 's"b'},
+        '{"count": true, "name": {"a": "b"}, "games": [7, {"id": 1, "id": 2}, {"id": "3"}]}': {
+            "count": None,
+            "games": [None, {"id": 2}, {"id": None}],
+            "name": '{"a":"b"}',
+        },
     }
     assert applied(spark, lambda text: parse_object(text, schema), cases) == cases
 

@@ -9,6 +9,7 @@ import pytest
 from playledger.operators.loans.cleaning import INTEGER_RULES, TEXT_RULES, clean, optional_decimal
 from playledger.operators.loans.scoring import (
     REQUEST_FIELDS,
+    in_process_service,
     score_with_model,
     score_with_own_values,
     score_with_service,
@@ -75,6 +76,14 @@ def test_a_model_too_large_for_an_expression_gives_the_same_scores(spark, odd_da
     assert_matches_sql(scored, odd_data, equivalent_sql("loan_score_all_fields"))
 
 
+def test_every_scorer_rounds_a_tie_the_same_way(spark):
+    nodes = {0: Node(False, "dti", 1.0, 3, 3, 3, 0.0)}
+    nodes |= {key: Node(True, "", 0.0, key, key, key, value) for key, value in {3: 0.0137, 1: 0.037, 2: 0.0118}.items()}
+    model, cleaned = TreeModel(nodes, [0, 1, 2], {}), clean(applications(spark, [{}]), TEXT_RULES)
+    scored = [score_with_model(cleaned, one) for one in (model, replace(model, max_expression_nodes=0))]
+    assert {rows.first().score for rows in [*scored, score_with_service(cleaned, in_process_service(model))]} == {0.063}
+
+
 def test_a_model_with_a_loop_is_refused(spark):
     model = TreeModel({1: Node(False, "dti", 0.0, 1, 1, 1, 0.0)}, [1], {})
     with pytest.raises(ValueError, match="never reaches a leaf"):
@@ -106,6 +115,28 @@ def test_a_failed_call_costs_only_its_own_row(spark):
     ]
 
 
+def test_a_client_that_raises_miscounts_or_returns_no_text_costs_only_the_rows_at_fault(spark):
+    def client(requests):
+        terms = [json.loads(text)["term"] for text in requests]
+        if 1 in terms:
+            raise OSError("overloaded")
+        return [{3: 0.5, 4: "\ud800"}.get(term, '{"data": "0.1"}') for term in terms if term != 2]
+
+    terms = [36, 1, 36, 36, 2, 36, 3, 4, 36]
+    cleaned = clean(applications(spark, [{"term": str(term)} for term in terms]), TEXT_RULES).coalesce(1)
+    scored = rows_of(score_with_service(cleaned, lambda: client).select("application_id", "score", "error"))
+    assert [(score, bool(error)) for _, score, error in scored] == [
+        (0.1, False) if term == 36 else (None, True) for term in terms
+    ]
+
+
+def test_a_rate_beyond_any_double_is_scored_alike_by_the_service_and_the_model(spark, odd_data):
+    cleaned = clean(applications(spark, [{}, {"int_rate": "9" * 400}, {}]), TEXT_RULES).coalesce(1)
+    model, columns = loans.tree_model(spark, odd_data), ["application_id", "score", "error"]
+    by_service = score_with_service(cleaned, in_process_service(model))
+    assert_rows(by_service.select(columns), rows_of(score_with_model(cleaned, model).select(columns)))
+
+
 @pytest.mark.parametrize("job", [loans.loan_feed_publish_plain, loans.loan_feed_publish_keyed])
 def test_the_topic_holds_what_was_published(spark, odd_data, tmp_path, job):
     topic = FolderTopic(str(tmp_path))
@@ -134,6 +165,12 @@ def test_training_sees_only_earlier_loans_and_odd_values_cost_no_row(spark, tmp_
     assert [row[0] for row in predicted] == sorted(later) and all(-0.3 < row[2] < 0.4 for row in predicted)
 
 
+def test_every_category_is_learned(spark, as_if_large):
+    archive = applications(spark, [{"purpose": f"p{number % 200}", "roi": number % 2 * 0.4} for number in range(600)])
+    predicted = predict_returns(archive, train_return_model(archive)).toPandas()
+    assert len(predicted) == 600 and (predicted.roi - predicted.predicted_roi).abs().max() < 0.01
+
+
 def test_training_needs_a_settled_loan(spark):
     with pytest.raises(ValueError, match="no settled loan"):
         train_return_model(applications(spark, [{}]))

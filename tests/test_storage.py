@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from playledger.operators.loans.scoring import PREDICTION
 from playledger.plans.predictions import LAYOUTS, member_totals, rebuild_tables
+from playledger.plans.serving import recommend_popular
 from playledger.plans.warehouse import games_overview, load_catalog_file, load_json_table
 from playledger.sources.jsonl import drop_corrupt, read_jsonl
 from playledger.sources.keyed_table import KeyedTable
-from playledger.sources.serving import embedded_database, publish
+from playledger.sources.serving import PROPERTY_PREFIX, URL_SETTING, embedded_database, publish, serving_store
 from playledger.sources.topics import from_kafka_rows
 from playledger.sources.views import query_views
-from playledger.sources.warehouse import TAB_SEPARATED, Warehouse
-from playledger.workspace import CHECKPOINT_SETTING, output_folder, shared_root
-from tests.support import assert_rows, at, frame, plan_of, rows_of
+from playledger.sources.warehouse import TAB_SEPARATED, Lookup, Warehouse
+from playledger.workspace import CHECKPOINT_SETTING, OUTPUT_SETTING, output_folder, shared_root
+from tests.support import assert_rows, at, frame, plan_of, rows_of, settings
 
 PREDICTIONS = [(member % 20, 1000 + member % 2, 500, 0.125, "success") for member in range(60)]
 
@@ -46,6 +47,7 @@ def test_corrupt_lines_are_dropped_whether_or_not_there_are_any(spark, tmp_path,
 
 def test_the_catalog_loads_typed_and_nested(tmp_path, warehouse):
     entry = '{"steam_appid": "7", "required_age": 999, "price": {"final": "5"}, "developers": "x", "genres": [{}]}'
+    entry = entry.replace("{", '{"steam_appid": 6, ', 1)
     expected = [(7, *[None] * 6, 5, None, None, None, 1, None)]
     assert_rows(games_overview(load_catalog_file(warehouse, lines_file(tmp_path, entry[:-1], "", entry))), expected)
     assert_rows(warehouse.read("games_rejects").select("line"), [(entry[:-1],), ("",)])
@@ -125,20 +127,54 @@ def test_a_keyed_table_follows_its_upserts_through_merges_stops_and_repeats(spar
     assert set(table.retired_folders()) == set(map(str, tmp_path.iterdir())) - in_use
 
 
-def test_rows_survive_the_trip_through_a_database_and_a_bad_upload_changes_nothing(spark):
+def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, tmp_path):
+    def opened():
+        return KeyedTable(spark, str(tmp_path), "key BIGINT, value INT", ["key"], max_parts=3, bucket_rows=100)
+
+    for write, keys in enumerate([range(3_000), range(0, 900, 3), [6], [7]]):
+        opened().upsert(frame(spark, "key BIGINT, value INT", [(key, write) for key in keys]), f"stream-{write}")
+    wanted = frame(spark, "key INT", [(key,) for key in (3, 4, 6, 7, -1)])
+    assert_rows(opened().lookup(wanted), [(3, 1), (4, 0), (6, 2), (7, 3)])
+    assert_rows(opened().lookup(wanted.where("key = 7"), before="stream-3"), [(7, 0)])
+    assert spark.read.parquet(*opened().lookup(wanted.where("key = 4")).inputFiles()).count() < 250
+
+
+def test_rows_survive_the_trip_through_a_database_and_are_keyed_there(spark):
     database, schema = embedded_database(spark, "round_trip"), "user_id STRING, rank BIGINT, name STRING"
-    names = [None, "", "it's \"x\"", "ñ☺😀", "x" * 40_000]
+    names, key = [None, "", "it's \"x\"", "ñ☺😀", "x" * 40_000], Lookup(("user_id", "rank"), unique=True)
     rows = [("70000000000000001", rank, name) for rank, name in enumerate(names)]
     for _ in range(2):
-        assert_rows(publish(database, "lists", frame(spark, schema, rows), ["user_id", "rank"]), rows)
+        assert_rows(publish(database, "lists", frame(spark, schema, rows), key), rows)
     with pytest.raises(ValueError, match="repeat a key"):
-        publish(database, "lists", frame(spark, schema, rows * 2), ["user_id", "rank"])
+        publish(database, "lists", frame(spark, schema, rows * 2), key)
+    with pytest.raises(Exception, match="duplicate key"):
+        frame(spark, schema, rows).write.jdbc("jdbc:derby:memory:round_trip", "lists", "append")
     assert_rows(database.read("lists").where("name = ''"), [rows[1]])
 
 
-def test_an_incomplete_upload_is_noticed(spark):
+@pytest.mark.parametrize("kind", ["warehouse", "database"])
+def test_a_failed_or_incomplete_upload_leaves_the_old_rows(spark, warehouse, kind):
+    store = warehouse if kind == "warehouse" else embedded_database(spark, "atomic")
+    store.load("numbers", spark.range(10))
+    with pytest.raises(Exception, match="planned stop"):
+        store.load("numbers", spark.range(5).union(failing(spark.range(5))))
     with pytest.raises(RuntimeError, match="holds 2 rows after an upload of 3"):
-        publish(SimpleNamespace(load=lambda name, rows: rows.limit(2)), "lists", spark.range(3))
+        publish(store, "numbers", spark.range(2), stored_rows=3)
+    assert_rows(store.read("numbers"), [(number,) for number in range(10)])
+    if kind == "database":
+        assert_rows(store.read("(SELECT tablename FROM sys.systables WHERE tabletype = 'T') own"), [("NUMBERS",)])
+
+
+def test_the_session_names_the_database_and_its_properties(spark, odd_data):
+    embedded_database(spark)
+    with settings(spark, {URL_SETTING: "jdbc:derby:memory:named", f"{PROPERTY_PREFIX}create": "true"}):
+        published = rows_of(recommend_popular(spark, odd_data, table="charts"))
+    assert published and rows_of(spark.read.jdbc("jdbc:derby:memory:named", "charts")) == published
+
+
+def test_a_cluster_never_publishes_elsewhere_for_want_of_a_database():
+    with pytest.raises(RuntimeError, match=URL_SETTING):
+        serving_store(SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"), conf={}), relational=True)
 
 
 def test_views_last_for_one_statement_and_arguments_are_bound(spark):
@@ -157,6 +193,8 @@ def test_kafka_records_get_ids_that_differ_between_partitions(spark):
 def test_jobs_work_in_the_folder_that_the_session_names(spark):
     named = spark.conf.get(CHECKPOINT_SETTING, None)
     assert output_folder(spark).startswith(named or spark.sparkContext.getCheckpointDir())
+    with settings(spark, {OUTPUT_SETTING: "/results"}):
+        assert output_folder(spark).startswith("/results/")
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():

@@ -1,11 +1,14 @@
 """Streams give the result of a batch over the same rows, wherever the batches end and even if one is done twice."""
 
 import json
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 from pyspark.sql.streaming import DataStreamWriter
 
 from playledger.operators.games.factors import FactorModel
@@ -15,11 +18,12 @@ from playledger.plans.sql import equivalent_sql
 from playledger.sources.inputs import read_inputs
 from playledger.sources.topics import FolderTopic
 from playledger.sources.warehouse import Warehouse
+from playledger.streaming import recommender
 from playledger.streaming.batches import Destination
 from playledger.streaming.loans import stream_score_with_model
 from tests import odd_rows
 from tests.odd_rows import library, message, reply
-from tests.support import assert_matches_sql, assert_rows, frame, rows_of, run_sql, write_inputs
+from tests.support import assert_matches_sql, assert_rows, data_folder, frame, rows_of, run_sql, write_inputs
 
 TABLES = odd_rows.tables()
 STREAMED = ("api_responses", "loan_messages")
@@ -62,6 +66,10 @@ def feed(spark, tmp_path):
     return Feed(spark, tmp_path)
 
 
+def stated(data, name):
+    return rows_of(run_sql(data, equivalent_sql(name)))
+
+
 def payloads():
     """The fields of each message that is one JSON object, by message id."""
     parsed = {}
@@ -121,7 +129,26 @@ def test_the_trained_model_scores_a_stream_as_it_scores_a_batch(spark, feed):
     assert_rows(streamed, rows_of(expected.select("application_id", "grade", "predicted_roi")))
 
 
-def test_a_running_stream_takes_up_new_messages_and_starts_over_only_on_request(spark, odd_data, tmp_path):
+def test_streamed_predictions_follow_the_returns_of_each_common_grade(spark):
+    data = data_folder("sf0.1")
+    settled = "SELECT grade, roi FROM loan_applications WHERE isfinite(roi) AND applied_at < '2023-10-01 00:00:00+00'"
+    training = run_sql(data, settled).to_pandas().groupby("grade").roi.agg(["mean", "size"])
+    predicted = streams.stream_loan_score_trained(spark, data).toPandas().groupby("grade").predicted_roi.mean()
+    common = training[training["size"] >= training["size"].sum() / 10]
+    assert len(common) > 1 and (predicted[common.index] - common["mean"]).abs().max() <= 0.012
+
+
+def test_a_message_that_breaks_the_client_does_not_hold_up_the_stream(spark, feed):
+    def client(requests):
+        return [json.dumps({"data": json.loads(text)["int_rate"] / 100}) for text in requests]
+
+    job = partial(streams.loan_stream_score_service, service=lambda: client)
+    feed.run(job, loan_messages=[message(1), message(2, int_rate="9" * 400), message(3)])
+    assert feed.run(job, loan_messages=[message(4)]).count() == 3
+    assert_rows(Warehouse(spark, feed.output).read("service_scores_rejects").select("message_id"), [(2,)])
+
+
+def test_a_running_stream_takes_up_new_messages_and_starts_over_only_on_request(spark, odd_data, tmp_path, capsys):
     topic, warehouse = FolderTopic(f"{tmp_path}/loan_messages.parquet"), Warehouse(spark, f"{tmp_path}/warehouse")
     inputs = read_inputs(spark, odd_data, "feature_template", "model_nodes")
     write_inputs(tmp_path, loan_messages=[message(1)])
@@ -134,17 +161,20 @@ def test_a_running_stream_takes_up_new_messages_and_starts_over_only_on_request(
         job.queries[0].processAllAvailable()
         assert job.read().count() == 2 and sorted(job.read().inputFiles()) == sorted(files)
         assert "rocksdbSstFileSize" in job.queries[0].lastProgress["stateOperators"][0]["customMetrics"]
+        job.queries[0].explain()
+        assert not re.search("Python|Arrow", capsys.readouterr().out)
     finally:
         job.stop()
     again = stream_score_with_model(topic.subscribe(spark), *inputs, Destination(warehouse, reset=True), None).finish()
     assert again.count() == 2 and not set(again.inputFiles()) & set(files)
 
 
-def best_vector(minutes, others):
-    """The vector that minimises the model's objective for these minutes, with the ``others`` held fixed."""
-    matrix, confidence = np.array(list(others.values())), np.array([1 + 0.01 * minutes.get(key, 0) for key in others])
-    system = (matrix.T * confidence) @ matrix + 0.01 * len(minutes) * np.eye(matrix.shape[1])
-    return np.linalg.solve(system, (matrix.T * confidence) @ [key in minutes for key in others])
+def best_vector(plays, others):
+    """The vector that minimises the model's objective for plays of (key, minutes), with the ``others`` held fixed."""
+    matrix, played = np.array(list(others.values())), np.array([others[key] for key, _ in plays])
+    weights = 0.01 * np.array([minutes for _, minutes in plays])
+    system = matrix.T @ matrix + (played.T * weights) @ played + 0.01 * len(plays) * np.eye(matrix.shape[1])
+    return np.linalg.solve(system, played.T @ (1 + weights))
 
 
 def recent_play(data):
@@ -163,7 +193,7 @@ def test_fresh_accounts_get_the_list_of_their_newest_reply(spark, feed):
     games, expected = dict(rows_of(FactorModel.load(spark, f"{feed.output}/factor_model").games)), []
     for account, plays in sorted(recent_play(feed.data).items()):
         if known := {game: minutes for game, minutes in plays.items() if game in games}:
-            scores = dict(zip(games, np.array(list(games.values())) @ best_vector(known, games)))
+            scores = dict(zip(games, np.array(list(games.values())) @ best_vector(list(known.items()), games)))
             best = enumerate(sorted(games, key=scores.get, reverse=True)[:10], 1)
             expected += [(account, rank, game, pytest.approx(scores[game]), len(known)) for rank, game in best]
     assert lists == expected
@@ -172,17 +202,44 @@ def test_fresh_accounts_get_the_list_of_their_newest_reply(spark, feed):
     assert rows_of(feed.run(streams.stream_recommend_fresh_users, api_responses=[idle])) == lists[10:]
 
 
+def test_fresh_lists_hold_more_of_an_accounts_games_than_the_popular_list(spark, sample_data):
+    lists, plays = rows_of(streams.stream_recommend_fresh_users(spark, sample_data)), recent_play(sample_data)
+    audience = Counter(game for _, game in {row[:2] for row in stated(sample_data, "training_triples")})
+    accounts = {row[0] for row in lists}
+    popular = sum(game in plays[account] for game, _ in audience.most_common(10) for account in accounts)
+    assert len(lists) >= 500 and sum(game in plays[account] for account, _, game, *_ in lists) > popular
+
+
 def test_game_factors_kept_from_sums_equal_those_solved_from_all_current_play(feed):
     feed.run_with_a_stop(streams.stream_update_factors)
-    newcomer = reply(999, "newcomer", "recent", 999, library("newcomer", (10, 300), (20, 50), (777, 600)))
-    factors = rows_of(feed.run(streams.stream_update_factors, api_responses=[newcomer]))
-    users, games = ({row[1]: row[3] for row in factors if row[0] == kind} for kind in ("user", "game"))
-
-    plays, accounts = defaultdict(dict), dict(TABLES["user_index"])
-    for user, game, minutes in rows_of(run_sql(feed.data, equivalent_sql("training_triples"))):
-        plays[accounts[user]][game] = minutes
-    plays |= recent_play(feed.data)
+    libraries = {"newcomer": [(10, 300), (20, 50), (777, 600)], "pioneer": [(888, 200), (999, 100)]}
+    arrivals = [reply(999, name, "recent", 999, library(name, *games)) for name, games in libraries.items()]
+    factors = rows_of(feed.run(streams.stream_update_factors, api_responses=arrivals))
+    users, games = ({row[1]: np.array(row[3]) for row in factors if row[0] == kind} for kind in ("user", "game"))
+    assert users["pioneer"] @ games["888"] > max(0, users["pioneer"] @ games["10"])
+
+    plays, accounts, numbers = defaultdict(list), dict(TABLES["user_index"]), {}
+    for user, game, minutes in stated(feed.data, "training_triples"):
+        if numbers.setdefault(accounts[user], user) == user:
+            plays[accounts[user]].append((game, minutes))
+    plays |= {account: list(own.items()) for account, own in recent_play(feed.data).items()}
     assert set(users) == {account for account in plays if plays[account]}
-    for game in (10, 20, 777):
-        minutes = {account: plays[account][game] for account in users if game in plays[account]}
-        assert np.allclose(games[str(game)], best_vector(minutes, users))
+    for game in (10, 20, 777, 888, 999):
+        own = [(account, minutes) for account in users for played, minutes in plays[account] if played == game]
+        assert np.allclose(games[str(game)], best_vector(own, users))
+
+
+def test_a_batch_of_one_account_reads_only_its_own_share_of_the_stored_libraries(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(recommender, "ACCOUNTS_PER_BUCKET", 50)
+    stored = [(str(number), 1, [{"appid": 10, "playtime_forever": 1}]) for number in range(400)]
+    data, read = write_inputs(tmp_path / "data", owned_games=stored, api_responses=[]), set()
+    streams.stream_popular_games(spark, data, f"{tmp_path}/output")
+
+    def recording(reader, *paths, parquet=DataFrameReader.parquet, **options):
+        read.update(path for path in paths if "/libraries/" in path)
+        return parquet(reader, *paths, **options)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", recording)
+    write_inputs(tmp_path / "data", api_responses=[reply(1, "7", "owned", 1, library("7", (10, 101)))])
+    assert_rows(streams.stream_popular_games(spark, data, f"{tmp_path}/output"), [(10, 500, 1)])
+    assert spark.read.parquet(*read).count() < 80
