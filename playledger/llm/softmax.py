@@ -110,9 +110,12 @@ class Ftrl:
 
 
 def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The temperature with the least log loss. Labels are softened as by Platt, so no errors do not mean certainty."""
+    """The temperature with the least log loss.
+
+    Labels are softened as by Platt, so that no errors do not mean certainty: all wrong classes share one assumed error.
+    """
     count, classes = logits.shape
-    targets = (np.eye(classes)[labels] * count + 1) / (count + classes)
+    targets = np.where(np.eye(classes, dtype=bool)[labels], count + 1, 1 / max(classes - 1, 1)) / (count + 2)
     losses = [-(targets * np.log(softmax(logits / temperature) + 1e-300)).sum() for temperature in _TEMPERATURES]
     return float(_TEMPERATURES[np.argmin(losses)])
 
