@@ -1,4 +1,4 @@
-"""Find licence notices paragraph by paragraph. The scan is one projection of built-in functions and needs no shuffle.
+"""Find licence notices paragraph by paragraph. The scan uses built-in functions alone and needs no shuffle.
 
 A sparse logistic regression on word unigrams and bigrams gives each paragraph a family of licences or the class
 *unknown*. A family is confirmed only if the paragraph also holds most of the bigrams of one of its templates.
@@ -84,7 +84,7 @@ def _grams_of(spark: SparkSession, texts: list[str]) -> dict[str, list[str]]:
 
 
 def _examples(family: notices.Family) -> Iterator[str]:
-    grants = [grant.format(name) for name in family.names for grant in notices.GRANTS]
+    grants = [grant.format(name) for name in family.names + family.identifiers for grant in notices.GRANTS]
     wordings = [*map(notices.IDENTIFIER_LINE.format, family.identifiers), *family.passages]
     for example in grants + 3 * wordings:
         yield example
@@ -169,7 +169,7 @@ def _classify(grams: Column, model: LicenseModel) -> Column:
     return let(logits, best_of)
 
 
-def _findings(text: Column, model: LicenseModel, min_probability: float, min_similarity: float) -> Column:
+def _findings(paragraphs: Column, model: LicenseModel, min_probability: float, min_similarity: float) -> Column:
     in_templates = [gram for own in model.templates.values() for template in own for gram in template]
     vocabulary = sorted({word for gram in [*model.weights, *in_templates] for word in gram.split()})
     templates = _constant(model.templates, "map<string, array<array<string>>>")
@@ -191,7 +191,7 @@ def _findings(text: Column, model: LicenseModel, min_probability: float, min_sim
         grams = _grams(_words(paragraph), vocabulary)
         return let(grams, lambda own: let(_classify(own, model), lambda best: finding(own, number, best)))
 
-    return F.array_compact(F.transform(_paragraphs(text), examine))
+    return F.array_compact(F.transform(paragraphs, examine))
 
 
 def scan_licenses(
@@ -204,8 +204,9 @@ def scan_licenses(
     likeliest confirmed finding; of equally likely ones, the first. Without one, as for a null or empty text, it is
     ``unknown`` and has null figures. Rows are scanned one by one, so repeated rows get the same result.
     """
-    findings = _findings(F.col("row")[text], model, min_probability, min_similarity)
-    scanned = with_computed(wrap(docs), findings=findings)
+    # As a single step, Spark would scan a local table while planning, before it has folded the model's constants.
+    split = with_computed(wrap(docs), paragraphs=_paragraphs(F.col("row")[text]))
+    scanned = with_computed(split, findings=_findings(F.col("paragraphs"), model, min_probability, min_similarity))
     confirmed = F.filter("findings", lambda found: found["confirmed"])
     top = F.array_max(confirmed["probability"])
     best = F.get(F.filter(confirmed, lambda found: found["probability"] == top), 0)
