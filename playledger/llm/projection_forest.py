@@ -4,7 +4,9 @@ Each node splits its unit vectors by a random hyperplane through the origin, and
 plane follows from its id, so tasks route their own vectors and only the sizes of nodes are shuffled. A node is a leaf
 once it is small, or so tight that planes hardly part it. Leaves are compared exactly, large ones tile by tile.
 
-A pair is judged only in the first leaf that holds both, so links are counted inside tasks and never listed.
+A pair is judged only in the first leaf that holds both, so links are counted inside tasks and never listed. Vectors
+within half the threshold's angle of a large leaf's centre are all linked by the triangle inequality. They form a
+*clique*, whose pairs are counted without being compared.
 """
 
 import math
@@ -13,22 +15,24 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playledger.functions.columns import let
 from playledger.llm.arrays import bounds_of, key_groups, scramble
 from playledger.llm.frames import Batches, map_sorted, settle
 from playledger.operators.graph import connected_components
 from playledger.operators.ragged import from_matrix, owners, to_matrix, unpack
-from playledger.operators.skew import salted_join
+from playledger.operators.skew import join_dimension, salted_join
 
 _PLANES = 1_024
 _SKETCH = 16
 _VECTORS_AT_ONCE = 512
 _LEVELS_AT_ONCE = 8
 _MIN_SPREAD = 1e-3
+_ROUNDING = 1e-9
 _ROUTED = "point string, nodes array<long>, sketch array<float>"
-_FOUND = "src string, dst string, n_links long"
+_FOUND = "point string, src string, dst string, n_links long"
 
 
 @dataclass(frozen=True)
@@ -111,17 +115,57 @@ def _grow(points: DataFrame, threshold: float, shape: ForestShape) -> DataFrame:
         spread = sum(F.var_pop(F.col("sketch")[axis]) for axis in range(_SKETCH)) / _SKETCH
 
 
-def _seats(points: DataFrame, leaves: DataFrame, tile_size: int) -> DataFrame:
-    """Each point in every ``tile`` where it is compared, with all its ``leaves``. A tile has two blocks of one leaf."""
-    blocks = F.ceil(F.col("size") / tile_size).alias("blocks")
-    own = leaves.groupBy("point").agg(F.collect_list(F.struct("leaf", blocks)).alias("own"))
-    block = F.pmod(F.xxhash64("point", "leaf"), F.col("blocks"))
+def _dot(one: Column, other: Column) -> Column:
+    return F.aggregate(F.zip_with(one, other, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
+
+
+def _unit(vector: Column) -> Column:
+    """The vector at length 1. It is first divided by its largest component, so no square overflows or vanishes."""
+
+    def divided(parts: Column, by: Column) -> Column:
+        return let(by, lambda divisor: F.transform(parts, lambda part: F.try_divide(part.cast("double"), divisor)))
+
+    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
+    return let(divided(vector, largest), lambda scaled: divided(scaled, F.sqrt(_dot(scaled, scaled))))
+
+
+def _cliques(points: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame:
+    """The ``clique`` of each ``point`` that is near the centre of a ``crowded`` leaf: that of the largest such leaf."""
+    members = crowded.join(points.select("point", "vector"), "point").withColumn("unit", _unit(F.col("vector")))
+    sums = members.select("leaf", F.posexplode("unit")).groupBy("leaf", "pos").agg(F.sum("col").alias("part"))
+    centres = sums.groupBy("leaf").agg(F.sort_array(F.collect_list(F.struct("pos", "part"))).alias("parts"))
+    around = join_dimension(members, centres.select("leaf", _unit(F.col("parts.part")).alias("centre")), "leaf")
+    near = around.where(_dot(F.col("unit"), F.col("centre")) >= math.sqrt((1 + threshold) / 2) + _ROUNDING)
+    return near.groupBy("point").agg(F.max(F.struct("size", "leaf"))["leaf"].cast("string").alias("clique"))
+
+
+def _seats(points: DataFrame, leaves: DataFrame, cliques: DataFrame, tile_size: int) -> DataFrame:
+    """Each point in every ``tile`` where it is compared, with all its ``leaves``. A tile has two blocks of one leaf.
+
+    The ``inner`` blocks hold the leaf's largest clique and never meet. They count from 0, the others from -1 downwards.
+    """
+    parts = leaves.join(cliques, "point").groupBy("leaf", "clique").count()
+    cores = parts.groupBy("leaf").agg(F.max(F.struct("count", "clique")).alias("core"))
+    in_core = F.zeroifnull("core.count")
+    layout = F.struct(
+        "leaf",
+        F.col("core.clique").alias("core"),
+        F.ceil(in_core / tile_size).alias("inner"),
+        F.ceil((F.col("size") - in_core) / tile_size).alias("outer"),
+    )
+    mixed = join_dimension(leaves, cores, "leaf", "left").where(F.col("size") > in_core)
+    own = mixed.groupBy("point").agg(F.collect_list(layout).alias("own"))
+
+    inside, draw = F.col("clique").eqNullSafe(F.col("core")), F.xxhash64("point", "leaf")
+    block = F.when(inside, F.pmod(draw, "inner")).otherwise(-1 - F.pmod(draw, "outer"))
+    partners = F.sequence(-F.col("outer"), F.when(inside, -1).otherwise(F.col("inner") - 1))
+    carried = ["point", "clique", "vector", "copies"]
     return (
         points.join(own, "point")
-        .select("point", "vector", "copies", F.col("own.leaf").alias("leaves"), F.inline("own"))
-        .select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("partner"))
+        .select(*carried, F.col("own.leaf").alias("leaves"), F.inline("own"))
+        .select("*", block.alias("block"), F.explode(partners).alias("partner"))
         .select(
-            *["point", "vector", "copies", "leaves", "leaf"],
+            *[*carried, "leaves", "leaf"],
             F.xxhash64("leaf", F.least("block", "partner"), F.greatest("block", "partner")).alias("tile"),
             F.signum(F.col("block") - F.col("partner")).cast("byte").alias("side"),
         )
@@ -151,13 +195,32 @@ def _compare(batches: Batches, threshold: float) -> Batches:
     for tile in key_groups(batches, "tile"):
         (matrix, lengths), side = _scaled(tile["vector"]), tile["side"].to_numpy()
         linked = np.triu((matrix @ matrix.T / np.outer(lengths, lengths) >= threshold) & (side[:, None] == -side), 1)
-        linked |= linked.T
+        clique = tile["clique"].dictionary_encode().indices.to_numpy()
+        linked = (linked | linked.T) & (clique[:, None] != clique)
         members = np.flatnonzero(linked.any(axis=1))
         if len(members):
-            linked = linked[np.ix_(members, members)] & ~_met_earlier(tile, members)
-            points, n_links = tile["point"].take(members), linked @ tile["copies"].to_numpy()[members]
-            found = pa.record_batch({"src": points, "dst": points.take(_first_reached(linked)), "n_links": n_links})
-            yield found.filter(n_links > 0)
+            linked, seats = linked[np.ix_(members, members)] & ~_met_earlier(tile, members), tile.take(members)
+            n_links = linked @ seats["copies"].to_numpy()
+            ends = {"src": seats["clique"], "dst": seats["clique"].take(_first_reached(linked))}
+            yield pa.record_batch({"point": seats["point"], **ends, "n_links": n_links}).filter(n_links > 0)
+
+
+def _linked_points(points: DataFrame, threshold: float, shape: ForestShape) -> DataFrame:
+    """Each distinct vector's ``point`` with the ``n_links`` of each of its copies and its ``component_id``."""
+    leaves = _grow(points, threshold, shape)
+    cliques = settle(_cliques(points, leaves.where(F.col("size") > shape.tile_size), threshold))
+    points = points.join(cliques, "point", "left").withColumn("clique", F.coalesce("clique", "point"))
+    seats = _seats(points, leaves, cliques, shape.tile_size)
+    found = settle(map_sorted(seats, "tile", partial(_compare, threshold=threshold), _FOUND))
+
+    degrees = found.groupBy("point").agg(F.sum("n_links").alias("n_links"))
+    points = settle(points.drop("vector").join(degrees, "point", "left"))
+    components = connected_components(found).select(F.col("node").alias("clique"), "component")
+    totals = points.groupBy("clique").agg(F.sum("copies").alias("members"), F.min("least").alias("least"))
+    totals = settle(totals.join(components, "clique", "left").withColumn("component", F.coalesce("component", "clique")))
+    named = join_dimension(totals, totals.groupBy("component").agg(F.min("least").alias("component_id")), "component")
+    n_links = (F.zeroifnull("n_links") + F.col("members") - 1).alias("n_links")
+    return settle(join_dimension(points, named.drop("least"), "clique").select("point", n_links, "component_id"))
 
 
 def near_duplicate_vectors(
@@ -171,8 +234,8 @@ def near_duplicate_vectors(
     """Per row: its ``key``, ``n_links``, the smallest key it reaches (``component_id``), and whether that is its own.
 
     Two vectors of one length and one value of ``within`` are linked if the forest finds them and their cosine, in double
-    precision, is ``threshold`` or more. Equal vectors enter the forest once and are always linked. Counting the links in
-    a group of distinct near copies takes time in proportion to its pairs, spread over all tasks.
+    precision, is ``threshold`` or more. Equal vectors enter the forest once and are always linked. A group of near
+    copies costs in proportion to its size if it is a clique; the pairs of a looser one are shared among all tasks.
 
     A vector that is null, empty or zero, has a null or non-finite component, or has a null ``within`` links with
     nothing. Each row is a vector, so repeated rows link with each other and are ``kept`` or not together. A null key
@@ -189,19 +252,10 @@ def near_duplicate_vectors(
         .groupBy("point", F.xxhash64("group", F.size("vector")).alias("family"))
         .agg(F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("id").alias("least"))
     )
-    seats = _seats(points, _grow(points, threshold, shape), shape.tile_size)
-    found = settle(map_sorted(seats, "tile", partial(_compare, threshold=threshold), _FOUND))
-
-    degrees = found.groupBy(F.col("src").alias("point")).agg(F.sum("n_links").alias("n_links"))
-    components = connected_components(found).select(F.col("node").alias("point"), "component")
-    grouped = points.drop("vector").join(degrees, "point", "left").join(components, "point", "left")
-    grouped = settle(grouped.withColumn("component", F.coalesce("component", "point")))
-    named = salted_join(grouped, grouped.groupBy("component").agg(F.min("least").alias("component_id")), "component")
-
-    component_id = F.coalesce("component_id", "id")
-    return salted_join(settle(rows.select("id", "point")), named, "point", "left").select(
+    linked, component_id = _linked_points(points, threshold, shape), F.coalesce("component_id", "id")
+    return salted_join(settle(rows.select("id", "point")), linked, "point", "left").select(
         F.col("id").alias(key),
-        (F.zeroifnull("n_links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
+        F.zeroifnull("n_links").alias("n_links"),
         component_id.alias("component_id"),
         F.col("id").eqNullSafe(component_id).alias("kept"),
     )

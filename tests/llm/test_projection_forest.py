@@ -5,7 +5,8 @@ import math
 import numpy as np
 import pytest
 
-from playledger.llm import jobs
+from playledger.llm import jobs, projection_forest
+from playledger.llm.frames import map_sorted
 from playledger.llm.projection_forest import ForestShape, near_duplicate_vectors
 from playledger.llm.statements import COSINE_COMPONENTS_SQL
 from tests.llm.corpora import smallest_keys, stated, with_clashes
@@ -39,6 +40,24 @@ def test_a_dense_group_chains_and_copies_in_deep_trees_and_many_tiles(spark):
     assert_rows(found, brute_force(matrix, labels))
 
 
+def test_tight_groups_are_counted_without_comparing_their_pairs(spark, monkeypatch):
+    random, seats = np.random.default_rng(2), []
+    centre = random.normal(size=24)
+    tight, loose = (centre + random.normal(scale=scale, size=(count, 24)) for scale, count in [(0.02, 1_500), (0.2, 12)])
+    matrix = np.vstack([tight, loose, tight[:40], -tight[:100]])
+
+    def counting(rows, *arguments):
+        seats.append(rows.count())
+        return map_sorted(rows, *arguments)
+
+    monkeypatch.setattr(projection_forest, "map_sorted", counting)
+    rows = vectors(spark, [(key, vector, 0) for key, vector in enumerate(matrix.tolist())])
+    found = near_duplicate_vectors(rows, shape=ForestShape(trees=4, leaf_size=16, tile_size=16))
+    assert_rows(found, brute_force(matrix, np.zeros(len(matrix))))
+    for_all_pairs = 4 * len(matrix) ** 2 / 16
+    assert seats[0] < for_all_pairs / 20
+
+
 def test_spill_raises_the_recall_of_a_single_tree(spark):
     random = np.random.default_rng(1)
     matrix = np.repeat(random.normal(size=(500, 64)), 2, axis=0) + random.normal(scale=0.12, size=(1_000, 64))
