@@ -14,6 +14,7 @@ import json
 import math
 import struct
 import zlib
+from collections.abc import Iterator
 from functools import partial
 from itertools import chain
 
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.llm.arrays import batch_slices, bounds_of, to_binary
-from playledger.llm.frames import Batches, releasing_shuffles
+from playledger.llm.frames import Batches, settle, total_bytes
 from playledger.llm.huffman import CanonicalCode, code_lengths
 from playledger.llm.task_files import create_file, finished_folder, new_folder, open_file
 from playledger.llm.tokenizing import SharedTokenizer
@@ -34,48 +35,62 @@ from playledger.workspace import task_count
 MAX_CODE_BITS = 20
 BLOCK_IDS = 256
 
-_IDS_PER_SHARD = 2**28
+_TEXT_BYTES_PER_SHARD = 2**30
 _MANIFEST = "manifest.json"
 _HEADER = "<QQQI"
 _DOCUMENT = np.dtype([("key", "<i8"), ("has_key", "?"), ("n_tokens", "<i8")])
+_PLAIN_SEGMENTS = "documents binary, ids binary, id_type string"
 
 
-def _count_ids(batches: Batches, tokenizer: SharedTokenizer, end_id: int) -> Batches:
-    counts = np.zeros(0, np.int64)
+def _tokenize(batches: Batches, tokenizer: SharedTokenizer, end_id: int) -> Batches:
+    """One row per segment: its table of ``documents``, and its ``ids`` in the narrowest type that holds them."""
     for batch in batch_slices(batches):
-        more = np.bincount(tokenizer.encode(batch["text"], end_id)[0], minlength=len(counts))
+        keys, (ids, bounds) = batch["doc_id"], tokenizer.encode(batch["text"], end_id)
+        columns = [keys.fill_null(0).to_numpy(), keys.is_valid().to_numpy(False), np.diff(bounds)]
+        ids = ids.astype(np.min_scalar_type(ids.max()))
+        documents = np.rec.fromarrays(columns, _DOCUMENT).tobytes()
+        yield pa.record_batch({"documents": [documents], "ids": [ids.tobytes()], "id_type": [ids.dtype.str]})
+
+
+def _plain_segments(batches: Batches) -> Iterator[tuple[bytes, np.ndarray]]:
+    for batch in batches:
+        for documents, ids, id_type in zip(*batch.columns):
+            yield documents.as_py(), np.frombuffer(ids.as_buffer(), id_type.as_py())
+
+
+def _count_ids(batches: Batches) -> Batches:
+    counts = np.zeros(0, np.int64)
+    for _, ids in _plain_segments(batches):
+        more = np.bincount(ids, minlength=len(counts))
         more[: len(counts)] += counts
         counts = more
     yield pa.record_batch({"id": np.flatnonzero(counts), "uses": counts[counts > 0]})
 
 
-def _global_counts(texts: DataFrame, tokenizer: SharedTokenizer, end_id: int) -> np.ndarray:
+def _global_counts(segments: DataFrame) -> np.ndarray:
     """How often each id occurs. One row per id of the vocabulary is collected."""
-    counted = texts.mapInArrow(partial(_count_ids, tokenizer=tokenizer, end_id=end_id), "id long, uses long")
+    counted = segments.mapInArrow(_count_ids, "id long, uses long")
     ids, uses = (column.to_numpy() for column in counted.groupBy("id").sum("uses").toArrow().columns)
     counts = np.zeros(ids.max(initial=0) + 1, np.int64)
     counts[ids] = uses
     return counts
 
 
-def _segment(keys: pa.Array, ids: np.ndarray, bounds: np.ndarray, code: CanonicalCode, block_ids: int) -> bytes:
-    columns = [keys.fill_null(0).to_numpy(), keys.is_valid().to_numpy(False), np.diff(bounds)]
+def _coded_segment(documents: bytes, ids: np.ndarray, code: CanonicalCode, block_ids: int) -> bytes:
     payload, checkpoints = code.encode(ids, block_ids)
-    body = np.rec.fromarrays(columns, _DOCUMENT).tobytes() + checkpoints.astype("<u8").tobytes() + payload
-    return struct.pack(_HEADER, len(keys), len(checkpoints), len(body), zlib.crc32(body)) + body
+    body = documents + checkpoints.astype("<u8").tobytes() + payload
+    n_documents = len(documents) // _DOCUMENT.itemsize
+    return struct.pack(_HEADER, n_documents, len(checkpoints), len(body), zlib.crc32(body)) + body
 
 
-def _write_shard(
-    batches: Batches, folder: str, tokenizer: SharedTokenizer, end_id: int, lengths: np.ndarray, block_ids: int
-) -> Batches:
-    parts = batch_slices(batches)
-    if (first := next(parts, None)) is None:
+def _write_shard(batches: Batches, folder: str, lengths: np.ndarray, block_ids: int) -> Batches:
+    segments = _plain_segments(batches)
+    if (first := next(segments, None)) is None:
         return
     name, code, tokens = f"shard-{TaskContext.get().partitionId():08d}.huf", CanonicalCode(lengths), 0
     with create_file(f"{folder}/{name}") as shard:
-        for batch in chain([first], parts):
-            ids, bounds = tokenizer.encode(batch["text"], end_id)
-            shard.write(_segment(batch["doc_id"], ids, bounds, code, block_ids))
+        for documents, ids in chain([first], segments):
+            shard.write(_coded_segment(documents, ids, code, block_ids))
             tokens += len(ids)
     yield pa.record_batch({"name": [name], "n_tokens": [tokens]})
 
@@ -92,27 +107,24 @@ def write_token_files(
 ) -> None:
     """Write the ids of every text, each followed by ``end_id``, into a new ``folder`` by ascending integer ``key``.
 
-    ``docs`` is read twice, first to count the ids for the code, and must give the same rows both times. A null or empty
-    text is the end id alone. Each row is a document: null keys come first, and rows of one key follow the hashes of
-    their texts. No rows give a folder without shards.
+    Texts are tokenized once, and their ids wait in the shared folder until all are counted for the code. A null or
+    empty text is the end id alone. Each row is a document: null keys come first, and rows of one key follow the hashes
+    of their texts. No rows give a folder without shards.
     """
     spark = docs.sparkSession
     folder, tokenizer = new_folder(spark, folder), SharedTokenizer(spark, tokenizer_path)
     texts = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    counts = _global_counts(texts.select("text"), tokenizer, end_id)
-    lengths = code_lengths(counts, max_code_bits)
-
-    shards = max(task_count(spark), math.ceil(counts.sum() / _IDS_PER_SHARD))
-    write = partial(_write_shard, folder=folder, tokenizer=tokenizer, end_id=end_id, lengths=lengths, block_ids=block_ids)
-    with releasing_shuffles(spark):
-        # The partition that a row came from lets the ranges cut through a mass of identical rows.
-        written = (
-            texts.withColumns({"tie": F.xxhash64("text"), "origin": F.spark_partition_id()})
-            .repartitionByRange(shards, "doc_id", "tie", "origin")
-            .sortWithinPartitions("doc_id", "tie")
-            .mapInArrow(write, "name string, n_tokens long")
-            .collect()
-        )
+    shards = max(task_count(spark), math.ceil(total_bytes(texts, "text") / _TEXT_BYTES_PER_SHARD))
+    # The partition that a row came from lets the ranges cut through a mass of identical rows.
+    segments = settle(
+        texts.withColumns({"tie": F.xxhash64("text"), "origin": F.spark_partition_id()})
+        .repartitionByRange(shards, "doc_id", "tie", "origin")
+        .sortWithinPartitions("doc_id", "tie")
+        .mapInArrow(partial(_tokenize, tokenizer=tokenizer, end_id=end_id), _PLAIN_SEGMENTS)
+    )
+    lengths = code_lengths(_global_counts(segments), max_code_bits)
+    write = partial(_write_shard, folder=folder, lengths=lengths, block_ids=block_ids)
+    written = segments.mapInArrow(write, "name string, n_tokens long").collect()
     manifest = {"block_ids": block_ids, "code_lengths": base64.b64encode(lengths).decode(), "shards": sorted(written)}
     files.write_text(spark, f"{folder}/{_MANIFEST}", json.dumps(manifest))
     files.mark_complete(spark, folder)
