@@ -127,7 +127,7 @@ def pack_documents(
     if capacity < 1:
         raise ValueError("a sequence must hold a token or more")
     spark = docs.sparkSession
-    texts = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
+    texts = docs.select(F.col(key).cast("long").alias("doc_id"), F.make_valid_utf8(text).alias("text"))
     pools = max(1, math.ceil((total_bytes(texts, "text") + texts.count()) / pool_bytes))
     salted = HotKeys(texts, "doc_id").split(texts)
     pack = partial(

@@ -113,7 +113,7 @@ def write_token_files(
     """
     spark = docs.sparkSession
     folder, tokenizer = new_folder(spark, folder), SharedTokenizer(spark, tokenizer_path)
-    texts = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
+    texts = docs.select(F.col(key).cast("long").alias("doc_id"), F.make_valid_utf8(text).alias("text"))
     shards = max(task_count(spark), math.ceil(total_bytes(texts, "text") / _TEXT_BYTES_PER_SHARD))
     # The partition that a row came from lets the ranges cut through a mass of identical rows.
     segments = settle(

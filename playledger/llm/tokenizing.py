@@ -1,18 +1,22 @@
-"""Token ids from a file of the ``tokenizers`` library, with each distinct word encoded only once per worker.
+"""Token ids from a file of the ``tokenizers`` library, with common words encoded only once per worker.
 
-A byte-level tokenizer never lets a token reach from a visible character into the white space after it. Texts are cut at
-such places, the library encodes the pieces that it has not seen before, and the ids are put together by array lookups.
-The ids are those of encoding the whole text, which is what happens with any other kind of tokenizer.
+A byte-level tokenizer never lets a token reach from a visible character into the white space after it, nor from a
+letter into punctuation. Texts are cut at such places, the library encodes the pieces that it has not seen before, and
+the ids are put together by array lookups. The ids are those of encoding the whole text, which is what happens with any
+other kind of tokenizer.
 """
 
 import json
 import os
+import re
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from playledger.llm.arrays import bounds_of, from_binary, portions, to_binary
 from playledger.operators.ragged import gather
@@ -20,25 +24,33 @@ from playledger.operators.ragged import gather
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = "<u4"
 
-_CACHE_BYTES = 2**23
+_CACHE_BYTES = 2**22
 _BYTES_PER_CALL = 2**16
+_PIECES_PER_RUN = 64
 
 
 def _may_be_cut(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
-    plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
-    added = definition["added_tokens"]
-    spacious = any(token["rstrip"] or token["content"].split() != [token["content"]] for token in added)
-    return plain and not spacious and not definition["normalizer"] and not definition["model"].get("dropout")
+    """Whether texts are split by the usual byte-level rule alone, and each token spells out the bytes it stands for."""
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    if splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True) or splitter["add_prefix_space"]:
+        return False
+    if definition["normalizer"] or any(map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix"])):
+        return False
+    for token in definition["added_tokens"]:
+        if token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"[^!-~]|[.,]", token["content"]):
+            return False
+    return "merges" in model and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
 
 
 def _piece_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Cut between texts, and before a blank or line break unless the character before it might be white space too."""
+    """Cut between texts, before the blank or line break after a visible character, and between a letter and a stop."""
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = ((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20)
     # In UTF-8, all white space beyond ASCII begins with C2 or with E1 to E3.
     cut[2:-1] &= data[:-2] != 0xC2
     cut[3:-1] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    cut[stops] = (data[stops - 1] | 0x20) - np.uint8(ord("a")) < 26
     cut[text_bounds] = True
     return np.flatnonzero(cut)
 
@@ -47,29 +59,44 @@ class Encoder:
     """Encodes texts by the tokenizer with the given JSON ``definition``, adding none of its special tokens."""
 
     def __init__(self, definition: str):
+        # A task has one core, so the library must not start a thread for each core of the machine.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cuts = _may_be_cut(json.loads(definition))
-        self._forget()
-
-    def _forget(self) -> None:
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
         self._pieces, self._ids, self._bounds = pa.array([], pa.binary()), np.empty(0, ID_TYPE), np.zeros(1, np.int64)
 
+    def _trim(self) -> None:
+        """Keep the pieces that were met first, which tend to be the commonest."""
+        count = np.searchsorted(from_binary(self._pieces)[1], _CACHE_BYTES, "right") - 1
+        self._pieces, self._bounds = self._pieces[:count], self._bounds[: count + 1]
+        self._ids = self._ids[: self._bounds[-1]]
+
+    def _library_ids(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        for rows in portions(texts, _BYTES_PER_CALL):
+            strings = texts[rows].cast(pa.string()).to_pylist()
+            for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False):
+                yield np.array(encoding.ids, ID_TYPE)
+
     def _learn(self, pieces: pa.Array) -> None:
-        """Encode those of ``pieces`` that come after the known ones."""
-        new, ids, lengths = pieces[len(self._pieces) :], [self._ids], [np.diff(self._bounds)]
-        for rows in portions(new, _BYTES_PER_CALL):
-            words = [piece.decode(errors="replace") for piece in new[rows].to_pylist()]
-            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, ID_TYPE))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words)))
-        self._pieces, self._ids, self._bounds = pieces, np.concatenate(ids), bounds_of(np.concatenate(lengths))
+        """Encode those of ``pieces`` that come after the known ones, in runs of neighbours with a cut between them."""
+        data, bounds = from_binary(pieces[len(self._pieces) :])
+        if self._cuts:
+            apart = ~np.isin(bounds, _piece_bounds(data, bounds[:0]), assume_unique=True)
+            apart[::_PIECES_PER_RUN] = True
+            ids = np.concatenate([self._ids, *self._library_ids(to_binary(data, bounds[apart]))])
+            ends = np.searchsorted(bounds_of(self._token_bytes[ids[len(self._ids) :]]), bounds[1:])
+        else:
+            by_piece = list(self._library_ids(to_binary(data, bounds)))
+            ids, ends = np.concatenate([self._ids, *by_piece]), bounds_of(list(map(len, by_piece)))[1:]
+        self._pieces, self._ids, self._bounds = pieces, ids, np.append(self._bounds, len(self._ids) + ends)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, each followed by ``end_id``, and each text's bounds. Nulls are empty."""
-        if self._pieces.nbytes > _CACHE_BYTES:
-            self._forget()
+        """The ids of valid UTF-8 texts end to end, each followed by ``end_id``, and their bounds. Nulls are empty."""
+        self._trim()
         data, text_bounds = from_binary(texts)
         cuts = _piece_bounds(data, text_bounds) if self._cuts else np.unique(text_bounds)
         known = len(self._pieces)

@@ -11,14 +11,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
-from playledger.llm import jobs
+from playledger.llm import jobs, tokenizing
 from playledger.llm.huffman import CanonicalCode, code_lengths
 from playledger.llm.token_files import read_token_files, write_token_files
 from playledger.llm.tokenizing import Encoder
 from tests.llm.corpora import documents, library_ids, library_tokenizer, odd_documents, prose, table_rows
 from tests.support import assert_rows, data_folder, rows_of
 
-AWKWARD = [*" \n\t\r\x0b\x1c\x85\xa0 ᠎   　\x00'sa1é語😀!", "  ", "\n\n", "'ll", "<|endoftext|>"]
+AWKWARD = [*" \n\t\r\x0b\x1c\x85\xa0 ᠎   　\x00'sa1é語😀!.,Z[", "  ", "\n\n", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -36,6 +36,13 @@ def test_cutting_texts_into_words_changes_no_id(encoders, texts):
     assert [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])] == expected
 
 
+def test_a_full_cache_of_words_changes_no_id(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_CACHE_BYTES", 100)
+    encoder = Encoder(library_tokenizer().to_str())
+    for text in [prose(seed % 3, 300) for seed in range(5)]:
+        assert encoder.encode(pa.array([text]), 0)[0].tolist() == library_ids(text, 0)
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(1, 200), min_size=2, max_size=6))
 def test_limited_lengths_are_the_best_of_all_that_make_a_code(counts):
