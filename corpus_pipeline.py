@@ -7,7 +7,7 @@ the columns that they were given.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.llm.frames import releasing_shuffles, unwrap, wrap
+from playledger.llm.frames import releasing_shuffles, unwrap, use_small_batches, wrap
 from playledger.llm.jaccard import drop_near_duplicates
 from playledger.llm.jobs import MIX, SEQUENCE_END_ID, read_table
 from playledger.llm.mixing import mix_sources
@@ -19,17 +19,20 @@ from playledger.workspace import output_folder
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what fails the base rules, or what trees learned from the ``labels`` table take for junk."""
+    use_small_batches(spark)
     model = train_quality_model(docs, read_table(spark, sf_dir, "labels"))
     return unwrap(judge_quality(wrap(docs, text=F.col("text")), model).where("kept"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group linked by a similarity of 0.8 or more over five-word shingles."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every passage of 200 bytes or more that still repeats, and drop documents of which nothing is left."""
+    use_small_batches(spark)
     shortened = remove_repeats(docs)
     if "n_chars" not in docs.columns:
         return shortened
@@ -43,6 +46,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize all rows and return the pieces of the sequences, with their ids and a checksum of those."""
+    use_small_batches(spark)
     return pack_documents(docs, SEQUENCE_END_ID).withColumn("ids_crc32", F.crc32("ids"))
 
 

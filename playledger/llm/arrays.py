@@ -1,5 +1,6 @@
 """Arrow batches as flat NumPy arrays, in portions small enough to keep a task's memory bounded."""
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -10,6 +11,13 @@ SLICE_BYTES = 2**21
 SLICE_ROWS = 2**13
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and would each keep the most they ever used."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
 def from_binary(values: pa.Array, dtype: type | str = np.uint8) -> tuple[np.ndarray, np.ndarray]:
     """The content of a text or binary column end to end, and the bounds of each row. Nulls are empty."""
     values = values.cast(pa.large_binary())

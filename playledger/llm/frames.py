@@ -7,11 +7,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.workspace import materialize, task_count
+from playledger.llm.arrays import SLICE_BYTES
+from playledger.workspace import materialize, size_setting, task_count
 
 Batches = Iterator[pa.RecordBatch]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, have the session hand Python about as much text at once as the operators work on.
+
+    An executor holds each batch several times over outside its heap, which at Spark's default is hundreds of megabytes.
+    """
+    spark.conf.set(_BATCH_BYTES, min(size_setting(spark, _BATCH_BYTES), SLICE_BYTES * 7 // 8))
 
 
 @contextmanager

@@ -16,10 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.llm.arrays import batch_slices, bounds_of, run_bounds, to_binary
+from playledger.llm.arrays import batch_slices, bounds_of, release_memory, run_bounds, to_binary
 from playledger.llm.frames import Batches, total_bytes
 from playledger.llm.tokenizing import SharedTokenizer
-from playledger.operators.ragged import spans
 from playledger.operators.skew import HotKeys
 from playledger.workspace import task_count
 
@@ -80,28 +79,35 @@ def _loads(pool: Batches, tokenizer: SharedTokenizer, end_id: int, max_tokens: i
     yield load
 
 
+def _pack_load(load: list[tuple], first_sequence: int, capacity: int, quadratic_cost: float) -> pa.RecordBatch:
+    keys, ids, lengths = zip(*load)
+    keys, ids, lengths = pa.concat_arrays(keys), np.concatenate(ids), np.concatenate(lengths)
+    pieces = assign_pieces(lengths, capacity, quadratic_cost)
+    document, start, length, sequence, offset = pieces[np.argsort(pieces[:, 3], kind="stable")].T
+    begins = bounds_of(lengths)[document] + start
+    in_order = np.concatenate([ids[begin:end] for begin, end in zip(begins, begins + length)])
+    return pa.record_batch({
+        "doc_id": keys.take(document),
+        "doc_tokens": lengths[document],
+        "start": start,
+        "length": length,
+        "sequence_id": first_sequence + sequence,
+        "offset": offset,
+        "cost": length + quadratic_cost * length.astype(float) ** 2,
+        "ids": to_binary(in_order, bounds_of(length)),
+    })
+
+
 def _pack_pools(
     batches: Batches, tokenizer: SharedTokenizer, end_id: int, capacity: int, quadratic_cost: float, max_tokens: int
 ) -> Batches:
     for pool, parts in groupby(_by_pool(batches), itemgetter(0)):
         first_sequence = pool << _SEQUENCE_BITS
         for load in _loads(map(itemgetter(1), parts), tokenizer, end_id, max_tokens):
-            keys, ids, lengths = zip(*load)
-            keys, ids, lengths = pa.concat_arrays(keys), np.concatenate(ids), np.concatenate(lengths)
-            pieces = assign_pieces(lengths, capacity, quadratic_cost)
-            document, start, length, sequence, offset = pieces[np.argsort(pieces[:, 3], kind="stable")].T
-            begin = bounds_of(lengths)[document] + start
-            yield pa.record_batch({
-                "doc_id": keys.take(document),
-                "doc_tokens": lengths[document],
-                "start": start,
-                "length": length,
-                "sequence_id": first_sequence + sequence,
-                "offset": offset,
-                "cost": length + quadratic_cost * length.astype(float) ** 2,
-                "ids": to_binary(ids[spans(begin, begin + length)[0]], bounds_of(length)),
-            })
-            first_sequence += sequence[-1] + 1
+            pieces = _pack_load(load, first_sequence, capacity, quadratic_cost)
+            first_sequence = pieces["sequence_id"][-1].as_py() + 1
+            yield pieces
+        release_memory()
 
 
 def pack_documents(

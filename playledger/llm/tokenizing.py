@@ -14,11 +14,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from playledger.llm.arrays import bounds_of, from_binary, portions, to_binary
+from playledger.llm.arrays import bounds_of, from_binary, portions, release_memory, to_binary
 from playledger.operators.ragged import gather
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -99,8 +100,9 @@ class Encoder:
         self._trim()
         data, text_bounds = from_binary(texts)
         cuts = _piece_bounds(data, text_bounds) if self._cuts else np.unique(text_bounds)
-        known = len(self._pieces)
-        encoded = pa.concat_arrays([self._pieces, to_binary(data, cuts)]).dictionary_encode()
+        # What the hash table took from the system's pool is then free for NumPy and the tokenizer.
+        known, pool = len(self._pieces), pa.system_memory_pool()
+        encoded = pc.dictionary_encode(pa.concat_arrays([self._pieces, to_binary(data, cuts)], pool), memory_pool=pool)
         self._learn(encoded.dictionary)
         places, lengths = gather(self._bounds, encoded.indices.to_numpy()[known:])
         bounds = bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
@@ -118,5 +120,6 @@ class SharedTokenizer:
         """As :meth:`Encoder.encode`. The encoder stays with the worker's copy of the broadcast from task to task."""
         state = self._shared.value
         if "encoder" not in state:
+            release_memory()
             state["encoder"] = Encoder(state["definition"])
         return state["encoder"].encode(texts, end_id)
