@@ -21,6 +21,8 @@ PROPERTY_PREFIX = "spark.playledger.serving.property."
 
 # Databases index only text of a bounded length.
 _INDEXED_TEXT = "VARCHAR(255)"
+# These databases cannot rename a table by altering it.
+_WITH_RENAME_STATEMENT = ("jdbc:derby:", "jdbc:db2:")
 
 
 class ServingStore(Protocol):
@@ -92,7 +94,10 @@ class Database:
                 self._execute(f"CREATE {kind} {name.rpartition('.')[2]}_{number} ON {name} ({columns})")
 
     def _rename(self, old: str, new: str) -> str:
-        return self._dialect.renameTable(old, new.rpartition(".")[2])
+        new = new.rpartition(".")[2]
+        if self._options["url"].startswith(_WITH_RENAME_STATEMENT):
+            return f"RENAME TABLE {old} TO {new}"
+        return self._dialect.renameTable(old, new)
 
     def _settings(self, table: str):
         options = self.spark._jvm.PythonUtils.toScalaMap({**self._options, "dbtable": table})
