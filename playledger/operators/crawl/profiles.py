@@ -3,33 +3,38 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.operators.crawl.replies import NEWEST, current_profiles, unwrap_summary
+from playledger.operators.crawl.replies import NEWEST, unwrap_summary
 from playledger.operators.games.friendships import distinct_edges, friend_edges
 from playledger.operators.ordering import with_earlier
 from playledger.operators.rejects import accepted
 from playledger.operators.skew import HotKeys
 from playledger.workspace import materialize
 
+USER_FIELDS = ("personaname", "realname", "loccountrycode", "timecreated", "profileurl")
+FRIEND_FIELDS = ("profileurl", "personaname")
+
 _TRACKED = ("personaname", "loccountrycode")
 
 
-def user_records(replies: DataFrame) -> DataFrame:
-    """One cleaned, current profile per account."""
-    return current_profiles(replies, "personaname", "realname", "loccountrycode", "timecreated", "profileurl").select(
+def user_records(profiles: DataFrame) -> DataFrame:
+    """The rows of the user table, from each account's ``USER_FIELDS``. No profile tells the ``level``."""
+    return profiles.select(
         "steamid",
         F.col("personaname").alias("name"),
         F.col("realname").alias("real_name"),
         F.col("loccountrycode").alias("location"),
         F.col("timecreated").cast("string").alias("since"),
         F.get(F.regexp_extract_all("profileurl", F.lit("/id/([^/]*)")), 0).alias("custom_url"),
+        F.lit(None).cast("string").alias("level"),
     )
 
 
-def friend_records(friend_lists: DataFrame, replies: DataFrame) -> DataFrame:
-    """One row per account with the list of its distinct ``friends``, each with its profile address and name."""
-    profiles = current_profiles(replies, "profileurl", "personaname").toDF("friend_id", "url", "name")
-    described = HotKeys(friend_edges(friend_lists), "friend_id").join(distinct_edges(friend_lists), profiles, "left")
-    lists = described.groupBy("steamid").agg(F.collect_list(F.struct("friend_id", "url", "name")).alias("friends"))
+def friend_records(friend_lists: DataFrame, profiles: DataFrame) -> DataFrame:
+    """One row per account with its distinct ``friends``, described by their ``FRIEND_FIELDS`` in ``profiles``."""
+    details = profiles.select("steamid", *FRIEND_FIELDS).toDF("friend_id", "url", "name")
+    described = HotKeys(friend_edges(friend_lists), "friend_id").join(distinct_edges(friend_lists), details, "left")
+    friend = F.struct(F.col("friend_id").alias("steamid"), "url", "name")
+    lists = described.groupBy("steamid").agg(F.collect_list(friend).alias("friends"))
     accounts = friend_lists.select("steamid").distinct()
     return accounts.join(lists, "steamid", "left").withColumn("friends", F.coalesce(F.sort_array("friends"), F.array()))
 

@@ -20,9 +20,12 @@ from playledger.workspace import concurrently, materialize, output_folder
 
 @dataclass(frozen=True)
 class CrawlSource:
-    """Where a crawl gets the member lists, the profile pages behind their links, and the API's answers."""
+    """Where a crawl gets the member lists, the profile pages behind their links, and the API's answers.
 
-    member_pages: DataFrame
+    Nothing is fetched until a crawl asks for it.
+    """
+
+    member_pages: Callable[[], DataFrame]
     profile_pages: Callable[[DataFrame], DataFrame]
     api: Transport
     site: Site = Site()
@@ -33,7 +36,7 @@ class CrawlSource:
         """Go over an earlier crawl's logs again. A request gets its newest recorded reply, even a failed one."""
         key = ["steamid", "endpoint"]
         api = recorded_transport(last_per_group(api_responses, key, replies.NEWEST), key)
-        return cls(member_pages, lambda _: profile_pages, api)
+        return cls(lambda: member_pages, lambda _: profile_pages, api)
 
     @classmethod
     def live(
@@ -55,7 +58,8 @@ class CrawlSource:
         def profile_pages(links: DataFrame) -> DataFrame:
             return fetch(links.select(F.col("profile_url").alias("url")).distinct())
 
-        return cls(fetch(requests.listing_requests(spark, listing_pages, site)), profile_pages, api, site, max_parallel)
+        member_pages = partial(fetch, requests.listing_requests(spark, listing_pages, site))
+        return cls(member_pages, profile_pages, api, site, max_parallel)
 
 
 def run_crawl(source: CrawlSource, output_dir: str) -> dict[str, DataFrame]:
@@ -63,16 +67,18 @@ def run_crawl(source: CrawlSource, output_dir: str) -> dict[str, DataFrame]:
 
     Returns a scan of each folder written: the five data files and the ``rejects``.
     """
-    links = materialize(pages.extract_active_members(source.member_pages, source.site.profile))
+    links = materialize(pages.extract_active_members(source.member_pages(), source.site.profile))
     sightings = pages.resolve_links(links, source.profile_pages(links))
     index = user_index.index_users(sightings, pages.DISCOVERY_ORDER).drop("sightings")
     fetched = fetch_documents(requests.api_requests(index, source.site), source.api, source.max_parallel)
     answers = materialize(fetched.withColumnRenamed("error", "failure"))
 
     unusable = replies.check_replies(answers).withColumn("error", F.coalesce("failure", "error"))
+    # A stub has no requested_id, which tells it from a profile that holds nothing but its id.
+    requested_id = F.when(F.col("player").isNotNull(), F.col("steamid")).alias("requested_id")
     outputs = {
         "user_index": index,
-        "user_summaries": replies.summary_records(answers, F.col("steamid").alias("requested_id")),
+        "user_summaries": replies.summary_records(answers, requested_id),
         "owned_games": accepted(replies.unwrap_owned(answers)).select("steamid", "game_count", "games"),
         "friend_lists": accepted(replies.unwrap_friends(answers)).select("steamid", "friends"),
         "recent_games": accepted(replies.unwrap_recent(answers)).select("steamid", "total_count", "games"),

@@ -1,19 +1,22 @@
 """Jobs that load, update and check the recommender's stored tables."""
 
 import uuid
-from functools import partial
+from collections.abc import Mapping
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playledger.functions.nested import scalars
 from playledger.operators.crawl import profiles, quality, user_index
-from playledger.operators.crawl.replies import NEWEST, fresh_libraries
+from playledger.operators.crawl.replies import NEWEST, current_profiles, fresh_libraries
 from playledger.operators.games import catalog
 from playledger.operators.games.libraries import PACKED_GAMES, audiences, listed_games, once_each, pack
+from playledger.operators.ranking import last_per_group
 from playledger.operators.rejects import accepted, rejected
-from playledger.schemas import INPUTS
+from playledger.schemas import INPUTS, PROFILE, struct_of
 from playledger.sources.inputs import read_input, read_inputs
-from playledger.sources.jsonl import CORRUPT_COLUMN, drop_corrupt, read_jsonl, read_lines
+from playledger.sources.jsonl import CORRUPT_COLUMN, drop_corrupt, read_checked, read_jsonl, read_lines
 from playledger.sources.keyed_table import KeyedTable
 from playledger.sources.warehouse import Warehouse
 from playledger.workspace import concurrently, materialize, output_folder
@@ -36,17 +39,79 @@ def load_json_table(warehouse: Warehouse, path: str, name: str, schema: str) ->
     return warehouse.load(name, drop_corrupt(read_jsonl(warehouse.spark, path, f"{schema}, {CORRUPT_COLUMN} STRING")))
 
 
-def load_catalog_file(warehouse: Warehouse, path: str) -> DataFrame:
-    """Replace the nested ``games`` table by the entries of a catalog file, and ``games_rejects`` by its other lines."""
-    entries = materialize(catalog.parse_catalog(read_lines(warehouse.spark, path)))
-    games = accepted(entries).select(F.col("steam_appid").try_cast("int").alias("id"), "*")
+def _load_from_lines(warehouse: Warehouse, name: str, rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Replace a table by ``rows``, and ``NAME_rejects`` by those of the ``lines`` behind them that have an error."""
     loads = [
-        partial(warehouse.load, "games", games.drop("steam_appid", "line_no", "line")),
-        partial(warehouse.load, "games_rejects", rejected(entries, "line_no.file_path", "line")),
+        partial(warehouse.load, name, rows),
+        partial(warehouse.load, f"{name}_rejects", rejected(lines, "line_no.file_path", "line")),
     ]
     return concurrently(warehouse.spark, loads)[0]
 
 
+def load_catalog_file(warehouse: Warehouse, path: str, name: str = "games") -> DataFrame:
+    """Replace the nested table of games by the entries of a catalog file, and ``NAME_rejects`` by its other lines."""
+    entries = materialize(catalog.parse_catalog(read_lines(warehouse.spark, path)))
+    games = accepted(entries).select(F.col("steam_appid").try_cast("int").alias("id"), "*")
+    return _load_from_lines(warehouse, name, games.drop("steam_appid", "line_no", "line"), entries)
+
+
+def _refuse(lines: DataFrame, condition: Column, reason: str) -> DataFrame:
+    """Give the readable lines that meet ``condition`` an error, with their fields as evidence."""
+    refused = F.col("error").isNull() & condition
+    record = F.to_json(F.struct(*lines.drop("line_no", "line", "error").columns))
+    outcome = {"line": record, "error": F.lit(reason)}
+    return lines.withColumns({name: F.when(refused, value).otherwise(F.col(name)) for name, value in outcome.items()})
+
+
+def _summary_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a summary file, each under the account that was asked for. Stubs have an error."""
+    lines = read_checked(spark, path, f"requested_id STRING, {PROFILE}")
+    details = [F.isnull(name) for name in ["requested_id", *struct_of(PROFILE).names] if name != "steamid"]
+    lines = _refuse(lines, reduce(Column.__and__, details), "the stub of a failed request")
+    return _refuse(lines.withColumn("steamid", F.coalesce("requested_id", "steamid")), F.isnull("steamid"), "no steamid")
+
+
+def load_warehouse(
+    warehouse: Warehouse,
+    summaries_path: str,
+    friends_path: str,
+    catalog_path: str,
+    users_table: str = "users",
+    friends_table: str = "friends",
+    games_table: str = "games",
+) -> dict[str, DataFrame]:
+    """Replace all three tables by a crawl's summary and friend files and the catalog file, and return them by name.
+
+    Corrupt lines and the stubs of failed requests go to each table's ``NAME_rejects``. Of an account's summaries, the
+    last counts. A table whose load fails keeps its old rows.
+    """
+    spark = warehouse.spark
+    summaries = materialize(_summary_lines(spark, summaries_path))
+    current = last_per_group(accepted(summaries), ["steamid"], ["line_no"])
+
+    def load_friends() -> DataFrame:
+        lines = read_checked(spark, friends_path, INPUTS["friend_lists"])
+        lines = materialize(_refuse(lines, F.isnull("steamid"), "no steamid"))
+        return _load_from_lines(warehouse, friends_table, profiles.friend_records(accepted(lines), current), lines)
+
+    loads = {
+        users_table: partial(_load_from_lines, warehouse, users_table, profiles.user_records(current), summaries),
+        friends_table: load_friends,
+        games_table: partial(load_catalog_file, warehouse, catalog_path, games_table),
+    }
+    return dict(zip(loads, concurrently(spark, loads.values())))
+
+
+def stored_values(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per value at any depth of the tables, by which loads can be compared. A row's id is its first column."""
+
+    def of_table(name: str, rows: DataFrame) -> DataFrame:
+        values = F.concat(*[scalars(rows[field.name], field.dataType, F.lit(field.name)) for field in rows.schema])
+        return rows.select(F.lit(name).alias("table_name"), rows[0].cast("string").alias("row_id"), F.inline(values))
+
+    return reduce(DataFrame.union, [of_table(*table) for table in tables.items()]).where(F.col("value").isNotNull())
+
+
 def games_overview(games: DataFrame) -> DataFrame:
     """The main facts of each row of the ``games`` table, flat."""
     return games.select(
@@ -68,14 +133,16 @@ def games_overview(games: DataFrame) -> DataFrame:
 
 def warehouse_load_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load each account's current profile into the ``users`` table."""
-    records = profiles.user_records(read_input(spark, data_dir, "api_responses"))
-    return Warehouse(spark, output_dir).load("users", records)
+    current = current_profiles(read_input(spark, data_dir, "api_responses"), *profiles.USER_FIELDS)
+    return Warehouse(spark, output_dir).load("users", profiles.user_records(current)).drop("level")
 
 
 def warehouse_load_friends(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load each account's friends, with their profile addresses and names, into the nested ``friends`` table."""
-    records = profiles.friend_records(*read_inputs(spark, data_dir, "friend_lists", "api_responses"))
-    return Warehouse(spark, output_dir).load("friends", records).select("steamid", F.inline("friends"))
+    friend_lists, replies = read_inputs(spark, data_dir, "friend_lists", "api_responses")
+    records = profiles.friend_records(friend_lists, current_profiles(replies, *profiles.FRIEND_FIELDS))
+    loaded = Warehouse(spark, output_dir).load("friends", records)
+    return loaded.select("steamid", F.inline("friends").alias("friend_id", "url", "name"))
 
 
 def merge_libraries(stored: DataFrame, replies: DataFrame, folder: str) -> DataFrame:

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playledger.functions.columns import with_computed
+from playledger.functions.strict_json import parse_object
+from playledger.schemas import struct_of
 
 CORRUPT_COLUMN = "_corrupt_record"
 
@@ -34,6 +36,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep="\n").select(place.alias("line_no"), F.col("value").alias("line"))
 
 
+def read_checked(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The ``line_no`` and the fields of each line. A corrupt one gets an ``error``, and only then keeps its ``line``."""
+    parsed = with_computed(read_lines(spark, path), record=parse_object(F.col("line"), struct_of(schema)))
+    corrupt = F.col("record").isNull()
+    evidence = [F.when(corrupt, F.col("line")).alias("line"), F.when(corrupt, "not one JSON object").alias("error")]
+    return parsed.select("line_no", "record.*", *evidence)
+
+
 def write_jsonl(df: DataFrame, path: str, replace: bool = False) -> DataFrame:
     """Write one object per row and return a scan of what was written. Without ``replace``, an existing path fails."""
     df.write.json(path, mode="overwrite" if replace else "errorifexists")
