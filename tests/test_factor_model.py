@@ -109,11 +109,21 @@ def test_personal_lists_keep_gaps_and_repeats_and_are_sorted(spark, odd, tmp_pat
     with pytest.raises(AnalysisException, match="already exists"):
         serving.recommend_collaborative(spark, odd.data, str(tmp_path))
 
-    user = max(expected, key=lambda row: row[0])[0]
+
+def test_the_keyed_table_serves_one_list_per_account_without_training_again(spark, odd):
+    entries = {entry["appid"]: entry for entry in run_sql(odd.data, equivalent_sql("current_catalog")).to_pylist()}
+    expected = [
+        (account, position, rank, entries[game]["name"], entries[game]["header_image"], game)
+        for account, numbers in grouped((odd.accounts[user], user) for user in odd.users).items()
+        for position, (rank, game, _) in enumerate([pick for pick in odd.best(min(numbers)) if pick[1] in entries], 1)
+    ]
+    requested = set(run_sql(odd.data, "FROM api_responses")["steamid"].to_pylist())
+    assert_rows(serving.serve_collaborative_lists(spark, odd.data), [row for row in expected if row[0] in requested])
+
+    user = expected[0][0]
     asked = frame(spark, "user_id STRING", [(user,), (user,), ("unknown",)])
-    page = rows_of(serving.serve_collaborative_lists(spark, odd.data, str(tmp_path), asked, rebuild=False))
-    own = sorted((row[1], row[4]) for row in expected if row[0] == user)
-    assert [(*row[:3], row[5]) for row in page] == [(user, position, *pick) for position, pick in enumerate(own, 1)]
+    page = serving.serve_collaborative_lists(spark, "no such folder", users=asked, rebuild=False)
+    assert_rows(page, [row for row in expected if row[0] == user])
 
 
 def test_hybrid_lists_blend_both_rankings(spark, odd):
