@@ -42,12 +42,16 @@ def score_with_model(cleaned: DataFrame, model: TreeModel) -> DataFrame:
 
 
 def score_with_service(cleaned: DataFrame, service: Service, fields: Sequence[str] = REQUEST_FIELDS) -> DataFrame:
-    """Send the ``fields`` as one JSON ``request`` and add the reply's ``score`` and ``status``.
+    """Put the ``fields`` into one JSON ``request``, and add what :func:`send_requests` adds."""
+    return send_requests(cleaned.withColumn("request", F.when(F.isnull("error"), encode_request(*fields))), service)
+
+
+def send_requests(requests: DataFrame, service: Service) -> DataFrame:
+    """Send each row's ``request``, unless it is null, and add the reply's ``score`` and ``status``.
 
     A call that fails or gets an unreadable reply gives only its own row an ``error``. Every action on the result calls
     the service anew.
     """
-    requests = cleaned.withColumn("request", F.when(F.col("error").isNull(), encode_request(*fields)))
     answered = with_computed(call_service(requests, service), answer=decode_response(F.col("reply")))
     unreadable = F.when(F.col("answer").isNull(), F.concat_ws(": ", F.lit("unreadable reply"), "reply"))
     outcome = {
