@@ -1,5 +1,6 @@
 """Training of a boosted model of returns. It is saved with a table of its category codes, for batches and streams."""
 
+import json
 import logging
 from dataclasses import dataclass
 
@@ -9,11 +10,12 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.functions.figures import is_finite, parse_percent, without_unit
-from playledger.operators.loans.features import sql_double
+from playledger.functions import figures
+from playledger.functions.figures import is_finite
+from playledger.operators.loans.features import TERM_FEATURES, sql_double
 from playledger.operators.skew import join_weighed, weigh
 from playledger.sources import files
-from playledger.workspace import measure
+from playledger.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -24,74 +26,95 @@ NUMBERS = tuple(
 CATEGORIES = ("purpose", "home_ownership", "grade")
 MODEL_FIELDS = NUMBERS + CATEGORIES
 
+# Each input of the model, in order, with the field that it comes from. Names and units are those of the tree scorer.
+_RENAMED = {"term": TERM_FEATURES[0]} | {field: f"mean_roi_by_{field}" for field in CATEGORIES}
+FEATURE_FIELDS = {_RENAMED.get(field, field): field for field in MODEL_FIELDS}
+
 BOOSTING = {"maxIter": 10, "maxDepth": 3, "stepSize": 0.35, "minInstancesPerNode": 20, "seed": 42}
+CODES = "field STRING, value STRING, code DOUBLE"
 
-# A category is encoded by its mean return, drawn towards the overall mean as if by this many more loans. An unseen one
-# is encoded by the overall mean.
+# A category is encoded by its mean return, drawn towards the overall mean as if by this many more loans.
 _PRIOR_LOANS = 20
-_CODES = "field STRING, hash BIGINT, code DOUBLE"
+# Means are rounded, so that the order in which tasks finish cannot move a split.
+_DECIMALS = 9
 
 
 @dataclass(frozen=True)
 class ReturnModel:
-    """The ``codes`` of all categories seen in training with their size in bytes, and the ``pipeline`` that follows."""
+    """The ``codes`` of all categories seen in training with their size in bytes, and the ``pipeline`` that follows.
+
+    ``fills`` holds per field what the pipeline puts in the place of a missing input.
+    """
 
     codes: DataFrame
     size: int
+    fills: dict[str, float]
     pipeline: PipelineModel
 
 
-def _readings() -> dict[str, Column]:
-    """Numbers, null if unreadable, and hashes of the categories; these need nothing learned."""
-    numbers = {f"{name}_read": parse_percent(without_unit(F.col(name), " months")) for name in NUMBERS}
-    return numbers | {f"{name}_read": F.xxhash64(name) for name in CATEGORIES}
+def _number(field: str) -> Column:
+    if field == "term":
+        return figures.term_indicators(figures.parse_term(F.col(field)))[0]
+    number = figures.parse_percent(F.col(field))
+    return F.when(is_finite(number), figures.percent_to_fraction(number) if field == "int_rate" else number)
+
+
+def _with_numbers(applications: DataFrame) -> DataFrame:
+    return applications.withColumns({f"{field}_input": _number(field) for field in NUMBERS})
 
 
 def _category_codes(rows: DataFrame, mean: float) -> DataFrame:
     code = (F.sum("roi") + _PRIOR_LOANS * mean) / (F.count("*") + _PRIOR_LOANS)
-    seen = rows.unpivot("roi", [f"{name}_read" for name in CATEGORIES], "field", "hash")
-    return seen.groupBy("field", "hash").agg(code.alias("code"))
+    seen = rows.unpivot("roi", CATEGORIES, "field", "value").dropna()
+    return seen.groupBy("field", "value").agg(F.round(code, _DECIMALS).alias("code"))
 
 
 def _with_codes(rows: DataFrame, codes: DataFrame, size: int) -> DataFrame:
-    for name in CATEGORIES:
-        own = codes.where(F.col("field") == f"{name}_read").drop("field").toDF(f"{name}_read", f"{name}_code")
-        rows = join_weighed(rows, own, size, f"{name}_read", "left")
+    for field in CATEGORIES:
+        own = codes.where(F.col("field") == field).drop("field").toDF(field, f"{field}_input")
+        rows = join_weighed(rows, own, size, field, "left")
     return rows
 
 
-def _fill_values(medians: dict[str, float | None], mean: float) -> SQLTransformer:
-    """What stands in for unreadable numbers and unseen categories, as the first stage of the pipeline."""
-    inputs = [
-        f"if(abs({name}_read) < double('inf'), {name}_read, {sql_double(medians[name] or 0.0)}) AS {name}_input"
-        for name in NUMBERS
-    ]
-    inputs += [f"coalesce({name}_code, {sql_double(mean)}) AS {name}_input" for name in CATEGORIES]
-    return SQLTransformer(statement=f"SELECT *, {', '.join(inputs)} FROM __THIS__")
+def with_inputs(applications: DataFrame, codes: DataFrame, size: int) -> DataFrame:
+    """Add each of the model's inputs as ``FIELD_input``: null for an unreadable number and a null or unseen category."""
+    return _with_codes(_with_numbers(applications), codes, size)
+
+
+def _typical(number: str) -> Column:
+    """The mean on a logarithmic scale, which absurd figures hardly move. Decimals make it the same in any order."""
+    return F.zeroifnull(F.sinh(F.avg(F.asinh(number).cast("decimal(12, 8)"))))
+
+
+def _filling(fills: dict[str, float]) -> SQLTransformer:
+    filled = [f"coalesce({field}_input, {sql_double(value)}) AS {field}_filled" for field, value in fills.items()]
+    return SQLTransformer(statement=f"SELECT *, {', '.join(filled)} FROM __THIS__")
 
 
 def train_return_model(applications: DataFrame) -> ReturnModel:
     """Fit to all applications with a finite ``roi``. Everything learned comes from these rows alone."""
-    readings = _readings()
-    settled = applications.where(is_finite(F.col("roi"))).withColumns(readings).select("roi", *readings)
-    medians = {name: F.percentile_approx(f"{name}_read", 0.5, 100) for name in NUMBERS}
-    rows, seen = measure(settled, mean_roi=F.avg("roi"), **medians)
-    if not seen["rows"]:
+    settled = _with_numbers(applications.where(is_finite(F.col("roi"))))
+    rows = materialize(settled.select("roi", *CATEGORIES, *[f"{field}_input" for field in NUMBERS]))
+    typical = [_typical(f"{field}_input") for field in NUMBERS]
+    count, mean, *typical = rows.agg(F.count("*"), F.round(F.avg("roi"), _DECIMALS), *typical).first()
+    if not count:
         raise ValueError("there is no settled loan to train on")
-    log.info("training on %d settled loans", seen["rows"])
-    codes, size = weigh(_category_codes(rows, seen["mean_roi"]))
+    log.info("training on %d settled loans", count)
+    codes, size = weigh(_category_codes(rows, mean))
+    fills = dict(zip(NUMBERS, typical)) | dict.fromkeys(CATEGORIES, mean)
     stages = [
-        _fill_values(seen, seen["mean_roi"]),
-        VectorAssembler(inputCols=[f"{name}_input" for name in MODEL_FIELDS], outputCol="features"),
+        _filling(fills),
+        VectorAssembler(inputCols=[f"{field}_filled" for field in MODEL_FIELDS], outputCol="features"),
         GBTRegressor(labelCol="roi", predictionCol="predicted_roi", **BOOSTING),
     ]
-    return ReturnModel(codes, size, Pipeline(stages=stages).fit(_with_codes(rows, codes, size)))
+    return ReturnModel(codes, size, fills, Pipeline(stages=stages).fit(_with_codes(rows, codes, size)))
 
 
 def save_return_model(spark: SparkSession, model: ReturnModel, folder: str) -> None:
     """Add the model to ``folder`` as its newest version."""
     version = files.next_folder(spark, folder)
     model.codes.write.parquet(f"{version}/codes")
+    files.write_text(spark, f"{version}/fills.json", json.dumps(model.fills))
     model.pipeline.save(f"{version}/pipeline")
     files.mark_complete(spark, version)
 
@@ -99,13 +122,20 @@ def save_return_model(spark: SparkSession, model: ReturnModel, folder: str) -> N
 def load_return_model(spark: SparkSession, folder: str) -> ReturnModel:
     """The newest model that was saved in ``folder``."""
     version = files.newest_version(spark, folder)
-    codes = spark.read.schema(_CODES).parquet(f"{version}/codes")
-    return ReturnModel(*weigh(codes), PipelineModel.load(f"{version}/pipeline"))
+    codes = spark.read.schema(CODES).parquet(f"{version}/codes")
+    fills = json.loads(files.read_text(spark, f"{version}/fills.json"))
+    return ReturnModel(*weigh(codes), fills, PipelineModel.load(f"{version}/pipeline"))
+
+
+def saved_tree_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    """The nodes of the newest model in ``folder`` as MLlib stores them, each with the number of its ``tree``."""
+    stored = spark.read.parquet(f"{files.newest_version(spark, folder)}/pipeline/stages/*_GBTRegressor_*/data")
+    return stored.select(F.col("treeID").alias("tree"), "nodeData.*")
 
 
 def predict_returns(applications: DataFrame, model: ReturnModel) -> DataFrame:
     """Add ``predicted_roi``. No value, however unreadable or new, costs a row."""
-    encoded = _with_codes(applications.withColumns(_readings()), model.codes, model.size)
+    encoded = with_inputs(applications, model.codes, model.size)
     return model.pipeline.transform(encoded).select(*applications.columns, "predicted_roi")
 
 

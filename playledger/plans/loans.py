@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.times import utc_midnight
-from playledger.operators.loans import features, feed, portfolio, quality, scoring, training
+from playledger.operators.loans import export, features, feed, portfolio, quality, scoring, training
 from playledger.operators.loans.cleaning import INTEGER_RULES, TEXT_RULES, RuleSet, clean
 from playledger.operators.loans.feed import SCORER_FIELDS
 from playledger.operators.loans.trees import TreeModel
 from playledger.operators.rejects import accepted
+from playledger.plans.replay import CallTables, store_first_calls
 from playledger.plans.warehouse import load_checked
+from playledger.sources import files
 from playledger.sources.inputs import read_input, read_inputs
 from playledger.sources.remote import Service
 from playledger.sources.topics import FolderTopic, Topic
@@ -23,7 +25,7 @@ log = logging.getLogger(__name__)
 # Loans applied for before this day train the return model; later ones test it.
 TRAINING_CUTOFF = "2023-10-01"
 
-_USUAL_TERMS = (36, 60)
+USUAL_TERMS = (36, 60)
 
 
 def _applications(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
@@ -107,11 +109,14 @@ def loan_score_batch(spark: SparkSession, data_dir: str, output_dir: str | None
 def loan_score_by_service(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, service: Service | None = None
 ) -> DataFrame:
-    """Score the archive through ``service``, by default an in-process one that knows the two usual terms."""
-    service = service or scoring.in_process_service(tree_model(spark, data_dir), _USUAL_TERMS)
-    scored = scoring.score_with_service(clean(_applications(spark, data_dir), TEXT_RULES), service)
-    records = scoring.prediction_record(scored, "application_id", "request")
-    return load_checked(Warehouse(spark, output_dir), "service_predictions", records, "application_id", "request")
+    """Score the archive through ``service``, by default an in-process one that knows the two usual terms.
+
+    Calls that fail are kept for :func:`playledger.plans.replay.replay_failed_calls`.
+    """
+    service = service or scoring.in_process_service(tree_model(spark, data_dir), USUAL_TERMS)
+    tables = CallTables.open(Warehouse(spark, output_dir))
+    store_first_calls(scoring.score_with_service(clean(_applications(spark, data_dir), TEXT_RULES), service), tables)
+    return tables.predictions.read().drop("attempts")
 
 
 def loan_score_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,3 +193,17 @@ def loan_train_return_model(
     later, seen = measure(later.select("application_id", "roi", "predicted_roi"), error=training.prediction_error())
     log.info("root mean squared error on the applications from %s on: %s", cutoff, seen["error"])
     return later
+
+
+def loan_export_model_nodes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: str = TRAINING_CUTOFF
+) -> DataFrame:
+    """Turn the saved return model into a template and nodes for the tree scorer, and list the nodes.
+
+    A model is trained only if ``output_dir`` holds none. The export is confirmed on the applications from ``cutoff`` on.
+    """
+    applications, folder = read_input(spark, data_dir, "loan_applications"), output_folder(spark, output_dir)
+    if not files.last_complete_folder(spark, saved := f"{folder}/return_model"):
+        train_and_save(applications, saved, cutoff)
+    later = applications.where(F.col("applied_at") >= utc_midnight(cutoff))
+    return export.describe_export(spark, export.export_return_model(saved, f"{folder}/return_model_export", later))
