@@ -15,8 +15,9 @@ from playledger.operators.loans.scoring import PREDICTION
 from playledger.plans.crawl import CrawlSource, run_crawl
 from playledger.plans.predictions import LAYOUTS
 from playledger.plans.registry import Job, all_jobs
-from playledger.plans.serving import GLOBAL_TABLE, PERSONAL_TABLE, RecommenderFiles, run_recommender
-from playledger.plans.warehouse import load_catalog_file, load_json_table
+from playledger.plans.replay import SERVICE_TABLE, CallTables, replay_failed_calls
+from playledger.plans.serving import GLOBAL_TABLE, PERSONAL_TABLE, RecommenderFiles, crawl_and_recommend, run_recommender
+from playledger.plans.warehouse import load_catalog_file, load_json_table, load_warehouse
 from playledger.schemas import INPUTS, PROFILE
 from playledger.session import build_session
 from playledger.sources.inputs import read_inputs
@@ -62,12 +63,28 @@ def _run(spark: SparkSession, args: Namespace) -> None:
         result.show(truncate=60)
 
 
-def _crawl(spark: SparkSession, args: Namespace) -> None:
-    """Crawl a live site and write the user index and the four files of user data."""
+def _live_source(spark: SparkSession, args: Namespace) -> CrawlSource:
     key = {"key": os.environ[API_KEY_VARIABLE]} if API_KEY_VARIABLE in os.environ else {}
     site = Site(args.listing_prefix, args.profile_prefix, args.api_prefix)
-    source = CrawlSource.live(spark, site, http_transport(), http_transport(key), args.pages, args.parallel)
-    run_crawl(source, args.output_dir)
+    return CrawlSource.live(spark, site, http_transport(), http_transport(key), args.pages, args.parallel)
+
+
+def _crawl(spark: SparkSession, args: Namespace) -> None:
+    """Crawl a live site and write the user index and the four files of user data."""
+    run_crawl(_live_source(spark, args), args.output_dir)
+
+
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Crawl a live site, recommend from what was found and replace both of the dashboard's tables."""
+    source, store = _live_source(spark, args), serving_store(spark, args.serving_dir)
+    tables = args.global_table, args.personal_table
+    crawl_and_recommend(spark, source, args.catalog, args.work_dir, store, *tables, args.sample_user, args.resume)
+
+
+def _stock(spark: SparkSession, args: Namespace) -> None:
+    """Replace the warehouse's users, friends and games by a crawl's files and the game catalog."""
+    crawled = [f"{args.crawl_dir}/{name}" for name in ("user_summaries", "friend_lists")]
+    load_warehouse(Warehouse(spark, args.warehouse_dir, args.database), *crawled, args.catalog, *args.tables)
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
@@ -98,6 +115,12 @@ def _score(spark: SparkSession, args: Namespace) -> None:
     job.finish()
 
 
+def _replay(spark: SparkSession, args: Namespace) -> None:
+    """Send the archive's failed scoring calls again."""
+    tables = CallTables.open(Warehouse(spark, args.warehouse_dir, args.database), args.table)
+    replay_failed_calls(tables, http_service(args.service))
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files of a prediction table whose stream is stopped."""
     table = Warehouse(spark, args.warehouse_dir, args.database).table(args.table, PREDICTION, LAYOUTS[args.layout])
@@ -124,13 +147,22 @@ def _parser() -> ArgumentParser:
     run.add_argument("--save", metavar="PATH", help="write the result to this new folder instead of showing it")
     run.add_argument("--format", default="parquet")
 
-    crawl = command(_crawl)
+    crawl, refresh = command(_crawl), command(_refresh)
     crawl.add_argument("output_dir")
-    crawl.add_argument("--listing-prefix", required=True, help="a member list's address without its page number")
-    crawl.add_argument("--profile-prefix", required=True, help="a profile's address without its name")
-    crawl.add_argument("--api-prefix", required=True, help=f"the API's address; its key is in {API_KEY_VARIABLE}")
-    crawl.add_argument("--pages", type=int, default=LISTING_PAGES)
-    crawl.add_argument("--parallel", type=int, default=10, help="the most requests in flight")
+    refresh.add_argument("catalog", help="the game catalog as JSON Lines")
+    refresh.add_argument("work_dir", help="gets a numbered folder for each run")
+    refresh.add_argument("--resume", action="store_true", help="go on with the latest run, keeping a finished crawl")
+    for own in (crawl, refresh):
+        own.add_argument("--listing-prefix", required=True, help="a member list's address without its page number")
+        own.add_argument("--profile-prefix", required=True, help="a profile's address without its name")
+        own.add_argument("--api-prefix", required=True, help=f"the API's address; its key is in {API_KEY_VARIABLE}")
+        own.add_argument("--pages", type=int, default=LISTING_PAGES)
+        own.add_argument("--parallel", type=int, default=10, help="the most requests in flight")
+
+    stock = command(_stock, in_warehouse=True)
+    stock.add_argument("crawl_dir")
+    stock.add_argument("catalog", help="the game catalog as JSON Lines")
+    stock.add_argument("--tables", nargs=3, default=[], metavar=("USERS", "FRIENDS", "GAMES"))
 
     load = command(_load, in_warehouse=True)
     load.add_argument("table", choices=["games", *_CRAWL_FILES])
@@ -139,10 +171,11 @@ def _parser() -> ArgumentParser:
     recommend = command(_recommend)
     recommend.add_argument("input_dir", help="a crawl's output, with the catalog added as game_details")
     recommend.add_argument("result_dir", help="a new folder for the personal lists")
-    recommend.add_argument("--serving-dir", help="where to publish if the session names no database")
-    recommend.add_argument("--global-table", default=GLOBAL_TABLE)
-    recommend.add_argument("--personal-table", default=PERSONAL_TABLE)
-    recommend.add_argument("--sample-user", help="an account whose list from friends is logged")
+    for own in (recommend, refresh):
+        own.add_argument("--serving-dir", help="where to publish if the session names no database")
+        own.add_argument("--global-table", default=GLOBAL_TABLE)
+        own.add_argument("--personal-table", default=PERSONAL_TABLE)
+        own.add_argument("--sample-user", help="an account whose list from friends is logged")
 
     score = command(_score, in_warehouse=True)
     score.add_argument("topic", help="a folder of messages, or with --kafka the name of a topic")
@@ -156,6 +189,10 @@ def _parser() -> ArgumentParser:
     score.add_argument("--once", action="store_true", help="work through what is there and end")
     score.add_argument("--reset", action="store_true", help="empty the table and start from the first message")
 
+    replay = command(_replay, in_warehouse=True)
+    replay.add_argument("service", metavar="URL", help="the scoring service")
+    replay.add_argument("--table", default=SERVICE_TABLE)
+
     compact = command(_compact, in_warehouse=True)
     compact.add_argument("layout", choices=LAYOUTS)
     compact.add_argument("--table", default=Destination.table)
