@@ -199,6 +199,19 @@ def test_the_solver_finds_planted_tastes_and_solves_its_equations(spark, first_i
     assert np.allclose([row[2] for row in rows_of(refitted)], [row[1] for row in rows_of(model.users)], atol=1e-4)
 
 
+@pytest.mark.parametrize("limit", ["1000", "10m"], ids=["games are broadcast", "both sides are broadcast"])
+def test_every_plan_gives_the_same_factors_with_hot_ids_and_runs_across_batches(spark, as_if_large, limit):
+    triples = frame(spark, TRIPLES, [*planted_tastes(0), (None, 1, 5), (1, None, 5), (1, 1, None)])
+    short = FactorSettings(rank=3, iterations=1)
+    shuffled = fit_factors(triples, short)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        broadcast = fit_factors(triples, short)
+    for one, other, count in [(shuffled.users, broadcast.users, 40), (shuffled.games, broadcast.games, 16)]:
+        expected, actual = dict(rows_of(one)), rows_of(other)
+        assert len(actual) == len(expected) == count
+        assert all(np.allclose(factors, expected[key], rtol=1e-6) for key, factors in actual)
+
+
 def test_lists_do_not_depend_on_partitions_broadcasts_or_split_keys(spark, sample):
     with settings(spark, AS_IF_LARGE | {"spark.sql.execution.arrow.maxRecordsPerBatch": "500"}):
         lists = rows_of(fit_factors(frame(spark, TRIPLES, sample.triples).repartition(13)).recommend())
