@@ -182,8 +182,8 @@ def recent_play(data):
     plays = {}
     for row in run_sql(data, equivalent_sql("newest_replies")).to_pylist():
         if row["endpoint"] == "recent":
-            games = filter(None, json.loads(row["body"])["response"]["games"] or ())
-            minutes = sorted((game["playtime_forever"] or 0, game["appid"]) for game in games if game["appid"])
+            games = filter(None, json.loads(row["body"])["response"].get("games") or ())
+            minutes = sorted((game.get("playtime_forever") or 0, game["appid"]) for game in games if game.get("appid"))
             plays[row["steamid"]] = {game: played for played, game in minutes if played > 0}
     return plays
 
