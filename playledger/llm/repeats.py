@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playledger.functions.columns import with_computed
 from playledger.llm.arrays import batch_slices, from_binary, key_groups, portions, run_bounds, scramble
 from playledger.llm.frames import Batches, map_sorted, settle, unwrap, utf8, wrap
 from playledger.llm.suffix_array import repeated_windows
@@ -246,6 +247,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, key: str = "doc_
     Texts with no repeat, null and empty ones too, stay as they are.
     """
     slim = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.struct("*").dropFields(text).alias("rest"))
-    left = find_repeats(slim, window, True, "key").where((F.size("removed") == 0) | (F.length("kept") > 0))
     shortened = F.when(F.col("text").isNotNull(), F.col("kept").cast("string"))
-    return left.select(*[(shortened if name == text else F.col("rest")[name]).alias(name) for name in docs.columns])
+    stays = (F.size("removed") == 0) | (F.length("kept") > 0)
+    left = with_computed(find_repeats(slim, window, True, "key"), text=shortened, stays=stays).where("stays")
+    return left.select(*[(F.col("text") if name == text else F.col("rest")[name]).alias(name) for name in docs.columns])

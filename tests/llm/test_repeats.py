@@ -14,7 +14,7 @@ from playledger.llm import jobs
 from playledger.llm.repeats import find_repeats, remove_repeats
 from playledger.llm.suffix_array import COVER, PERIOD, SuffixSorter
 from tests.llm.corpora import documents, odd_documents, prose, table_rows
-from tests.support import assert_rows, data_folder
+from tests.support import assert_rows, data_folder, plan_of
 
 
 def brute_force(rows, window):
@@ -85,5 +85,10 @@ def test_shortened_texts_keep_whole_characters_and_emptied_ones_go(spark):
     assert_rows(left.select("doc_id", "text", "kept"), [(*row, "extra") for row in expected])
 
 
+def test_dropping_emptied_texts_does_not_cut_them_again(spark):
+    plan = plan_of(remove_repeats(documents(spark, [(1, prose(1, 60))])))
+    assert len(re.findall(r"^\(\d+\) ArrowEvalPython", plan, re.MULTILINE)) == 1
+
+
 def test_no_documents(spark):
     assert find_repeats(documents(spark, [])).isEmpty()
