@@ -215,7 +215,8 @@ def _linked_points(points: DataFrame, threshold: float, shape: ForestShape) -> D
 
     degrees = found.groupBy("point").agg(F.sum("n_links").alias("n_links"))
     points = settle(points.drop("vector").join(degrees, "point", "left"))
-    components = connected_components(found).select(F.col("node").alias("clique"), "component")
+    links = found.select("src", "dst").distinct()
+    components = connected_components(links).select(F.col("node").alias("clique"), "component")
     totals = points.groupBy("clique").agg(F.sum("copies").alias("members"), F.min("least").alias("least"))
     totals = settle(totals.join(components, "clique", "left").withColumn("component", F.coalesce("component", "clique")))
     named = join_dimension(totals, totals.groupBy("component").agg(F.min("least").alias("component_id")), "component")
