@@ -122,11 +122,13 @@ def _with_first(docs: DataFrame, width: int, threshold: float, key: str, text: s
     components = _components(sets, ratio, chunk_tokens).select("node", "component")
 
     itself = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
-    grouped = salted_join(hopeful.drop("tokens"), components, "node", "left")
-    grouped = settle(grouped.withColumn("component", F.coalesce("component", "node")))
-    firsts = grouped.groupBy("component").agg(F.min(itself).alias("first"))
+    # Copies are reduced to their first before the groups are named, so they weigh on the last join only.
+    nodes = hopeful.groupBy("node").agg(F.min(itself).alias("first")).join(components, "node", "left")
+    nodes = settle(nodes.withColumn("component", F.coalesce("component", "node")))
+    firsts = nodes.groupBy("component").agg(F.min("first").alias("first"))
+    named = join_dimension(nodes.drop("first"), firsts, "component").drop("component")
     lone = rows.where(F.col("node").isNull()).select("doc_id", "text_hash", "n_shingles", itself.alias("first"))
-    return salted_join(grouped, firsts, "component").select(lone.columns).union(lone)
+    return join_dimension(hopeful.drop("tokens"), named, "node").select(lone.columns).union(lone)
 
 
 def similar_groups(
