@@ -16,13 +16,17 @@ MIN_SHARED_PLAYERS = 2
 
 
 def similar_by_players(packed: DataFrame, k: int = LIST_LENGTH, min_shared: int = MIN_SHARED_PLAYERS) -> DataFrame:
-    """Each game's top partners by the cosine of their sets of players."""
-    counts = shared_counts(packed.select("steamid", only_played(F.col("games"))["appid"]).toDF("set_id", "items"))
-    counts = materialize(counts.where(F.col("shared") >= min_shared))
-    players = counts.where(F.col("item") == F.col("other_item")).select("item", F.col("shared").alias("players"))
+    """Each game's top partners by the cosine of their sets of players. ``packed`` is read more than once.
+
+    Players are counted apart from the pairs, so the pairs go from their tiles into the ranking and are never stored.
+    """
+    sets = packed.select("steamid", only_played(F.col("games"))["appid"]).toDF("set_id", "items")
+    players, size = weigh(sets.select(F.explode("items")).groupBy("col").count().toDF("item", "players"))
+    players = players.hint("broadcast" if may_broadcast(players, size) else "merge")
     similarity = F.col("shared") / F.sqrt(F.col("players").cast("double") * F.col("other_players"))
     pairs = (
-        counts.where(F.col("item") != F.col("other_item"))
+        shared_counts(sets)
+        .where((F.col("shared") >= min_shared) & (F.col("item") != F.col("other_item")))
         .join(players, "item")
         .join(players.toDF("other_item", "other_players"), "other_item")
         .select(
