@@ -20,6 +20,7 @@ from playledger.schemas import struct_of
 
 TIMEOUT_SECONDS = 30
 PORTION_BYTES = 2**24
+PORTION_ROWS = 500
 
 _REDIRECTS = (301, 302, 303, 307, 308)
 _MAX_REDIRECTS = 10
@@ -138,32 +139,41 @@ def _encoded(text: Any) -> bytes | None:
     return None if text is None else text.encode()
 
 
-def _failures(outcomes: Sequence[Any]) -> pa.Array:
-    """What went wrong with each call; null for those that were answered."""
-    described = (f"{type(one).__name__}: {one}" if isinstance(one, Exception) else None for one in outcomes)
-    return pa.array([text and text.encode(errors="replace") for text in described], pa.string())
+def _described(failure: Exception) -> bytes:
+    """What went wrong, as UTF-8. Nothing else of a failure may be kept.
+
+    Its traceback leads to the frames that hold the whole batch. If one of them holds the failure in turn, that batch
+    stays in memory until a full garbage collection, which comes so seldom that a task piles up most of its input.
+    """
+    failure.__traceback__ = None
+    return f"{type(failure).__name__}: {failure}".encode(errors="replace")
 
 
 def _extended(schema: StructType, ddl: str) -> StructType:
     return StructType([*schema, *struct_of(ddl)])
 
 
-def _fetch_in_portions(fetch: Fetch, requests: Sequence[dict[str, Any]]) -> Iterator[list[Any]]:
-    """The outcomes in order, handed on whenever their bodies reach ``PORTION_BYTES``."""
-
-    def checked(request: dict[str, Any]) -> tuple[int | None, bytes | None]:
+def _fetch_one(fetch: Fetch, request: dict[str, Any]) -> tuple[int | None, bytes | None, bytes | None]:
+    """The status, body and error of one request."""
+    try:
         status, body = fetch(request)
-        return pa.scalar(status, pa.int32()).as_py(), _encoded(body)
-
-    outcomes, size = [], 0
-    for request in requests:
-        outcomes.append(outcome := _attempt(checked, request))
-        size += 0 if isinstance(outcome, Exception) else len(outcome[1] or b"")
-        if size >= PORTION_BYTES:
+        return pa.scalar(status, pa.int32()).as_py(), _encoded(body), None
+    except Exception as failure:
+        return None, None, _described(failure)
+
+
+def _fetch_in_portions(fetch: Fetch, requests: pa.RecordBatch) -> Iterator[list[tuple]]:
+    """The outcomes in order, handed on every ``PORTION_ROWS`` and whenever their bodies reach ``PORTION_BYTES``."""
+    for first in range(0, len(requests), PORTION_ROWS):
+        outcomes, size = [], 0
+        for request in requests.slice(first, PORTION_ROWS).to_pylist():
+            outcomes.append(outcome := _fetch_one(fetch, request))
+            size += len(outcome[1] or b"")
+            if size >= PORTION_BYTES:
+                yield outcomes
+                outcomes, size = [], 0
+        if outcomes:
             yield outcomes
-            outcomes, size = [], 0
-    if outcomes:
-        yield outcomes
 
 
 def fetch_documents(requests: DataFrame, transport: Transport, max_parallel: int | None = None) -> DataFrame:
@@ -177,9 +187,9 @@ def fetch_documents(requests: DataFrame, transport: Transport, max_parallel: int
         fetch = connect()
         for batch in batches:
             done = 0
-            for outcomes in _fetch_in_portions(fetch, batch.to_pylist()):
-                statuses, bodies = zip(*[(None, None) if isinstance(one, Exception) else one for one in outcomes])
-                answers = [pa.array(statuses, pa.int32()), pa.array(bodies, pa.string()), _failures(outcomes)]
+            for outcomes in _fetch_in_portions(fetch, batch):
+                statuses, bodies, errors = zip(*outcomes)
+                answers = [pa.array(statuses, pa.int32()), pa.array(bodies, pa.string()), pa.array(errors, pa.string())]
                 asked = batch.slice(done, len(outcomes)).select(kept)
                 yield pa.record_batch([*asked.columns, *answers], names=[*kept, "http_status", "body", "error"])
                 done += len(outcomes)
@@ -189,16 +199,24 @@ def fetch_documents(requests: DataFrame, transport: Transport, max_parallel: int
     return dealt.mapInArrow(fetch_all, _extended(requests.schema, "http_status INT, body STRING, error STRING"))
 
 
-def _ask(client: Client, requests: Sequence[str]) -> list[bytes | Exception | None]:
+def _checked(reply: Any) -> tuple[bytes | None, bytes | None]:
+    """The reply and the failure of one call."""
+    try:
+        return _encoded(reply), None
+    except Exception as failure:
+        return None, _described(failure)
+
+
+def _ask(client: Client, requests: Sequence[str]) -> list[tuple[bytes | None, bytes | None]]:
     """One outcome per request. If the client raises or miscounts, each half is asked again until the fault is found."""
     try:
-        replies = list(client(requests)) if requests else []
-        if len(replies) != len(requests):
-            raise ValueError(f"{len(replies)} replies to {len(requests)} requests")
+        outcomes = [_checked(reply) for reply in client(requests)] if requests else []
+        if len(outcomes) != len(requests):
+            raise ValueError(f"{len(outcomes)} replies to {len(requests)} requests")
     except Exception as failure:
         half = len(requests) // 2
-        return _ask(client, requests[:half]) + _ask(client, requests[half:]) if half else [failure]
-    return [_attempt(_encoded, reply) for reply in replies]
+        return _ask(client, requests[:half]) + _ask(client, requests[half:]) if half else [(None, _described(failure))]
+    return outcomes
 
 
 def call_service(rows: DataFrame, service: Service) -> DataFrame:
@@ -212,8 +230,9 @@ def call_service(rows: DataFrame, service: Service) -> DataFrame:
         for batch in batches:
             requests = batch["request"].to_pylist()
             answers = iter(_ask(client, [text for text in requests if text is not None]))
-            outcomes = [None if text is None else next(answers) for text in requests]
-            replies = pa.array([None if isinstance(one, Exception) else one for one in outcomes], pa.string())
-            yield batch.append_column("reply", replies).append_column("failure", _failures(outcomes))
+            outcomes = [(None, None) if text is None else next(answers) for text in requests]
+            replies = pa.array([reply for reply, _ in outcomes], pa.string())
+            failures = pa.array([failure for _, failure in outcomes], pa.string())
+            yield batch.append_column("reply", replies).append_column("failure", failures)
 
     return rows.mapInArrow(call_all, _extended(rows.schema, "reply STRING, failure STRING"))

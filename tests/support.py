@@ -3,7 +3,8 @@
 import io
 import math
 import os
-from collections.abc import Iterable, Iterator
+import weakref
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -101,6 +102,30 @@ def plan_of(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+def refusing() -> Callable[[], Callable]:
+    """Connects to a made-up service that fails every call, telling how many earlier failures are still in memory."""
+
+    class Refusal(Exception):
+        pass
+
+    def connect() -> Callable:
+        alive = weakref.WeakSet()
+
+        def refusal() -> Refusal:
+            alive.add(newest := Refusal(f"{len(alive)} in memory"))
+            return newest
+
+        def call(request) -> None:
+            try:
+                raise refusal()
+            except Refusal as cause:
+                raise ConnectionError(cause) from cause
+
+        return call
+
+    return connect
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for a while."""

@@ -14,9 +14,9 @@ from playledger.plans import crawl
 from playledger.plans.sql import equivalent_sql
 from playledger.sources.inputs import read_input
 from playledger.sources.jsonl import read_jsonl
-from playledger.sources.remote import Transport, fetch_documents, http_service, http_transport
+from playledger.sources.remote import Transport, call_service, fetch_documents, http_service, http_transport, one_by_one
 from tests.odd_rows import PROFILES, member_block
-from tests.support import assert_matches_sql, assert_rows, frame, rows_of
+from tests.support import assert_matches_sql, assert_rows, frame, refusing, rows_of, settings
 
 
 def test_a_live_crawl_writes_five_files_and_survives_failed_requests(spark, tmp_path):
@@ -60,6 +60,24 @@ def test_an_answer_that_cannot_be_stored_fails_only_its_own_request(spark):
     assert_rows(fetched.selectExpr("id", "http_status", "length(body)", "error IS NOT NULL"), expected)
 
 
+def test_answers_stay_beside_their_requests_over_many_portions(spark):
+    transport = Transport(lambda: lambda request: (request["id"], "x" * 2**24 if request["id"] == 700 else ""))
+    fetched = fetch_documents(spark.range(1234), transport, max_parallel=1)
+    assert_rows(fetched.select("id", "http_status"), [(number, number) for number in range(1234)])
+
+
+def test_a_task_keeps_no_failed_request_in_memory(spark):
+    fetched = fetch_documents(spark.range(100), Transport(refusing()), max_parallel=1)
+    assert_rows(fetched, [(number, None, None, "ConnectionError: 0 in memory") for number in range(100)])
+
+
+def test_a_task_keeps_no_failed_call_in_memory_beyond_its_batch(spark):
+    calls, connect = spark.range(100, numPartitions=1).selectExpr("id", "'{}' AS request"), refusing()
+    expected = [(number, "{}", None, f"ConnectionError: {number % 5} in memory") for number in range(100)]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        assert_rows(call_service(calls, lambda: one_by_one(connect())), expected)
+
+
 @pytest.fixture
 def connections(monkeypatch):
     """The connections opened during a test. They redirect ``/old``, and answer all else with an error page."""
