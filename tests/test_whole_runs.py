@@ -15,10 +15,11 @@ from playledger.plans.crawl import CrawlSource, run_crawl
 from playledger.plans.replay import CallTables, call_outcomes, replay_failed_calls
 from playledger.plans.warehouse import stored_values
 from playledger.sources import files
+from playledger.sources.remote import Transport
 from playledger.sources.warehouse import Warehouse
 from tests import odd_rows
 from tests.odd_rows import PROFILES, friend_list, library, member_block, reply
-from tests.support import assert_rows, at, frame, rows_of, write_inputs
+from tests.support import assert_rows, at, frame, refusing, rows_of, write_inputs
 
 
 def stop(*_):
@@ -62,6 +63,12 @@ def test_a_stopped_run_keeps_both_tables_and_resumes_without_crawling(spark, tmp
     assert published() == ([(70,)], [("2", 1, "a")])
 
 
+def test_a_crawl_rejects_failed_requests_without_keeping_them_in_memory(spark, tmp_path):
+    source = replace(site_with(spark), api=Transport(refusing()), max_parallel=1)
+    rejects = run_crawl(source, str(tmp_path))["rejects"].select("steamid", "reason")
+    assert_rows(rejects, [(account, "ConnectionError: 0 in memory") for account in "123"] * 4)
+
+
 def test_the_warehouse_is_loaded_from_the_files_of_a_crawl(spark, tmp_path, catalog):
     players = {"1": {"steamid": "other", "personaname": "Ann", "profileurl": f"{PROFILES}ann/"}, "2": {"steamid": "2"}}
     summaries = [(account, "summary", {"players": [player]}) for account, player in players.items()]
